@@ -330,4 +330,5 @@ def header_cells(grid: DataFrame) -> DataFrame:
         "tournament", "row_pos", F.get(F.col("labels"), F.col("i")).alias("label"),
         "i", clean_text(F.col("c.joined")).alias("value"),
     )
-    return pairs.groupBy("tournament", "row_pos", "label").agg(F.max_by("value", "i").alias("value"))
+    return pairs.groupBy("tournament", "row_pos", "label").agg(
+        F.max_by("value", "i").alias("value"), F.max("i").alias("label_pos"))

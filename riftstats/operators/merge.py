@@ -88,6 +88,28 @@ def merge_by_key(
     )
 
 
+def combine_states(
+    a: DataFrame, b: DataFrame, key: Sequence[str], updated: Sequence[str], frozen: Sequence[str]
+) -> DataFrame:
+    """Merge two states produced by ``merge_by_key`` (same key and policies)."""
+    key, updated, frozen = list(key), list(updated), list(frozen)
+    cols = [*key, *frozen, *updated, FIRST_SEQ, LAST_SEQ]
+    both = a.select(*cols).unionByName(b.select(*cols))
+    merged = both.groupBy(*key).agg(
+        F.min_by(F.struct(*frozen), FIRST_SEQ).alias("_frozen") if frozen else F.lit(None).alias("_frozen"),
+        F.max_by(F.struct(*updated), LAST_SEQ).alias("_updated") if updated else F.lit(None).alias("_updated"),
+        F.min(FIRST_SEQ).alias(FIRST_SEQ),
+        F.max(LAST_SEQ).alias(LAST_SEQ),
+    )
+    return merged.select(
+        *key,
+        *[F.col(f"_frozen.{c}").alias(c) for c in frozen],
+        *[F.col(f"_updated.{c}").alias(c) for c in updated],
+        FIRST_SEQ,
+        LAST_SEQ,
+    )
+
+
 def first_record_by_key(
     records: DataFrame, key: Sequence[str], seq: Column, state: DataFrame | None = None
 ) -> DataFrame:

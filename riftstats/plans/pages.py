@@ -153,7 +153,7 @@ def _tournament_grids(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_header_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per-tournament player pages as (label, value) pairs under cleaned column labels."""
-    return X.header_cells(_tournament_grids(spark, folder))
+    return X.header_cells(_tournament_grids(spark, folder)).select("tournament", "row_pos", "label", "value")
 
 
 # ---------------------------------------------------------------------------
