@@ -328,3 +328,143 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     return count(orphans_pg, "player_game").unionByName(count(orphans_tg, "team_game"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+# Team scores of each series: parts of the score split on '-', trimmed.
+SCORE_PAIRS_SQL = """
+WITH s AS (
+  SELECT row_id, string_split(coalesce(json_extract_string(record, '$.score'), ''), '-') AS parts
+  FROM match_rows
+), v AS (
+  SELECT row_id, trim(parts[1]) AS a, trim(parts[2]) AS b FROM s
+), r AS (
+  SELECT row_id,
+    CASE WHEN a IS NULL OR a = '' THEN 0
+         WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS INTEGER) END AS x,
+    CASE WHEN b IS NULL OR b = '' THEN 0
+         WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS INTEGER) END AS y
+  FROM v
+)
+SELECT row_id,
+  CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x ELSE 0 END AS team1_score,
+  CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y ELSE 0 END AS team2_score
+FROM r
+"""
+
+# Best-of count of each series: 2 * (largest part) - 1 when every part is an integer.
+BEST_OF_SQL = """
+WITH s AS (
+  SELECT row_id, json_extract_string(record, '$.score') AS score FROM match_rows
+), p AS (
+  SELECT row_id, score,
+    list_transform(string_split(score, '-'), lambda x: trim(x)) AS parts
+  FROM s
+)
+SELECT row_id,
+  CASE WHEN score IS NULL OR NOT contains(score, '-') THEN NULL
+       WHEN list_bool_and(list_transform(parts, lambda x: regexp_full_match(x, '[+-]?[0-9]+')
+                                                       AND TRY_CAST(x AS INTEGER) IS NOT NULL))
+       THEN 2 * list_max(list_transform(parts, lambda x: TRY_CAST(x AS INTEGER))) - 1
+  END AS bo
+FROM p
+"""
+
+# Distinct landed tournament names (string content, or a number's spelling).
+_TOURNAMENT_NAMES_SQL = """
+WITH docs AS (
+  SELECT body FROM tournament_docs WHERE json_valid(body)
+), elems AS (
+  SELECT unnest(from_json(body, '["JSON"]')) AS el FROM docs WHERE json_type(body) = 'ARRAY'
+)
+SELECT DISTINCT json_extract_string(el, '$.trname') AS trname
+FROM elems WHERE json_extract_string(el, '$.trname') IS NOT NULL
+"""
+
+# Every landed tournament name with the characters unsafe in file names replaced.
+SAFE_NAMES_SQL = f"""
+WITH names AS ({_TOURNAMENT_NAMES_SQL})
+SELECT trname, translate(trname, '\\/*?:"<>|', '_________') AS safe FROM names
+"""
+
+# Tournament names whose first word is one of the main leagues, any case.
+MAIN_LEAGUE_NAMES_SQL = f"""
+WITH names AS ({_TOURNAMENT_NAMES_SQL})
+SELECT trname AS tournament_name FROM names
+WHERE upper(regexp_extract(trname, '^\\s*(\\S+)', 1)) IN ('LCK', 'LPL', 'LEC', 'NLC')
+"""
+
+# Series records landed more than 30 days after their date.
+LATE_SERIES_SQL = """
+WITH t AS (
+  SELECT row_id, landed_at,
+    CASE WHEN json_exists(record, '$.match_name') THEN json_extract_string(record, '$.match_name')
+         ELSE '' END AS match_name,
+    json_extract_string(record, '$.date') AS d
+  FROM match_rows
+), typed AS (
+  SELECT row_id, landed_at, match_name,
+    CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN TRY_CAST(strptime(d, '%Y-%m-%d') AS DATE) END AS date
+  FROM t
+)
+SELECT row_id, match_name, date, landed_at,
+  CAST(date_diff('day', date, CAST(landed_at AS DATE)) AS INTEGER) AS days_late
+FROM typed
+WHERE date IS NOT NULL AND date_diff('day', date, CAST(landed_at AS DATE)) > 30
+"""
+
+# Landed records that arrived more than once, equal in every column but row_id.
+REPEATED_LANDINGS_SQL = """
+SELECT 'player_rows' AS source, min(row_id) AS first_id, count(*) AS copies
+FROM player_rows GROUP BY landed_at, record HAVING count(*) > 1
+UNION ALL
+SELECT 'team_rows', min(row_id), count(*) FROM team_rows GROUP BY landed_at, record HAVING count(*) > 1
+UNION ALL
+SELECT 'match_rows', min(row_id), count(*) FROM match_rows GROUP BY landed_at, record HAVING count(*) > 1
+UNION ALL
+SELECT 'team_game_rows', min(row_id), count(*) FROM team_game_rows
+GROUP BY landed_at, game_url, team, side, result, kills, towers, dragons, barons, gold,
+         first_blood, first_tower, dragon_types, bans, picks
+HAVING count(*) > 1
+UNION ALL
+SELECT 'player_game_rows', min(row_id), count(*) FROM player_game_rows
+GROUP BY landed_at, game_url, game_number, player_name, team_side, champion, kills, deaths, assists, cs
+HAVING count(*) > 1
+"""
+
+# Game URLs unknown to the level above: player lines without a team game row,
+# team game rows in no landed series' game list.
+ORPHAN_GAMES_SQL = """
+WITH v AS (
+  SELECT json_extract(record, '$.game_urls') AS g FROM match_rows
+), w AS (
+  SELECT CASE WHEN json_type(g) = 'VARCHAR' AND json_valid(g ->> '$')
+                   AND json_type(TRY_CAST(g ->> '$' AS JSON)) = 'ARRAY'
+              THEN TRY_CAST(g ->> '$' AS JSON) ELSE g END AS g
+  FROM v
+), elems AS (
+  SELECT unnest(from_json(g, '["JSON"]')) AS e FROM w WHERE json_type(g) = 'ARRAY'
+), urls AS (
+  SELECT unnest(from_json(e, '["VARCHAR"]')) AS url FROM elems WHERE json_type(e) = 'ARRAY'
+  UNION ALL
+  SELECT e ->> '$' FROM elems WHERE json_type(e) = 'VARCHAR'
+  UNION ALL
+  SELECT g ->> '$' FROM w
+  WHERE json_type(g) = 'VARCHAR' AND (g ->> '$') <> 'None'
+    AND NOT coalesce(json_valid(g ->> '$') AND json_type(TRY_CAST(g ->> '$' AS JSON)) = 'ARRAY', false)
+), known AS (
+  SELECT DISTINCT url FROM urls WHERE url IS NOT NULL
+), tg AS (
+  SELECT game_url FROM team_game_rows WHERE game_url IS NOT NULL
+), pg AS (
+  SELECT game_url FROM player_game_rows WHERE game_url IS NOT NULL
+)
+SELECT 'player_game' AS "check", game_url, count(*) AS rows
+FROM pg WHERE game_url NOT IN (SELECT game_url FROM tg) GROUP BY game_url
+UNION ALL
+SELECT 'team_game' AS "check", game_url, count(*) AS rows
+FROM tg WHERE game_url NOT IN (SELECT url FROM known) GROUP BY game_url
+"""

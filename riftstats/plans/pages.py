@@ -390,3 +390,34 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
         (P.TEAM_GAMES_TABLE, team_games, unresolved),
         (P.PLAYER_GAMES_TABLE, player_games, unresolved),
     ])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+# Fetch outcomes of the archive per kind of page.
+FETCH_OUTCOMES_SQL = """
+WITH f AS (
+  SELECT
+    CASE WHEN url LIKE '%/page-game/' THEN 'game'
+         WHEN contains(url, '/page-summary/') THEN 'summary'
+         WHEN contains(url, '/tournament-matchlist/') THEN 'match_list'
+         WHEN contains(url, '/players/list/season-') THEN 'player_list'
+         WHEN contains(url, '/teams/list/') THEN 'team_list'
+         WHEN url = 'https://stats.site.invalid/players/list/' THEN 'index'
+         ELSE 'other' END AS kind,
+    url,
+    status = 200 AND body IS NOT NULL AND body <> '' AS ok,
+    status <> 200 AS failed,
+    status = 200 AND (body IS NULL OR body = '') AS empty
+  FROM web_archive
+), u AS (
+  SELECT kind, url, count(*) AS n, count_if(ok) AS n_ok, count_if(failed) AS n_failed,
+    count_if(empty) AS n_empty
+  FROM f GROUP BY kind, url
+)
+SELECT kind, CAST(sum(n) AS BIGINT) AS fetches, count(*) AS urls, CAST(sum(n_ok) AS BIGINT) AS ok,
+  CAST(sum(n_failed) AS BIGINT) AS failed, CAST(sum(n_empty) AS BIGINT) AS empty,
+  count_if(n > 1) AS refetched, count_if(n_ok = 0) AS never_ok
+FROM u GROUP BY kind
+"""

@@ -16,6 +16,7 @@ from riftstats.functions.numbers import thousands
 from riftstats.operators import graph as G
 from riftstats.plans import state as ST
 from riftstats.plans import warehouse as W
+from riftstats.plans.staging import TEAM_GAME_STATE_SQL
 
 # Rolling form: the current line and this many before it.
 ROLLING_PREVIOUS = 4
@@ -310,3 +311,35 @@ def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
     season = ST.staged_players(spark, folder).groupBy(F.col("name").alias("player_name")).agg(
         F.avg("csm").alias("csm"), F.avg("kp").alias("kp"), F.avg("gpm").alias("gpm"), F.avg("dpm").alias("dpm"))
     return role_clusters(per_game.join(season, "player_name", "left"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+# Win rate of sides by whether they took first blood and first tower.
+FIRST_OBJECTIVE_SQL = f"""
+WITH state AS ({TEAM_GAME_STATE_SQL}), long AS (
+  SELECT 'first_blood' AS objective, first_blood AS taken, result FROM state
+  UNION ALL
+  SELECT 'first_tower' AS objective, first_tower AS taken, result FROM state
+)
+SELECT objective, taken, count(*) AS sides, count_if(result = 'WIN') AS wins,
+  CAST(100 AS DOUBLE) * count_if(result = 'WIN') / count(*) AS win_rate
+FROM long GROUP BY objective, taken
+"""
+
+# Picks, bans and share of games of each champion named in any pick or ban list.
+CHAMPION_PRESENCE_SQL = f"""
+WITH state AS ({TEAM_GAME_STATE_SQL}), total AS (
+  SELECT count(DISTINCT game_url) AS g FROM state
+), named AS (
+  SELECT game_url, unnest(list_distinct(picks)) AS champion, 1 AS is_pick, 0 AS is_ban FROM state
+  UNION ALL
+  SELECT game_url, unnest(list_distinct(bans)) AS champion, 0 AS is_pick, 1 AS is_ban FROM state
+)
+SELECT champion, CAST(sum(is_pick) AS BIGINT) AS picks, CAST(sum(is_ban) AS BIGINT) AS bans,
+  count(DISTINCT game_url) AS games,
+  CAST(100 AS DOUBLE) * count(DISTINCT game_url) / (SELECT g FROM total) AS presence
+FROM named WHERE champion IS NOT NULL AND champion <> ''
+GROUP BY champion
+"""

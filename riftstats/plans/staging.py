@@ -197,3 +197,42 @@ def tournament_page_urls(spark: SparkSession, folder: str, base_url: str = DEFAU
         F.concat(F.lit(base_url.rstrip("/") + "/tournament/tournament-matchlist/"),
                  F.col("tournament_name"), F.lit("/")).alias("url"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what some of these jobs return.
+
+# Team-in-game state: latest kills, towers, gold and result; first of the rest.
+TEAM_GAME_STATE_SQL = """
+WITH r AS (
+  SELECT *, {'l': landed_at, 'r': row_id} AS seq FROM team_game_rows
+  WHERE team IS NOT NULL AND game_url IS NOT NULL
+), g AS (
+  SELECT team, game_url,
+    arg_max({'result': result, 'kills': kills, 'towers': towers, 'gold': gold}, seq) AS u,
+    arg_min({'dragons': dragons, 'barons': barons, 'first_blood': first_blood,
+             'first_tower': first_tower, 'dragon_types': dragon_types, 'bans': bans,
+             'picks': picks, 'side': side}, seq) AS f
+  FROM r GROUP BY team, game_url
+)
+SELECT team, u.result AS result, u.kills AS kills, u.towers AS towers, f.dragons AS dragons,
+  f.barons AS barons, u.gold AS gold, f.first_blood AS first_blood, f.first_tower AS first_tower,
+  f.dragon_types AS dragon_types, f.bans AS bans, f.picks AS picks, game_url, f.side AS side
+FROM g
+"""
+
+# Player-in-game state: latest kills, deaths, assists and cs; first game number and side.
+PLAYER_GAME_STATE_SQL = """
+WITH r AS (
+  SELECT *, {'l': landed_at, 'r': row_id} AS seq FROM player_game_rows
+  WHERE game_url IS NOT NULL AND player_name IS NOT NULL AND champion IS NOT NULL
+), g AS (
+  SELECT game_url, player_name, champion,
+    arg_max({'kills': kills, 'deaths': deaths, 'assists': assists, 'cs': cs}, seq) AS u,
+    arg_min({'game_number': game_number, 'team_side': team_side}, seq) AS f
+  FROM r GROUP BY game_url, player_name, champion
+)
+SELECT game_url, f.game_number AS game_number, player_name, f.team_side AS team_side, champion,
+  u.kills AS kills, u.deaths AS deaths, u.assists AS assists, u.cs AS cs
+FROM g
+"""
