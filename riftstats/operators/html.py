@@ -191,7 +191,14 @@ def outline_pages(
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return pages.select(*keep, "body").mapInArrow(run, out_schema)
+    pages = pages.select(*keep, "body")
+    # Parsing is CPU-bound Python: when the scan yields fewer splits than there
+    # are cores (a handful of large row groups), spread the pages round-robin.
+    # Large inputs arrive in many splits and are not reshuffled.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
+    return pages.mapInArrow(run, out_schema)
 
 
 # ---------------------------------------------------------------------------

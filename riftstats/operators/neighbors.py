@@ -30,7 +30,7 @@ from riftstats.sources.store import ensure_checkpoint_dir
 GRID_DIMS = 3
 LEVELS = 6
 # Points wanted per grid cell at the densest part of a standardised cloud.
-POINTS_PER_CELL = 8.0
+POINTS_PER_CELL = 64.0
 # (2 * pi) ** 1.5: volume factor of a standard normal density in three dimensions.
 _NORMAL_3D = 15.75
 
@@ -60,7 +60,7 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
     pts = points.select(*group, F.col(id_col).alias("_id"), F.col(vec_col).alias("_v"))
     sizes = pts.groupBy(*group).agg(F.count("*").alias("_n"))
     r0 = F.pow(F.lit(_NORMAL_3D * POINTS_PER_CELL) / F.col("_n"), F.lit(1.0 / GRID_DIMS))
-    pts = pts.join(sizes, group).select(*group, "_id", "_v", r0.alias("_r0"))
+    pts = pts.join(sizes, group).select(*group, "_id", "_v", r0.alias("_r0")).checkpoint()
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
                         for combo in itertools.product((-1, 0, 1), repeat=GRID_DIMS)])
 
@@ -83,6 +83,8 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
         ).filter((F.col("_got") == k) & (F.col("_far") <= F.col("_r0") * float(2 ** level))).select(*group, "_id")
         found.append(top.join(done, [*group, "_id"], "left_semi"))
         probes = probes.join(done, [*group, "_id"], "left_anti").checkpoint()
+        if probes.isEmpty():
+            break
 
     # Whatever is left is compared with its whole group.
     rest = probes.select(*group, "_id", "_v").join(
