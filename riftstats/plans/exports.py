@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -90,12 +89,27 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
     writer.csv(path)
 
 
+# Quoted empty fields read as this marker first, so they stay apart from NULLs.
+_EMPTY_MARK = "\u0000"
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read CSV written by ``write_csv``: empty fields are NULL, quoted empty fields are ``""``."""
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+    df = (reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")).csv(path)
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+
+
 def player_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the staged player rows to one CSV data set with a header, read back with the staging schema."""
     staged = P.player_stats_refresh(spark, folder)
     path = f"{_exports(spark, folder)}/players_csv"
     write_csv(staged.select(*R.PLAYER_KEYS), path)
-    return spark.read.schema(R.PLAYER_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return read_csv(spark, path, R.PLAYER_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -164,7 +178,7 @@ def tournament_players(spark: SparkSession, folder: str, tournament: str | None
     filter); otherwise every sheet is returned with its tournament.
     """
     tournament_csv_export(spark, folder)
-    sheets = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(f"{_exports(spark, folder)}/viewer")
+    sheets = read_csv(spark, f"{_exports(spark, folder)}/viewer")
     if tournament is not None:
         wanted = tournament.translate({ord(c): "_" for c in '\\/*?:"<>|'}) + ".csv"
         sheets = sheets.filter(F.col(VIEWER_PARTITION) == wanted)
