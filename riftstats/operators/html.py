@@ -332,7 +332,7 @@ def _side(pos: int, block: Node) -> dict:
     team, outside = None, None
     if header is not None:
         link = header.find("a")
-        team = link.text_nodes() if link is not None else None
+        team = link.text().strip() if link is not None else None
         outside = text_outside(header, link)
     stats = None
     for n in block.find_all("div", "row"):
@@ -344,7 +344,7 @@ def _side(pos: int, block: Node) -> dict:
         for span in stats.find_all("span", "score-box"):
             img = span.find("img")
             boxes.append({"alt": img.attrs.get("alt", "") if img is not None else "",
-                          "text": span.text_nodes()})
+                          "text": span.text()})
         xlight = [img.attrs.get("alt", "") for img in stats.find_all("img", "champion_icon_Xlight")]
         xs = [img.attrs.get("alt") for img in stats.find_all("img", "champion_icon_XS")]
     draft = []
@@ -358,7 +358,7 @@ def _side(pos: int, block: Node) -> dict:
                 if id(img) not in seen:
                     seen.add(id(img))
                     alts.append((img.attrs.get("alt") or "").strip())
-        draft.append({"label": label.text_nodes(), "alts": alts})
+        draft.append({"label": label.text().strip(), "alts": alts})
     return {
         "pos": pos, "header": side, "team": team, "outside_link_text": outside,
         "has_stats": stats is not None, "boxes": boxes, "xlight_alts": xlight, "xs_alts": xs,
@@ -382,7 +382,7 @@ def _player_line(pos: int, tr: Node) -> dict:
         "has_champ": champ is not None,
         "champ_title": champ.attrs.get("title", "") if champ is not None else None,
         "has_player": player is not None,
-        "player_text": player.text_nodes() if player is not None else None,
+        "player_text": player.text().strip() if player is not None else None,
         "player_href": player.attrs.get("href", "") if player is not None else None,
         "kda_text": tds[-2].text_nodes() if len(tds) >= 2 else None,
         "cs_text": tds[-1].text_nodes() if tds else None,
