@@ -17,6 +17,7 @@ from riftstats.operators import records as R
 from riftstats.operators import staging as S
 from riftstats.plans import staging as P
 from riftstats.sources import archive as A
+from riftstats.sources.store import ensure_checkpoint_dir
 
 
 def _base(base_url: str) -> str:
@@ -57,10 +58,14 @@ def game_urls() -> Column:
 
 
 def latest_outlines(spark: SparkSession, folder: str, url_filter: Column, outline, outline_type: str) -> DataFrame:
-    """Outlines of the latest good fetch of every URL passing ``url_filter``."""
+    """Outlines of the latest good fetch of every URL passing ``url_filter``.
+
+    Bodies are read once, by the parse stage; the latest copy is chosen
+    afterwards on the outlines, which are small.
+    """
     pages = A.good_pages(spark, folder, url_filter)
-    outlined = H.outline_pages(pages, outline, outline_type)
-    return A.latest_only(outlined, spark, folder, url_filter)
+    outlined = H.outline_pages(pages, outline, outline_type, keep=("page_id", "url", "fetched_at"))
+    return A.latest_outline(outlined)
 
 
 def _index(spark, folder, base_url):
@@ -145,8 +150,7 @@ def _tournament_grids(spark: SparkSession, folder: str) -> DataFrame:
     grid = latest_outlines(spark, folder, tournament_player_list_urls(), H.stats_table_outline, H.GRID_TYPE)
     raw = F.regexp_extract("url", r"/tournament-([^/]+)/$", 1)
     name = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    fetched = A.good_pages(spark, folder, tournament_player_list_urls()).select("page_id", "fetched_at")
-    g = grid.join(fetched, "page_id").withColumn("tournament", name)
+    g = grid.withColumn("tournament", name)
     latest = g.groupBy("tournament").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     return g.join(latest.select("page_id"), "page_id", "left_semi")
 
@@ -243,7 +247,7 @@ def resolve_pages(spark: SparkSession, folder: str) -> DataFrame:
     wanted = P.tournament_page_urls(spark, folder).select("url")
     resolved = A.resolve_pages(spark, wanted, folder)
     P.publish(spark, folder, "unresolved_pages", resolved.filter(F.col("state") != "ok").select("url", "state"))
-    return resolved
+    return resolved.select("url", "state", "page_id", "body")
 
 
 # ---------------------------------------------------------------------------
@@ -269,14 +273,14 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     )
     resolved = A.resolve_pages(spark, wanted, folder)
     P.publish(spark, folder, "season_crawl_unresolved", resolved.filter(F.col("state") != "ok").select("url", "state"))
-    ok_pages = resolved.filter(F.col("state") == "ok").select("page_id", "url", "body")
-    fetched = A.good_pages(spark, folder, F.lit(True)).select("page_id", "fetched_at")
+    ok_pages = resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
 
+    ensure_checkpoint_dir(spark)
     player_grid = H.outline_pages(ok_pages.filter(F.col("url").contains("/players/list/")),
-                                  H.stats_table_outline, H.GRID_TYPE)
+                                  H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")).checkpoint()
     lines, player_rejects = X.player_rows(player_grid)
     # Page order stands in for landing order: (fetched_at, page, row).
-    player_records = lines.join(player_grid.select("url", "page_id").join(fetched, "page_id"), "url").select(
+    player_records = lines.join(player_grid.select("url", "page_id", "fetched_at"), "url").select(
         (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
         F.col("fetched_at").alias("landed_at"),
         _records_json(lines, R.PLAYER_KEYS).alias("record"),
@@ -287,10 +291,10 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
                         S.merge_players(R.type_player_records(landed_players)))
 
     team_grid = H.outline_pages(ok_pages.filter(F.col("url").contains("/teams/list/")),
-                                H.stats_table_outline, H.GRID_TYPE)
+                                H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")).checkpoint()
     tlines, team_rejects = X.team_rows(team_grid)
     team_site = R.TEAM_SITE_KEYS
-    team_records = tlines.join(team_grid.select("url", "page_id").join(fetched, "page_id"), "url").select(
+    team_records = tlines.join(team_grid.select("url", "page_id", "fetched_at"), "url").select(
         (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
         F.col("fetched_at").alias("landed_at"),
         _records_json(tlines, R.TEAM_COLUMNS, team_site).alias("record"),
@@ -338,12 +342,15 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
     """
     wanted = P.tournament_page_urls(spark, folder, base_url).select("url")
     resolved = A.resolve_pages(spark, wanted, folder)
-    ok_lists = resolved.filter(F.col("state") == "ok").select("page_id", "url", "body")
-    lists = H.outline_pages(ok_lists, H.match_table_outline, H.GRID_TYPE)
+    ok_lists = resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
+    # Outlines feed several extractors: parse once and keep them in the checkpoint folder.
+    ensure_checkpoint_dir(spark)
+    lists = H.outline_pages(ok_lists, H.match_table_outline, H.GRID_TYPE,
+                            keep=("page_id", "url", "fetched_at")).checkpoint()
     series = X.match_rows(lists, base_url)
-    fetched = A.good_pages(spark, folder, match_list_urls()).select("page_id", "fetched_at")
-    keyed = lists.select("page_id", F.regexp_extract("url", r"/tournament-matchlist/(.*)/$", 1).alias("tournament"))
-    series_records = series.join(keyed.join(fetched, "page_id"), "tournament").select(
+    keyed = lists.select("page_id", "fetched_at",
+                         F.regexp_extract("url", r"/tournament-matchlist/(.*)/$", 1).alias("tournament"))
+    series_records = series.join(keyed, "tournament").select(
         (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
         F.col("fetched_at").alias("landed_at"),
         F.to_json(F.struct(
@@ -357,10 +364,8 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
 
     game_wanted = matches.select(F.explode("game_urls").alias("url"))
     games_resolved = A.resolve_pages(spark, game_wanted, folder)
-    ok_games = games_resolved.filter(F.col("state") == "ok").select("page_id", "url", "body")
-    games = H.outline_pages(ok_games, H.game_outline, H.GAME_TYPE)
-    game_fetched = A.good_pages(spark, folder, game_urls()).select("page_id", "fetched_at")
-    games = games.join(game_fetched, "page_id")
+    ok_games = games_resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
+    games = H.outline_pages(ok_games, H.game_outline, H.GAME_TYPE, keep=("page_id", "url", "fetched_at")).checkpoint()
     sides = X.team_game_sides(games).join(X.objectives(games), ["game_url", "side"]).join(
         X.draft(games), ["game_url", "side"]
     ).join(games.select(F.col("url").alias("game_url"), "page_id", "fetched_at"), "game_url")

@@ -73,11 +73,11 @@ def champion_presence(spark: SparkSession, folder: str) -> DataFrame:
     def named(arr: Column) -> Column:
         return F.filter(F.array_distinct(arr), lambda c: c.isNotNull() & (c != ""))
 
-    picks = sides.select("game_url", F.explode(named(F.col("picks"))).alias("champion"), F.lit(1).alias("_p"),
-                         F.lit(0).alias("_b"))
-    bans = sides.select("game_url", F.explode(named(F.col("bans"))).alias("champion"), F.lit(0).alias("_p"),
-                        F.lit(1).alias("_b"))
-    per = picks.unionByName(bans).groupBy("champion").agg(
+    tagged = F.concat(
+        F.transform(named(F.col("picks")), lambda c: F.struct(c.alias("champion"), F.lit(1).alias("_p"), F.lit(0).alias("_b"))),
+        F.transform(named(F.col("bans")), lambda c: F.struct(c.alias("champion"), F.lit(0).alias("_p"), F.lit(1).alias("_b"))),
+    )
+    per = sides.select("game_url", F.explode(tagged).alias("t")).select("game_url", "t.*").groupBy("champion").agg(
         F.sum("_p").alias("picks"), F.sum("_b").alias("bans"), F.count_distinct("game_url").alias("games"))
     out = per.withColumn("_k", F.lit(0)).join(F.broadcast(total.withColumn("_k", F.lit(0))), "_k")
     return out.select("champion", F.col("picks").cast("long").alias("picks"), F.col("bans").cast("long").alias("bans"),

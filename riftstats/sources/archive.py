@@ -4,11 +4,10 @@ A fetch is *good* when its status is 200 and its body is neither NULL nor
 empty.  For each URL the page to use is its latest good fetch (ties: larger
 ``page_id``).
 
-Bodies are the heavy column, so the choice of the latest copy is made on the
-light columns (``url, page_id, fetched_at``) and applied to outlines after
-parsing.  The scan for the choice prunes ``body`` away; the scan for parsing
-pushes the kind filter and ``status = 200`` down into Parquet.  HTML bodies
-therefore never cross a shuffle.
+Bodies are the heavy column.  They are read once, by the scan that feeds the
+parse stage (the kind filter and ``status = 200`` are pushed down into
+Parquet), and the latest copy of each URL is chosen afterwards among the
+outlines, which are small.  HTML bodies therefore never cross a shuffle.
 """
 
 from __future__ import annotations
@@ -56,25 +55,13 @@ def good_pages(spark: SparkSession, folder: str, url_filter: Column) -> DataFram
     )
 
 
-def latest_good_ids(spark: SparkSession, folder: str, url_filter: Column) -> DataFrame:
-    """``url, page_id`` of the latest good fetch of each URL passing ``url_filter``.
-
-    Reads only the light columns (the body is tested for emptiness, which
-    Parquet still has to decode, but it is dropped before any shuffle).
-    """
-    pages = read_table(spark, folder, ARCHIVE, "page_id", "url", "status", "body", "fetched_at")
-    good = pages.filter(url_filter & is_good(F.col("status"), F.col("body"))).select(
-        "url", "page_id", "fetched_at"
+def latest_outline(outlined: DataFrame) -> DataFrame:
+    """``page_id, url, fetched_at, outline`` of the latest fetch of each URL among outlined good fetches."""
+    best = outlined.groupBy("url").agg(
+        F.max_by(F.struct("page_id", "fetched_at", "outline"), F.struct("fetched_at", "page_id")).alias("_l")
     )
-    return good.groupBy("url").agg(
-        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
-    )
-
-
-def latest_only(outlined: DataFrame, spark: SparkSession, folder: str, url_filter: Column) -> DataFrame:
-    """Keep the outlines of the latest good fetch of each URL."""
-    ids = latest_good_ids(spark, folder, url_filter).select("page_id")
-    return outlined.join(ids, "page_id", "left_semi")
+    return best.select(F.col("_l.page_id").alias("page_id"), "url", F.col("_l.fetched_at").alias("fetched_at"),
+                       F.col("_l.outline").alias("outline"))
 
 
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +100,8 @@ def resolve_pages(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFr
     """Join wanted URLs to the archive: state ok (with the latest good copy), failed or missing.
 
     ``wanted`` has a ``url`` column.  The archive is semi-joined to the
-    wanted URLs first, so only their bodies are read past the join.
+    wanted URLs first, so only their bodies are read past the join.  The
+    result is ``url, state, page_id, body, fetched_at``.
     """
     wanted = wanted.select("url").distinct()
     pages = read_table(spark, folder, ARCHIVE, "page_id", "url", "status", "body", "fetched_at")
@@ -122,7 +110,7 @@ def resolve_pages(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFr
     best = good.groupBy("url").agg(
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
-    best_pages = good.select("page_id", "body").join(best, "page_id")
+    best_pages = good.select("page_id", "body", "fetched_at").join(best, "page_id")
     seen = fetched.select("url").distinct().withColumn("_seen", F.lit(True))
     out = wanted.join(seen, "url", "left").join(best_pages, "url", "left")
     state = (
@@ -130,4 +118,4 @@ def resolve_pages(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFr
         .when(F.col("_seen"), F.lit("failed"))
         .otherwise(F.lit("missing"))
     )
-    return out.select("url", state.alias("state"), "page_id", "body")
+    return out.select("url", state.alias("state"), "page_id", "body", "fetched_at")
