@@ -16,10 +16,10 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftstats.sources.store import ensure_checkpoint_dir
+from riftstats.sources.store import cut_lineage, ensure_checkpoint_dir
 
 # Tasks receive this module's code by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,11 +34,11 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     """``node, component``: the smallest node name reachable from each node (undirected)."""
     und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    labels = cut_lineage(und.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
     for _ in range(max_rounds):
         spread = und.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), "component")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
+        new = cut_lineage(labels.unionByName(spread).groupBy("node").agg(F.min("component").alias("component")))
         changed = new.join(labels.withColumnRenamed("component", "old"), "node").filter(
             F.col("component") != F.col("old")).limit(1).count()
         labels = new
@@ -74,46 +74,51 @@ def elo_ratings(decided: DataFrame) -> DataFrame:
     )
 
 
-def random_walk_scores(decided: DataFrame, tolerance: float = 1e-10, max_iterations: int = 500,
-                       check_every: int = 5) -> DataFrame:
+# A virtual node that collects the score of teams without losses each step.
+_SPREAD = "\u0000spread"
+
+
+def random_walk_scores(decided: DataFrame, tolerance: float = 1e-10, max_iterations: int = 1000,
+                       check_every: int = 10) -> DataFrame:
     """``team, score``: stationary scores of the damped walk from loser to winner.
 
     Edge weight is the number of series ``loser`` lost to ``winner``; teams
-    without losses spread their score evenly over all teams.  Every step
-    reads the previous scores three times (flow, dangling mass, identity),
-    so each step is checkpointed to keep its plan constant in size.
+    without losses spread their score evenly over all teams.  Each step reads
+    the previous scores once: teams without losses send their score to a
+    virtual node, whose total is spread by a window over the (small) team
+    table.  Every ``check_every`` steps the scores are checkpointed and
+    compared with the previous checkpoint.
     """
     spark = decided.sparkSession
-    ensure_checkpoint_dir(spark)
     edges = decided.groupBy(F.col("loser").alias("src"), F.col("winner").alias("dst")).agg(
         F.count("*").cast("double").alias("w"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    nodes = edges.select(F.col("src").alias("team")).unionByName(edges.select(F.col("dst").alias("team"))).distinct()
-    n = nodes.count()
+    teams = edges.select(F.col("src").alias("team")).unionByName(edges.select(F.col("dst").alias("team"))).distinct()
+    walk = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    dangling = teams.join(out.withColumnRenamed("src", "team"), "team", "left_anti").select(
+        F.col("team").alias("src"), F.lit(_SPREAD).alias("dst"), F.lit(1.0).alias("p"))
+    # A zero-weight self edge keeps every team in each step's output.
+    keep = teams.select(F.col("team").alias("src"), F.col("team").alias("dst"), F.lit(0.0).alias("p"))
+    steps = cut_lineage(walk.unionByName(dangling).unionByName(keep))
+    n = teams.count()
     if n == 0:
         return spark.createDataFrame([], "team string, score double")
-    has_out = out.select(F.col("src").alias("team"), F.lit(True).alias("_has_out"))
-    nodes = nodes.join(has_out, "team", "left").select(
-        "team", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
-    ranks = nodes.select("team", "_has_out", F.lit(1.0 / n).alias("score")).checkpoint()
-    previous = ranks
+    ranks = cut_lineage(teams.select("team", F.lit(1.0 / n).alias("score")))
+    everyone = Window.partitionBy()
     for i in range(1, max_iterations + 1):
-        flow = edges.join(ranks.select(F.col("team").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("team")).agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
-        # One row: the mass held by teams without losses; it joins on a constant key.
-        dangling = ranks.filter(~F.col("_has_out")).agg(F.sum("score").alias("_d")).select(
-            F.coalesce("_d", F.lit(0.0)).alias("_d"), F.lit(0).alias("_k"))
-        ranks = (ranks.withColumn("_k", F.lit(0)).join(F.broadcast(dangling), "_k")
-                 .join(flow, "team", "left")
-                 .select("team", "_has_out",
-                         (F.lit((1 - DAMPING) / n)
-                          + DAMPING * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / n)).alias("score"))
-                 .checkpoint())
+        flow = steps.join(ranks.withColumnRenamed("team", "src"), "src").groupBy("dst").agg(
+            F.sum(F.col("p") * F.col("score")).alias("_in"))
+        spread = F.sum(F.when(F.col("dst") == _SPREAD, F.col("_in")).otherwise(F.lit(0.0))).over(everyone)
+        ranks = flow.withColumn("_d", spread).filter(F.col("dst") != _SPREAD).select(
+            F.col("dst").alias("team"),
+            (F.lit((1 - DAMPING) / n) + DAMPING * (F.col("_in") + F.col("_d") / n)).alias("score"))
         if i % check_every == 0:
-            delta = ranks.join(previous.select("team", F.col("score").alias("_old")), "team").agg(
-                F.sum(F.abs(F.col("score") - F.col("_old"))).alias("d")).first()["d"]
-            previous = ranks
-            if delta is not None and delta < tolerance:
-                break
+            previous = ranks_at_check if i > check_every else None
+            ranks = cut_lineage(ranks)
+            ranks_at_check = ranks
+            if previous is not None:
+                delta = ranks.join(previous.withColumnRenamed("score", "_old"), "team").agg(
+                    F.sum(F.abs(F.col("score") - F.col("_old"))).alias("d")).first()["d"]
+                if delta is not None and delta < tolerance:
+                    break
     return ranks.select("team", "score")

@@ -25,7 +25,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftstats.sources.store import ensure_checkpoint_dir
+from riftstats.sources.store import cut_lineage, ensure_checkpoint_dir
 
 GRID_DIMS = 3
 LEVELS = 6
@@ -60,7 +60,7 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
     pts = points.select(*group, F.col(id_col).alias("_id"), F.col(vec_col).alias("_v"))
     sizes = pts.groupBy(*group).agg(F.count("*").alias("_n"))
     r0 = F.pow(F.lit(_NORMAL_3D * POINTS_PER_CELL) / F.col("_n"), F.lit(1.0 / GRID_DIMS))
-    pts = pts.join(sizes, group).select(*group, "_id", "_v", r0.alias("_r0")).checkpoint()
+    pts = cut_lineage(pts.join(sizes, group).select(*group, "_id", "_v", r0.alias("_r0")))
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
                         for combo in itertools.product((-1, 0, 1), repeat=GRID_DIMS)])
 
@@ -77,12 +77,12 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
         )
         cand = probe_cells.join(targets, [*group, "_cell"]).filter(F.col("_id") != F.col("other"))
         cand = cand.select(*group, "_id", "_r0", "other", _distance(F.col("_v"), F.col("_ov")).alias("distance"))
-        top = _top_k(cand, group, k).checkpoint()
+        top = cut_lineage(_top_k(cand, group, k))
         done = top.groupBy(*group, "_id").agg(
             F.count("*").alias("_got"), F.max("distance").alias("_far"), F.first("_r0").alias("_r0")
         ).filter((F.col("_got") == k) & (F.col("_far") <= F.col("_r0") * float(2 ** level))).select(*group, "_id")
         found.append(top.join(done, [*group, "_id"], "left_semi"))
-        probes = probes.join(done, [*group, "_id"], "left_anti").checkpoint()
+        probes = cut_lineage(probes.join(done, [*group, "_id"], "left_anti"))
         if probes.isEmpty():
             break
 

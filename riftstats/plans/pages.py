@@ -17,7 +17,6 @@ from riftstats.operators import records as R
 from riftstats.operators import staging as S
 from riftstats.plans import staging as P
 from riftstats.sources import archive as A
-from riftstats.sources.store import ensure_checkpoint_dir
 
 
 def _base(base_url: str) -> str:
@@ -275,9 +274,11 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     P.publish(spark, folder, "season_crawl_unresolved", resolved.filter(F.col("state") != "ok").select("url", "state"))
     ok_pages = resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
 
-    ensure_checkpoint_dir(spark)
-    player_grid = H.outline_pages(ok_pages.filter(F.col("url").contains("/players/list/")),
-                                  H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")).checkpoint()
+    # Resolve the pages once and keep them as a table: both grids read it.
+    ok_pages = P.publish(spark, folder, "season_crawl_pages", ok_pages)
+    player_grid = P.publish(spark, folder, "crawl_player_grid_outlines", H.outline_pages(
+        ok_pages.filter(F.col("url").contains("/players/list/")),
+        H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
     lines, player_rejects = X.player_rows(player_grid)
     # Page order stands in for landing order: (fetched_at, page, row).
     player_records = lines.join(player_grid.select("url", "page_id", "fetched_at"), "url").select(
@@ -290,8 +291,9 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     players = P.publish(spark, folder, "crawl_" + P.PLAYERS_TABLE,
                         S.merge_players(R.type_player_records(landed_players)))
 
-    team_grid = H.outline_pages(ok_pages.filter(F.col("url").contains("/teams/list/")),
-                                H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")).checkpoint()
+    team_grid = P.publish(spark, folder, "crawl_team_grid_outlines", H.outline_pages(
+        ok_pages.filter(F.col("url").contains("/teams/list/")),
+        H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
     tlines, team_rejects = X.team_rows(team_grid)
     team_site = R.TEAM_SITE_KEYS
     team_records = tlines.join(team_grid.select("url", "page_id", "fetched_at"), "url").select(
@@ -343,10 +345,9 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
     wanted = P.tournament_page_urls(spark, folder, base_url).select("url")
     resolved = A.resolve_pages(spark, wanted, folder)
     ok_lists = resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
-    # Outlines feed several extractors: parse once and keep them in the checkpoint folder.
-    ensure_checkpoint_dir(spark)
-    lists = H.outline_pages(ok_lists, H.match_table_outline, H.GRID_TYPE,
-                            keep=("page_id", "url", "fetched_at")).checkpoint()
+    # Outlines feed several extractors: parse once and keep them as a table.
+    lists = P.publish(spark, folder, "crawl_match_list_outlines", H.outline_pages(
+        ok_lists, H.match_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
     series = X.match_rows(lists, base_url)
     keyed = lists.select("page_id", "fetched_at",
                          F.regexp_extract("url", r"/tournament-matchlist/(.*)/$", 1).alias("tournament"))
@@ -365,7 +366,8 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
     game_wanted = matches.select(F.explode("game_urls").alias("url"))
     games_resolved = A.resolve_pages(spark, game_wanted, folder)
     ok_games = games_resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
-    games = H.outline_pages(ok_games, H.game_outline, H.GAME_TYPE, keep=("page_id", "url", "fetched_at")).checkpoint()
+    games = P.publish(spark, folder, "crawl_game_outlines", H.outline_pages(
+        ok_games, H.game_outline, H.GAME_TYPE, keep=("page_id", "url", "fetched_at")))
     sides = X.team_game_sides(games).join(X.objectives(games), ["game_url", "side"]).join(
         X.draft(games), ["game_url", "side"]
     ).join(games.select(F.col("url").alias("game_url"), "page_id", "fetched_at"), "game_url")

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_SETTING = "riftstats.storage.dir"
@@ -66,6 +67,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint directory and continue from the written copy.
+
+    The frame is persisted first so that the count and the checkpoint write
+    share one computation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def workspace(spark: SparkSession, folder: str) -> str:
     """Storage folder for the jobs run over the tables in ``folder``."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
