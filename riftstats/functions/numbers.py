@@ -30,8 +30,8 @@ def read_double(text: Column) -> Column:
 
 def drop_one_colon(text: Column) -> Column:
     """Delete a single ``:`` (``32:15`` -> ``3215``); two or more make the value NULL."""
-    n = F.length(text) - F.length(F.regexp_replace(text, ":", ""))
-    return F.when(n <= 1, F.regexp_replace(text, ":", ""))
+    without = F.replace(text, F.lit(":"), F.lit(""))
+    return F.when(F.length(text) - F.length(without) <= 1, without)
 
 
 def clean_string(raw: Column) -> Column:

@@ -10,16 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, newlines and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space, as Python's str.strip() removes it: ASCII controls, the
+# no-break and other spaces of U+2000 to U+200A, line and paragraph separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Characters a file name may not hold; each becomes an underscore.
 UNSAFE_FILE_CHARS = '\\/*?:"<>|'
 
 
 def trim_ws(c: Column) -> Column:
-    """Trim Unicode white space from both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Trim Unicode white space from both ends (``trim`` alone only removes spaces)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column) -> Column:
@@ -44,7 +49,7 @@ def sanitize_file_name(c: Column) -> Column:
 
 def strip_percent_ends(c: Column) -> Column:
     """Player style: trim, then strip ``%`` and spaces from both ends."""
-    return F.regexp_replace(trim_ws(c), r"^[% ]+|[% ]+$", "")
+    return F.btrim(trim_ws(c), F.lit("% "))
 
 
 def first_word(c: Column) -> Column:

@@ -14,6 +14,9 @@ records for any cut.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,16 @@ TEAM_GAMES_TABLE = "games_staging"
 PLAYER_GAMES_TABLE = "players_data_staging"
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """``df`` kept in memory and on disk while two writes read it, released afterwards."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def staging_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
     return VersionedTable(spark, workspace(spark, folder), name)
 
@@ -55,17 +68,17 @@ def tournament_refresh(spark: SparkSession, folder: str) -> DataFrame:
     of games and mean duration take the latest, even NULL.  Elements with a
     NULL name or an over-long region or season are set aside with a reason.
     """
-    typed = ST.typed_tournaments(spark, folder)
-    publish(spark, folder, TOURNAMENTS_TABLE + "_rejects", R.tournament_rejects(typed))
-    merged = publish(spark, folder, TOURNAMENTS_TABLE, S.merge_tournaments(typed))
+    with persisted(ST.typed_tournaments(spark, folder)) as typed:
+        publish(spark, folder, TOURNAMENTS_TABLE + "_rejects", R.tournament_rejects(typed))
+        merged = publish(spark, folder, TOURNAMENTS_TABLE, S.merge_tournaments(typed))
     return merged.select(*R.TOURNAMENT_COLUMNS)
 
 
 def player_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Type every landed player season line and upsert it by (name, season, split)."""
-    typed = ST.typed_players(spark, folder)
-    publish(spark, folder, PLAYERS_TABLE + "_rejects", S.rejected_keys(typed, R.PLAYER_KEY))
-    merged = publish(spark, folder, PLAYERS_TABLE, S.merge_players(typed))
+    with persisted(ST.typed_players(spark, folder)) as typed:
+        publish(spark, folder, PLAYERS_TABLE + "_rejects", S.rejected_keys(typed, R.PLAYER_KEY))
+        merged = publish(spark, folder, PLAYERS_TABLE, S.merge_players(typed))
     return merged.select(*R.PLAYER_KEYS)
 
 
@@ -76,17 +89,17 @@ def team_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     characters, are quarantined with the column and its offending text.
     """
     rows = read_table(spark, folder, "team_rows", *ST.LANDED)
-    typed = R.type_team_records(rows, keep_raw=True)
-    publish(spark, folder, TEAMS_TABLE + "_quarantine", R.team_record_rejects(typed))
-    merged = publish(spark, folder, TEAMS_TABLE, S.merge_teams(typed.drop("raw_record")))
+    with persisted(R.type_team_records(rows, keep_raw=True)) as typed:
+        publish(spark, folder, TEAMS_TABLE + "_quarantine", R.team_record_rejects(typed))
+        merged = publish(spark, folder, TEAMS_TABLE, S.merge_teams(typed.drop("raw_record")))
     return merged.select(*R.TEAM_COLUMNS)
 
 
 def match_list_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Type every landed series record and insert only series not yet stored."""
-    typed = ST.typed_matches(spark, folder)
-    publish(spark, folder, MATCHES_TABLE + "_rejects", S.rejected_keys(typed, R.MATCH_KEY))
-    merged = publish(spark, folder, MATCHES_TABLE, S.insert_matches(typed))
+    with persisted(ST.typed_matches(spark, folder)) as typed:
+        publish(spark, folder, MATCHES_TABLE + "_rejects", S.rejected_keys(typed, R.MATCH_KEY))
+        merged = publish(spark, folder, MATCHES_TABLE, S.insert_matches(typed))
     return merged.select(*R.MATCH_COLUMNS)
 
 
