@@ -6,11 +6,12 @@ over every staged player, and a selection is only a filter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftstats.operators import records as R
 from riftstats.operators.neighbors import nearest_neighbors
+from riftstats.operators.ranking import global_rank
 from riftstats.plans import state as ST
 from riftstats.plans.staging import team_stats_refresh
 
@@ -36,10 +37,10 @@ def distinct_players(spark: SparkSession, folder: str) -> DataFrame:
     first = _typed_keyed(spark, folder).groupBy(*SHEET, "name").agg(
         F.min(F.struct("landed_at", "row_id")).alias("_first")
     )
-    order = Window.partitionBy(*SHEET).orderBy("_first")
-    return first.select(
-        *SHEET, "name", F.col("_first.landed_at").alias("first_seen"),
-        F.row_number().over(order).cast("int").alias("ord"),
+    # A sheet can hold a large share of all players: rank without one task per sheet.
+    ranked = global_rank(first, SHEET, [F.col("_first")], "ord")
+    return ranked.select(
+        *SHEET, "name", F.col("_first.landed_at").alias("first_seen"), F.col("ord").cast("int").alias("ord"),
     )
 
 

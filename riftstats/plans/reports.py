@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riftstats.functions.numbers import thousands
 from riftstats.operators import graph as G
+from riftstats.operators.ranking import global_rank, rolling_sums
 from riftstats.plans import state as ST
 from riftstats.plans import warehouse as W
 from riftstats.plans.staging import TEAM_GAME_STATE_SQL
@@ -209,17 +210,24 @@ def tournament_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
-    """Each player's KDA over the current line and the four before it, in series order."""
+    """Each player's KDA over the current line and the four before it, in series order.
+
+    Lines are ranked per player with a distributed rank and each window is
+    summed through an equi-join on (player, rank), so a player with a very
+    large number of lines is spread over many tasks.
+    """
     lines = ST.staged_player_games(spark, folder)
     series = W.game_series(ST.staged_matches(spark, folder)).select("game_url", "match_date", "match_url")
-    l = lines.join(series, "game_url")
-    order = (Window.partitionBy("player_name")
-             .orderBy("match_date", "match_url", "game_number", "game_url", "champion")
-             .rowsBetween(-ROLLING_PREVIOUS, 0))
-    return l.select(
-        "player_name", "game_url", "champion",
-        F.count("*").over(order).cast("int").alias("n"),
-        _kda(F.sum("kills").over(order), F.sum("deaths").over(order), F.sum("assists").over(order)).alias("rolling_kda"),
+    joined = lines.join(series, "game_url").select(
+        "player_name", "game_url", "champion", "match_date", "match_url", "game_number",
+        "kills", "deaths", "assists")
+    order = [F.col(c) for c in ("match_date", "match_url", "game_number", "game_url", "champion")]
+    ranked = global_rank(joined, ["player_name"], order, "rank")
+    sums = rolling_sums(ranked, ["player_name"], "rank", ["kills", "deaths", "assists"], ROLLING_PREVIOUS)
+    out = ranked.select("player_name", "rank", "game_url", "champion").join(sums, ["player_name", "rank"])
+    return out.select(
+        "player_name", "game_url", "champion", F.col("n").cast("int").alias("n"),
+        _kda(F.col("sum_kills"), F.col("sum_deaths"), F.col("sum_assists")).alias("rolling_kda"),
     )
 
 
@@ -343,3 +351,50 @@ SELECT champion, CAST(sum(is_pick) AS BIGINT) AS picks, CAST(sum(is_ban) AS BIGI
 FROM named WHERE champion IS NOT NULL AND champion <> ''
 GROUP BY champion
 """
+
+# Series record of every pair of teams, over staged series (first record of each key).
+HEAD_TO_HEAD_SQL = """
+WITH t AS (
+  SELECT row_id, landed_at,
+    CASE WHEN json_exists(record, '$.match_name') THEN json_extract_string(record, '$.match_name') ELSE '' END
+      AS match_name,
+    CASE WHEN json_exists(record, '$.tournament') THEN json_extract_string(record, '$.tournament') ELSE '' END
+      AS tournament_name,
+    json_extract_string(record, '$.team1') AS team1,
+    CASE WHEN json_exists(record, '$.team2') THEN json_extract_string(record, '$.team2') ELSE '' END AS team2,
+    json_extract_string(record, '$.winner') AS winner,
+    json_extract_string(record, '$.date') AS d
+  FROM match_rows
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN TRY_CAST(strptime(d, '%Y-%m-%d') AS DATE) END AS date
+  FROM t
+), staged AS (
+  SELECT arg_min({'team1': team1, 'team2': team2, 'winner': winner}, {'l': landed_at, 'r': row_id}) AS m
+  FROM typed
+  WHERE match_name IS NOT NULL AND tournament_name IS NOT NULL AND date IS NOT NULL
+  GROUP BY match_name, tournament_name, date
+), s AS (
+  SELECT m.team1 AS team1, m.team2 AS team2, m.winner AS winner FROM staged
+)
+SELECT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b, count(*) AS series,
+  count_if(winner = least(team1, team2)) AS a_wins, count_if(winner = greatest(team1, team2)) AS b_wins
+FROM s WHERE team1 <> '' AND team2 <> '' AND team1 <> team2
+GROUP BY least(team1, team2), greatest(team1, team2)
+"""
+
+# Games and win rate of every pair of champions picked together on one side.
+CHAMPION_SYNERGY_SQL = f"""
+WITH state AS ({TEAM_GAME_STATE_SQL}), n AS (
+  SELECT result, list_sort(list_distinct(list_filter(picks, lambda c: c IS NOT NULL AND c <> ''))) AS names
+  FROM state
+), x AS (
+  SELECT result, names, unnest(range(1, len(names) + 1)) AS i FROM n
+), y AS (
+  SELECT result, names, i, unnest(range(i + 1, len(names) + 1)) AS j FROM x
+)
+SELECT names[i] AS champion_a, names[j] AS champion_b, count(*) AS games,
+  count_if(result = 'WIN') AS wins, CAST(100 AS DOUBLE) * count_if(result = 'WIN') / count(*) AS win_rate
+FROM y GROUP BY names[i], names[j]
+"""
