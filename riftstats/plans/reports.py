@@ -17,7 +17,7 @@ from riftstats.operators import graph as G
 from riftstats.operators.ranking import global_rank, rolling_sums
 from riftstats.plans import state as ST
 from riftstats.plans import warehouse as W
-from riftstats.plans.staging import TEAM_GAME_STATE_SQL
+from riftstats.plans.staging import GAME_SERIES_SQL, TEAM_GAME_STATE_SQL
 
 # Rolling form: the current line and this many before it.
 ROLLING_PREVIOUS = 4
@@ -398,3 +398,32 @@ SELECT names[i] AS champion_a, names[j] AS champion_b, count(*) AS games,
   count_if(result = 'WIN') AS wins, CAST(100 AS DOUBLE) * count_if(result = 'WIN') / count(*) AS win_rate
 FROM y GROUP BY names[i], names[j]
 """
+
+# Blue and red side win rates per year of the game's staged series.
+SIDE_WIN_RATES_SQL = f"""
+WITH state AS ({TEAM_GAME_STATE_SQL}), series AS ({GAME_SERIES_SQL})
+SELECT CAST(year(series.s.date) AS INTEGER) AS year, side, count(*) AS games,
+  count_if(result = 'WIN') AS wins, CAST(100 AS DOUBLE) * count_if(result = 'WIN') / count(*) AS win_rate
+FROM state JOIN series USING (game_url)
+GROUP BY year(series.s.date), side
+"""
+
+# Pick rate of each champion on each patch of the games' staged series.
+PATCH_PICK_RATES_SQL = f"""
+WITH state AS ({TEAM_GAME_STATE_SQL}), series AS ({GAME_SERIES_SQL}), games AS (
+  SELECT DISTINCT state.game_url, series.s.patch AS patch
+  FROM state JOIN series USING (game_url) WHERE series.s.patch IS NOT NULL
+), per_patch AS (
+  SELECT patch, count(*) AS games_on_patch FROM games GROUP BY patch
+), picked AS (
+  SELECT DISTINCT game_url, unnest(list_distinct(picks)) AS champion FROM state
+), picks AS (
+  SELECT games.patch, picked.champion, count(*) AS picks
+  FROM picked JOIN games USING (game_url)
+  WHERE picked.champion IS NOT NULL AND picked.champion <> ''
+  GROUP BY games.patch, picked.champion
+)
+SELECT picks.patch AS patch, champion, picks, games_on_patch,
+  CAST(100 AS DOUBLE) * picks / games_on_patch AS pick_rate
+FROM picks JOIN per_patch USING (patch)
+"""

@@ -249,3 +249,86 @@ SELECT game_url, f.game_number AS game_number, player_name, f.team_side AS team_
   u.kills AS kills, u.deaths AS deaths, u.assists AS assists, u.cs AS cs
 FROM g
 """
+
+# Series state: each landed record typed, the first record of each key kept whole.
+MATCH_STATE_SQL = """
+WITH t AS (
+  SELECT row_id, landed_at,
+    CASE WHEN json_exists(record, '$.match_name') THEN json_extract_string(record, '$.match_name') ELSE '' END
+      AS match_name,
+    CASE WHEN json_exists(record, '$.tournament') THEN json_extract_string(record, '$.tournament') ELSE '' END
+      AS tournament_name,
+    CASE WHEN json_exists(record, '$.match_url') THEN json_extract_string(record, '$.match_url') ELSE '' END
+      AS match_url,
+    json_extract_string(record, '$.team1') AS team1,
+    CASE WHEN json_exists(record, '$.team2') THEN json_extract_string(record, '$.team2') ELSE '' END AS team2,
+    json_extract_string(record, '$.winner') AS winner,
+    json_extract_string(record, '$.loser') AS loser,
+    json_extract_string(record, '$.score') AS score,
+    json_extract_string(record, '$.match_type') AS match_type,
+    json_extract_string(record, '$.patch') AS patch,
+    json_extract_string(record, '$.date') AS d,
+    TRY_CAST(json_extract_string(record, '$.BO') AS INTEGER) AS bo,
+    json_extract(record, '$.game_urls') AS g
+  FROM match_rows
+), unwrapped AS (
+  SELECT *,
+    CASE WHEN json_type(g) = 'VARCHAR' AND json_valid(g ->> '$')
+              AND json_type(TRY_CAST(g ->> '$' AS JSON)) = 'ARRAY'
+         THEN TRY_CAST(g ->> '$' AS JSON) ELSE g END AS g2,
+    string_split(coalesce(score, ''), '-') AS parts
+  FROM t
+), typed AS (
+  SELECT row_id, landed_at, match_name, tournament_name, match_url, team1, team2, winner, loser, score,
+    trim(parts[1]) AS a, trim(parts[2]) AS b, match_type, patch,
+    CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN TRY_CAST(strptime(d, '%Y-%m-%d') AS DATE) END AS date,
+    bo,
+    list_filter(
+      CASE WHEN json_type(g2) = 'ARRAY' THEN flatten(list_transform(from_json(g2, '["JSON"]'), lambda e:
+                  CASE WHEN json_type(e) = 'ARRAY' THEN from_json(e, '["VARCHAR"]')
+                       WHEN json_type(e) = 'VARCHAR' THEN [e ->> '$']
+                       ELSE CAST([] AS VARCHAR[]) END))
+           WHEN json_type(g2) = 'VARCHAR' AND (g2 ->> '$') <> 'None' THEN [g2 ->> '$']
+           ELSE CAST([] AS VARCHAR[]) END,
+      lambda u: u IS NOT NULL) AS game_urls
+  FROM unwrapped
+), scored AS (
+  SELECT *,
+    CASE WHEN a IS NULL OR a = '' THEN 0
+         WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS INTEGER) END AS x,
+    CASE WHEN b IS NULL OR b = '' THEN 0
+         WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS INTEGER) END AS y
+  FROM typed
+), firsts AS (
+  SELECT match_name, tournament_name, date,
+    arg_min({'match_url': match_url, 'team1': team1, 'team2': team2, 'winner': winner, 'loser': loser,
+             'score': score,
+             'team1_score': CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x ELSE 0 END,
+             'team2_score': CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y ELSE 0 END,
+             'match_type': match_type, 'patch': patch, 'bo': bo, 'game_urls': game_urls},
+            {'l': landed_at, 'r': row_id}) AS m
+  FROM scored
+  WHERE match_name IS NOT NULL AND tournament_name IS NOT NULL AND date IS NOT NULL
+  GROUP BY match_name, tournament_name, date
+)
+SELECT match_name, tournament_name, m.match_url AS match_url, m.team1 AS team1, m.team2 AS team2,
+  m.winner AS winner, m.loser AS loser, m.score AS score, m.team1_score AS team1_score,
+  m.team2_score AS team2_score, m.match_type AS match_type, m.patch AS patch, date, m.bo AS bo,
+  m.game_urls AS game_urls
+FROM firsts
+"""
+
+# Game URL -> its staged series: the earliest series (date, then name) listing it, first position.
+GAME_SERIES_SQL = f"""
+WITH staged AS ({MATCH_STATE_SQL}), pos AS (
+  SELECT match_name, tournament_name, date, match_url, patch, game_urls,
+    unnest(range(1, len(game_urls) + 1)) AS i
+  FROM staged
+)
+SELECT game_urls[i] AS game_url,
+  arg_min({{'match_name': match_name, 'tournament_name': tournament_name, 'date': date,
+           'match_url': match_url, 'patch': patch, 'game_number': i}},
+          {{'d': date, 'n': match_name, 'i': i}}) AS s
+FROM pos GROUP BY game_urls[i]
+"""
