@@ -18,6 +18,7 @@ from riftstats.operators.ranking import global_rank, rolling_sums
 from riftstats.plans import state as ST
 from riftstats.plans import warehouse as W
 from riftstats.plans.staging import GAME_SERIES_SQL, TEAM_GAME_STATE_SQL
+from riftstats.plans.warehouse import PLAYER_GAME_STATS_SQL
 
 # Rolling form: the current line and this many before it.
 ROLLING_PREVIOUS = 4
@@ -427,3 +428,24 @@ SELECT picks.patch AS patch, champion, picks, games_on_patch,
   CAST(100 AS DOUBLE) * picks / games_on_patch AS pick_rate
 FROM picks JOIN per_patch USING (patch)
 """
+
+# Per player and tournament over the staged lines whose game belongs to a staged series.
+PLAYER_PERFORMANCE_SQL = f"""
+WITH stats AS ({PLAYER_GAME_STATS_SQL}), series AS ({GAME_SERIES_SQL})
+SELECT series.s.tournament_name AS tournament_name, player_name, count(*) AS games,
+  count_if(result = 'WIN') AS wins, CAST(100 AS DOUBLE) * count_if(result = 'WIN') / count(*) AS win_rate,
+  avg(kills) AS avg_kills, avg(deaths) AS avg_deaths, avg(assists) AS avg_assists, avg(cs) AS avg_cs,
+  CAST(sum(kills) + sum(assists) AS DOUBLE) / greatest(sum(deaths), 1) AS kda
+FROM stats JOIN series USING (game_url)
+GROUP BY series.s.tournament_name, player_name
+"""
+
+# Games, wins and win rate per champion (player_name NULL) and per player and champion.
+CHAMPION_WIN_RATES_SQL = f"""
+WITH stats AS ({PLAYER_GAME_STATS_SQL})
+SELECT champion, player_name, count(*) AS games, count_if(result = 'WIN') AS wins,
+  CAST(100 AS DOUBLE) * count_if(result = 'WIN') / count(*) AS win_rate
+FROM stats WHERE result IS NOT NULL
+GROUP BY ROLLUP (champion, player_name)
+HAVING GROUPING(champion) = 0
+"""
