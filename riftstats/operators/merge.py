@@ -108,16 +108,3 @@ def combine_states(
         FIRST_SEQ,
         LAST_SEQ,
     )
-
-
-def first_record_by_key(
-    records: DataFrame, key: Sequence[str], seq: Column, state: DataFrame | None = None
-) -> DataFrame:
-    """Insert-only merge: the first record of each key wins whole; stored keys never change."""
-    columns = [c for c in records.columns if c not in key]
-    return merge_by_key(records, key, updated=[], frozen=columns, seq=seq, state=state)
-
-
-def public(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the bookkeeping columns and order the output columns."""
-    return df.select(*columns)

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riftstats.functions.numbers import (
-    clean_double,
-    clean_int,
     clean_string,
     drop_one_colon,
     int_of_json_value,
     read_double,
     read_int,
 )
-from riftstats.functions.scores import best_of_from_score, flat_game_urls, score_pair
+from riftstats.functions.scores import flat_game_urls, score_pair
 from riftstats.functions.text import blank_to_null, strip_percent_ends, trim_ws
 
 # ---------------------------------------------------------------------------
@@ -79,11 +77,6 @@ TEAM_METRICS = [c for c in TEAM_COLUMNS if c not in TEAM_TEXT]
 MAX_CODE_LENGTH = 10
 MAX_NAME_LENGTH = 255
 
-TEAM_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType() if c in TEAM_TEXT else
-                   (T.IntegerType() if c in TEAM_INTS else T.DoubleType())) for c in TEAM_COLUMNS]
-)
-
 # ---------------------------------------------------------------------------
 # Tournaments.
 TOURNAMENT_FIELDS = ["trname", "region", "nbgames", "avgtime", "firstgame", "lastgame"]
@@ -440,12 +433,3 @@ def type_match_records(match_rows: DataFrame) -> DataFrame:
         flat_game_urls(F.try_variant_get("_v", "$.game_urls", "variant")).alias("game_urls"),
     )
     return typed
-
-
-def match_field(record: Column, field: str) -> Column:
-    """One field of a series record as text (NULL when missing or null)."""
-    return F.try_variant_get(F.try_parse_json(record), f"$.{field}", "string")
-
-
-def infer_best_of(match_rows: DataFrame) -> DataFrame:
-    return match_rows.select("row_id", best_of_from_score(match_field(F.col("record"), "score")).alias("bo"))
