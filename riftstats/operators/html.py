@@ -31,6 +31,10 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 # Tasks receive this module's code by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ARROW_DEFAULT_BATCH = "10000"
+PAGES_PER_BATCH = 500
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
@@ -191,11 +195,16 @@ def outline_pages(
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
+    spark = pages.sparkSession
+    # Pages are large rows: unless the session chose a batch size, send them to
+    # Python in batches of PAGES_PER_BATCH rather than Arrow's default 10000.
+    if spark.conf.get(ARROW_BATCH_SETTING) == ARROW_DEFAULT_BATCH:
+        spark.conf.set(ARROW_BATCH_SETTING, str(PAGES_PER_BATCH))
     pages = pages.select(*keep, "body")
     # Parsing is CPU-bound Python: when the scan yields fewer splits than there
     # are cores (a handful of large row groups), spread the pages round-robin.
     # Large inputs arrive in many splits and are not reshuffled.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores)
     return pages.mapInArrow(run, out_schema)
