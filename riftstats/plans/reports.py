@@ -17,7 +17,7 @@ from riftstats.operators import graph as G
 from riftstats.operators.ranking import global_rank, rolling_sums
 from riftstats.plans import state as ST
 from riftstats.plans import warehouse as W
-from riftstats.plans.staging import GAME_SERIES_SQL, TEAM_GAME_STATE_SQL
+from riftstats.plans.staging import GAME_SERIES_SQL, MATCH_STATE_SQL, PLAYER_GAME_STATE_SQL, TEAM_GAME_STATE_SQL
 from riftstats.plans.warehouse import PLAYER_GAME_STATS_SQL
 
 # Rolling form: the current line and this many before it.
@@ -232,6 +232,46 @@ def player_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Team form: the current decided series and this many before it.
+TEAM_FORM_PREVIOUS = 9
+
+
+def team_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's win rate over its current decided series and the nine before it, in date order.
+
+    Series are ordered per team by date, match URL, tournament and match
+    name.  Ranks and window sums are distributed (no task holds a whole
+    team's history).
+    """
+    decided = decided_series(spark, folder)
+    sides = decided.select(F.col("winner").alias("team"), F.lit(1).alias("won"), "date", "match_url",
+                           "tournament_name", "match_name").unionByName(
+        decided.select(F.col("loser").alias("team"), F.lit(0).alias("won"), "date", "match_url",
+                       "tournament_name", "match_name"))
+    order = [F.col(c) for c in ("date", "match_url", "tournament_name", "match_name")]
+    ranked = global_rank(sides, ["team"], order, "rank")
+    sums = rolling_sums(ranked, ["team"], "rank", ["won"], TEAM_FORM_PREVIOUS)
+    out = ranked.select("team", "rank", "match_name", "tournament_name", "date").join(sums, ["team", "rank"])
+    return out.select(
+        "team", "match_name", "tournament_name", "date", F.col("n").cast("int").alias("n"),
+        F.col("sum_won").alias("wins"), _rate(F.col("sum_won"), F.col("n")).alias("win_rate"),
+    )
+
+
+def player_champion_pool(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player: staged lines, distinct champions, the most played one (ties: smallest name) and its share."""
+    lines = ST.staged_player_games(spark, folder)
+    per = lines.groupBy("player_name", "champion").agg(F.count("*").alias("lines"))
+    pool = per.groupBy("player_name").agg(
+        F.sum("lines").alias("games"),
+        F.count("*").alias("champions"),
+        F.min_by("champion", F.struct((-F.col("lines")).alias("l"), F.col("champion").alias("c"))).alias("top_champion"),
+        F.max("lines").alias("top_lines"),
+    )
+    return pool.select("player_name", "games", "champions", "top_champion", "top_lines",
+                       _rate(F.col("top_lines"), F.col("games")).alias("top_share"))
+
+
 # ---------------------------------------------------------------------------
 # Approximate answers
 
@@ -449,3 +489,36 @@ FROM stats WHERE result IS NOT NULL
 GROUP BY ROLLUP (champion, player_name)
 HAVING GROUPING(champion) = 0
 """
+
+# Each team's win rate over its current decided series and the nine before it.
+TEAM_FORM_SQL = f"""
+WITH staged AS ({MATCH_STATE_SQL}), decided AS (
+  SELECT winner, CASE WHEN winner = team1 THEN team2 ELSE team1 END AS loser, date, match_url,
+    tournament_name, match_name
+  FROM staged WHERE team1 <> team2 AND (winner = team1 OR winner = team2)
+), sides AS (
+  SELECT winner AS team, 1 AS won, date, match_url, tournament_name, match_name FROM decided
+  UNION ALL
+  SELECT loser AS team, 0 AS won, date, match_url, tournament_name, match_name FROM decided
+), w AS (
+  SELECT team, match_name, tournament_name, date,
+    count(*) OVER form AS n, sum(won) OVER form AS wins
+  FROM sides
+  WINDOW form AS (PARTITION BY team ORDER BY date, match_url, tournament_name, match_name
+                  ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+)
+SELECT team, match_name, tournament_name, date, CAST(n AS INTEGER) AS n, CAST(wins AS BIGINT) AS wins,
+  CAST(100 AS DOUBLE) * wins / n AS win_rate
+FROM w
+"""
+
+# Per player: lines, distinct champions, most played champion (ties: smallest name) and its share.
+CHAMPION_POOL_SQL = f"""
+WITH lines AS ({PLAYER_GAME_STATE_SQL}), per AS (
+  SELECT player_name, champion, count(*) AS lines FROM lines GROUP BY player_name, champion
+)
+SELECT player_name, sum(lines) AS games, count(*) AS champions,
+  arg_min(champion, {{'l': -lines, 'c': champion}}) AS top_champion, max(lines) AS top_lines,
+  CAST(100 AS DOUBLE) * max(lines) / sum(lines) AS top_share
+FROM per GROUP BY player_name
+"""
