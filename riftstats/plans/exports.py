@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftstats.functions.text import sanitize_file_name
+from riftstats.functions.text import UNSAFE_FILE_CHARS, sanitize_file_name
 from riftstats.operators import extract as X
 from riftstats.operators import records as R
 from riftstats.plans import pages as PG
 from riftstats.plans import staging as P
-from riftstats.sources.store import list_file_names, workspace
+from riftstats.sources.store import VersionedFolder, list_file_names, workspace
 from riftstats.sources.tables import read_table
 
 CSV_OPTIONS = {
@@ -134,18 +134,33 @@ def tournament_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write one viewer CSV per tournament from its player list page, named by the sanitised name.
 
     Tournaments whose table has no player row get no file; tournaments
-    whose names sanitise alike share a file.  Returns ``file_name,
+    whose names sanitise alike share a file.  Each export is a new version
+    folder: Spark writes one part per file name (rows are grouped by file
+    name first), each part is renamed to ``<name>.csv`` inside the new
+    folder, and the version is published last.  Returns ``file_name,
     tournament, rows`` per file.
     """
     cells = X.header_cells(PG._tournament_grids(spark, folder))
-    sheets = viewer_sheets(cells)
-    path = f"{_exports(spark, folder)}/viewer"
-    write_csv(sheets.drop("tournament", "row_pos").repartition(VIEWER_PARTITION), path, VIEWER_PARTITION)
+    sheets = P.publish(spark, folder, "viewer_sheets", viewer_sheets(cells))
+    target = VersionedFolder(spark, _exports(spark, folder), "viewer")
+    version = target.next_version()
+    base = target.version_path(version)
+    write_csv(sheets.drop("tournament", "row_pos").repartition(VIEWER_PARTITION), f"{base}/_parts", VIEWER_PARTITION)
+    prefix = f"{VIEWER_PARTITION}="
+    for part_dir in list_file_names(spark, f"{base}/_parts"):
+        if not part_dir.startswith(prefix):
+            continue
+        name = _unescape_partition(part_dir[len(prefix):])
+        for part in target.fs.list_files(f"v{version:08d}", "_parts", part_dir):
+            if part.rsplit("/", 1)[-1].startswith("part-"):
+                target.fs.rename(part, f"{base}/{name}")
+    target.publish(version)
     return sheets.groupBy(VIEWER_PARTITION).agg(
         F.min("tournament").alias("tournament"), F.count("*").alias("rows"))
 
 
 def _unescape_partition(name: str) -> str:
+    """Undo the escaping Spark applies to partition folder names (``%XX``)."""
     out, i = [], 0
     while i < len(name):
         if name[i] == "%" and i + 2 < len(name) and all(c in "0123456789ABCDEFabcdef" for c in name[i + 1:i + 3]):
@@ -157,11 +172,14 @@ def _unescape_partition(name: str) -> str:
     return "".join(out)
 
 
+def _current_viewer_folder(spark: SparkSession, folder: str) -> str | None:
+    return VersionedFolder(spark, _exports(spark, folder), "viewer").current_path()
+
+
 def stored_viewer_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the stored viewer files (every entry of the export folder)."""
-    prefix = f"{VIEWER_PARTITION}="
-    names = list_file_names(spark, f"{_exports(spark, folder)}/viewer")
-    return [_unescape_partition(n[len(prefix):]) for n in names if n.startswith(prefix)]
+    """Names of the stored viewer files of the latest export (every entry of its folder)."""
+    current = _current_viewer_folder(spark, folder)
+    return list_file_names(spark, current) if current else []
 
 
 def tournament_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,16 +192,17 @@ def tournament_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def tournament_players(spark: SparkSession, folder: str, tournament: str | None = None) -> DataFrame:
     """Viewer sheets read from the stored CSVs with inferred types, missing values as empty text.
 
-    With ``tournament`` only that tournament's file is read (a partition
-    filter); otherwise every sheet is returned with its tournament.
+    With ``tournament`` only that tournament's file is read; otherwise every
+    sheet is returned with the name of its file.
     """
     tournament_csv_export(spark, folder)
-    sheets = read_csv(spark, f"{_exports(spark, folder)}/viewer")
+    current = _current_viewer_folder(spark, folder)
+    pattern = "*.csv"
     if tournament is not None:
-        wanted = tournament.translate({ord(c): "_" for c in '\\/*?:"<>|'}) + ".csv"
-        sheets = sheets.filter(F.col(VIEWER_PARTITION) == wanted)
-    cols = [c for c in sheets.columns if c != VIEWER_PARTITION]
+        pattern = tournament.translate({ord(c): "_" for c in UNSAFE_FILE_CHARS}) + ".csv"
+    sheets = read_csv(spark, f"{current}/{pattern}")
+    name = F.regexp_extract(F.input_file_name(), r"([^/]*)\.csv$", 1)
     return sheets.select(
-        F.regexp_replace(VIEWER_PARTITION, r"\.csv$", "").alias("tournament"),
-        *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in cols],
+        F.url_decode(name).alias("tournament"),
+        *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in sheets.columns],
     )

@@ -113,12 +113,49 @@ class _Fs:
     def touch(self, *parts: str) -> None:
         self.fs.create(self.path(*parts), True).close()
 
+    def list_files(self, *parts: str) -> list[str]:
+        """Full paths of the files directly under a folder."""
+        p = self.path(*parts)
+        if not self.fs.exists(p):
+            return []
+        return [s.getPath().toString() for s in self.fs.listStatus(p) if s.isFile()]
+
+    def rename(self, source: str, target: str) -> bool:
+        return bool(self.fs.rename(self._path_cls(source), self._path_cls(target)))
+
 
 def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of all entries of ``folder`` (every page of the listing); none if absent."""
     return _Fs(spark, folder).list_names()
 
 
+class VersionedFolder:
+    """A folder of files published as immutable numbered versions (markers written last)."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.location = f"{root.rstrip('/')}/{name}"
+        self.fs = _Fs(spark, self.location)
+
+    def versions(self) -> list[int]:
+        names = self.fs.list_names(_MARKERS)
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
+    def next_version(self) -> int:
+        v = self.versions()
+        return (v[-1] + 1) if v else 1
+
+    def version_path(self, version: int) -> str:
+        return f"{self.location}/v{version:08d}"
+
+    def publish(self, version: int) -> None:
+        self.fs.touch(_MARKERS, f"v{version:08d}")
+
+    def current_path(self) -> str | None:
+        v = self.versions()
+        return self.version_path(v[-1]) if v else None
+
+
 class VersionedTable:
     """A staging table published as immutable numbered versions."""
 
