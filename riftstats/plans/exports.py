@@ -49,7 +49,7 @@ def write_raw_snapshot(records: DataFrame, path: str) -> None:
     value = F.try_parse_json("record")
     line = F.when(value.isNotNull(), F.to_json(F.struct("row_id", value.alias("record")))).otherwise(
         F.to_json(F.struct("row_id", "record")))
-    records.select(line.alias("value")).write.mode("overwrite").text(path)
+    records.select(line.alias("value")).write.text(path)
 
 
 def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -63,8 +63,10 @@ def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def raw_json_write(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """Replace the raw snapshot of one landing day with that day's player records, and read it back.
 
-    A second copy of the snapshot is kept beside it.  Without ``day`` the
-    latest landing day is used.
+    The snapshot folder of a day is versioned: each write publishes a new
+    version, which replaces the previous one for readers.  A second copy of
+    the snapshot is kept beside it.  Without ``day`` the latest landing day
+    is used.
     """
     rows = read_table(spark, folder, "player_rows", "row_id", "landed_at", "record")
     if day is None:
@@ -72,10 +74,17 @@ def raw_json_write(spark: SparkSession, folder: str, day: str | None = None) ->
         day = str(latest) if latest is not None else "1970-01-01"
     records = rows.filter(F.to_date("landed_at") == F.lit(day).cast("date")).select("row_id", "record")
     base = f"{workspace(spark, folder)}/raw"
-    snapshot = f"{base}/player_rows/day={day}"
-    write_raw_snapshot(records, snapshot)
-    write_raw_snapshot(read_raw_snapshot(spark, snapshot), f"{base}/copies/player_rows/day={day}")
-    return read_raw_snapshot(spark, snapshot)
+    snapshot = VersionedFolder(spark, f"{base}/player_rows", f"day={day}")
+    version = snapshot.next_version()
+    attempt = snapshot.new_attempt(version)
+    write_raw_snapshot(records, attempt)
+    snapshot.mark_published(version, attempt)
+    copy = VersionedFolder(spark, f"{base}/copies/player_rows", f"day={day}")
+    copy_version = copy.next_version()
+    copy_attempt = copy.new_attempt(copy_version)
+    write_raw_snapshot(read_raw_snapshot(spark, attempt), copy_attempt)
+    copy.mark_published(copy_version, copy_attempt)
+    return read_raw_snapshot(spark, snapshot.current_path())
 
 
 # ---------------------------------------------------------------------------
@@ -83,7 +92,7 @@ def raw_json_write(spark: SparkSession, folder: str, day: str | None = None) ->
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer = df.write.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -107,9 +116,12 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def player_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the staged player rows to one CSV data set with a header, read back with the staging schema."""
     staged = P.player_stats_refresh(spark, folder)
-    path = f"{_exports(spark, folder)}/players_csv"
-    write_csv(staged.select(*R.PLAYER_KEYS), path)
-    return read_csv(spark, path, R.PLAYER_SCHEMA)
+    target = VersionedFolder(spark, _exports(spark, folder), "players_csv")
+    version = target.next_version()
+    attempt = target.new_attempt(version)
+    write_csv(staged.select(*R.PLAYER_KEYS), attempt)
+    target.mark_published(version, attempt)
+    return read_csv(spark, target.current_path(), R.PLAYER_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -144,17 +156,18 @@ def tournament_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     sheets = P.publish(spark, folder, "viewer_sheets", viewer_sheets(cells))
     target = VersionedFolder(spark, _exports(spark, folder), "viewer")
     version = target.next_version()
-    base = target.version_path(version)
+    base = target.new_attempt(version)
     write_csv(sheets.drop("tournament", "row_pos").repartition(VIEWER_PARTITION), f"{base}/_parts", VIEWER_PARTITION)
     prefix = f"{VIEWER_PARTITION}="
+    attempt = base.rsplit("/", 1)[-1]
     for part_dir in list_file_names(spark, f"{base}/_parts"):
         if not part_dir.startswith(prefix):
             continue
         name = _unescape_partition(part_dir[len(prefix):])
-        for part in target.fs.list_files(f"v{version:08d}", "_parts", part_dir):
+        for part in target.fs.list_files(attempt, "_parts", part_dir):
             if part.rsplit("/", 1)[-1].startswith("part-"):
                 target.fs.rename(part, f"{base}/{name}")
-    target.publish(version)
+    target.mark_published(version, base)
     return sheets.groupBy(VIEWER_PARTITION).agg(
         F.min("tournament").alias("tournament"), F.count("*").alias("rows"))
 

@@ -1,26 +1,26 @@
-"""Versioned tables on any Hadoop file system.
+"""Versioned tables and folders on any Hadoop file system.
 
 Parquet has no ``MERGE INTO``, and overwriting a path that is being read
-loses data.  A staging table is therefore a folder of immutable versions::
+loses data.  A staging table is therefore a set of immutable versions::
 
-    <root>/<name>/v00000007/          Parquet data of version 7
-    <root>/<name>/_published/v00000007  empty marker, created last
+    <root>/<name>/v00000007-1a2b3c4d/      data of version 7 (one write attempt)
+    <root>/<name>/_published/v00000007     marker naming that attempt, created last
 
-A version becomes visible only when its marker exists, and the marker is
-created after the data write has committed, so readers never see a
-half-written table.  Writing a version again (a retried batch) overwrites the
-unpublished or identical data and re-creates the same marker, which is
-harmless.
+Every write goes to a fresh attempt folder and nothing is ever overwritten
+or deleted.  A version becomes visible only when its marker exists, and the
+marker is created after the data write has committed, so readers never see
+a half-written table.  Publishing a version that is already published does
+nothing, so a retried batch is harmless; a failed attempt leaves only an
+unpublished folder behind.
 
-The storage root is the cluster's shared folder: the ``riftstats.storage.dir``
-setting if present, else a ``riftstats`` folder under the session's
-checkpoint directory (``spark.checkpoint.dir``).  Nothing is ever written to a
-machine-local temporary folder.
+The storage root is the cluster's shared folder (see ``storage_root``).
+Nothing is ever written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +91,7 @@ class _Fs:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self.root = self._path_cls(path)
         self.fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -111,7 +112,23 @@ class _Fs:
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
     def touch(self, *parts: str) -> None:
-        self.fs.create(self.path(*parts), True).close()
+        self.fs.create(self.path(*parts), False).close()
+
+    def write_text(self, text: str, *parts: str) -> None:
+        """Create a small file holding ``text`` (fails if it already exists)."""
+        out = self.fs.create(self.path(*parts), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, *parts: str) -> str:
+        stream = self.fs.open(self.path(*parts))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine() or ""
+        finally:
+            stream.close()
 
     def list_files(self, *parts: str) -> list[str]:
         """Full paths of the files directly under a folder."""
@@ -129,8 +146,8 @@ def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     return _Fs(spark, folder).list_names()
 
 
-class VersionedFolder:
-    """A folder of files published as immutable numbered versions (markers written last)."""
+class _Versions:
+    """Numbered versions of a location, each published by a marker naming its attempt folder."""
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
@@ -141,55 +158,55 @@ class VersionedFolder:
         names = self.fs.list_names(_MARKERS)
         return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
-    def next_version(self) -> int:
+    def current_version(self) -> int | None:
         v = self.versions()
-        return (v[-1] + 1) if v else 1
+        return v[-1] if v else None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.location}/v{version:08d}"
+    def exists(self) -> bool:
+        return self.current_version() is not None
 
-    def publish(self, version: int) -> None:
-        self.fs.touch(_MARKERS, f"v{version:08d}")
+    def next_version(self) -> int:
+        current = self.current_version()
+        return 1 if current is None else current + 1
 
-    def current_path(self) -> str | None:
-        v = self.versions()
-        return self.version_path(v[-1]) if v else None
+    def new_attempt(self, version: int) -> str:
+        """A fresh folder for one write attempt of ``version``."""
+        return f"{self.location}/v{version:08d}-{uuid.uuid4().hex[:8]}"
 
+    def mark_published(self, version: int, attempt: str) -> None:
+        self.fs.write_text(attempt.rsplit("/", 1)[-1], _MARKERS, f"v{version:08d}")
 
-class VersionedTable:
-    """A staging table published as immutable numbered versions."""
+    def path_of(self, version: int | None = None) -> str:
+        v = self.current_version() if version is None else version
+        if v is None:
+            raise FileNotFoundError(f"{self.location} has no published version")
+        return f"{self.location}/{self.fs.read_text(_MARKERS, f'v{v:08d}')}"
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
-        self.location = f"{root.rstrip('/')}/{name}"
-        self._fs = _Fs(spark, self.location)
 
-    def versions(self) -> list[int]:
-        names = self._fs.list_names(_MARKERS)
-        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+class VersionedFolder(_Versions):
+    """A folder of files published as immutable numbered versions."""
 
-    def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+    def current_path(self) -> str | None:
+        return self.path_of() if self.exists() else None
 
-    def version_path(self, version: int) -> str:
-        return f"{self.location}/v{version:08d}"
 
-    def exists(self) -> bool:
-        return self.current_version() is not None
+class VersionedTable(_Versions):
+    """A staging table published as immutable numbered Parquet versions."""
 
     def read(self, version: int | None = None) -> DataFrame:
         """The published version (the latest by default)."""
-        v = self.current_version() if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"{self.location} has no published version")
-        return self.spark.read.parquet(self.version_path(v))
+        return self.spark.read.parquet(self.path_of(version))
 
     def publish(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as ``version`` (default: next number) and make it current."""
+        """Write ``df`` as ``version`` (default: the next number) and make it current.
+
+        A version that is already published is left as it is.
+        """
         if version is None:
-            current = self.current_version()
-            version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        self._fs.touch(_MARKERS, f"v{version:08d}")
+            version = self.next_version()
+        elif version in self.versions():
+            return version
+        attempt = self.new_attempt(version)
+        df.write.parquet(attempt)
+        self.mark_published(version, attempt)
         return version
