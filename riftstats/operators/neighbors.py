@@ -14,7 +14,7 @@ cell size ``r``:
 After the last level the few remaining probes are compared with their whole
 group.  The first cell size is chosen from the group size so that a cell
 holds a handful of points, which keeps candidate pairs proportional to the
-number of points rather than its square.  Each level's probes are
+number of points rather than its square.  Each level's remaining probes are
 checkpointed to keep the plan small.
 """
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import itertools
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,8 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
         )
         cand = probe_cells.join(targets, [*group, "_cell"]).filter(F.col("_id") != F.col("other"))
         cand = cand.select(*group, "_id", "_r0", "other", _distance(F.col("_v"), F.col("_ov")).alias("distance"))
-        top = cut_lineage(_top_k(cand, group, k))
+        # Read twice below; the probes it comes from are checkpointed, so keeping it is enough.
+        top = _top_k(cand, group, k).persist(StorageLevel.MEMORY_AND_DISK)
         done = top.groupBy(*group, "_id").agg(
             F.count("*").alias("_got"), F.max("distance").alias("_far"), F.first("_r0").alias("_r0")
         ).filter((F.col("_got") == k) & (F.col("_far") <= F.col("_r0") * float(2 ** level))).select(*group, "_id")

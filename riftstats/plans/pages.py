@@ -253,7 +253,8 @@ def resolve_pages(spark: SparkSession, folder: str) -> DataFrame:
 # Crawls: archive pages -> staging
 
 
-def _records_json(df: DataFrame, columns: list[str], names: list[str] | None = None) -> Column:
+def _records_json(columns: list[str], names: list[str] | None = None) -> Column:
+    """The named columns as one JSON object, as a crawler lands a record."""
     names = names or columns
     return F.to_json(F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)]))
 
@@ -284,7 +285,7 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     player_records = lines.join(player_grid.select("url", "page_id", "fetched_at"), "url").select(
         (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
         F.col("fetched_at").alias("landed_at"),
-        _records_json(lines, R.PLAYER_KEYS).alias("record"),
+        _records_json(R.PLAYER_KEYS).alias("record"),
     )
     # Land the extracted records first (as the crawler lands JSON), then type the landed table.
     landed_players = P.publish(spark, folder, "crawl_player_rows", player_records)
@@ -295,11 +296,10 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
         ok_pages.filter(F.col("url").contains("/teams/list/")),
         H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
     tlines, team_rejects = X.team_rows(team_grid)
-    team_site = R.TEAM_SITE_KEYS
     team_records = tlines.join(team_grid.select("url", "page_id", "fetched_at"), "url").select(
         (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
         F.col("fetched_at").alias("landed_at"),
-        _records_json(tlines, R.TEAM_COLUMNS, team_site).alias("record"),
+        _records_json(R.TEAM_COLUMNS, R.TEAM_SITE_KEYS).alias("record"),
     )
     landed_teams = P.publish(spark, folder, "crawl_team_rows", team_records)
     typed_teams = R.type_team_records(landed_teams, keep_raw=True)
@@ -384,7 +384,7 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
         games.select(F.col("url").alias("game_url"), "page_id", "fetched_at"), "game_url"
     )
     player_rows = lines.select(
-        (F.col("page_id") * 1000 + F.col("row_pos") * 2 + F.when(F.col("team_side") == "red", 1).otherwise(0))
+        (F.col("page_id") * 100000 + F.col("row_pos") * 2 + F.when(F.col("team_side") == "red", 1).otherwise(0))
         .alias("row_id"),
         F.col("fetched_at").alias("landed_at"), *R.PLAYER_GAME_COLUMNS,
     )
