@@ -468,3 +468,34 @@ UNION ALL
 SELECT 'team_game' AS "check", game_url, count(*) AS rows
 FROM tg WHERE game_url NOT IN (SELECT url FROM known) GROUP BY game_url
 """
+
+# The white-space characters trimmed from printed values, spelled for SQL.
+SQL_WHITESPACE = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || " \
+    "chr(31) || ' ' || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || " \
+    "chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || " \
+    "chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)"
+
+# Text, integer and double readings of every string or null value of every player record.
+VALUE_READINGS_SQL = f"""
+WITH kv AS (
+  SELECT row_id, unnest(json_keys(record)) AS key, record FROM player_rows WHERE json_type(record) = 'OBJECT'
+), v AS (
+  SELECT row_id, key, json_extract(record, '$."' || key || '"') AS j FROM kv
+), raw AS (
+  SELECT row_id, key, CASE WHEN json_type(j) = 'VARCHAR' THEN j ->> '$' END AS raw
+  FROM v WHERE json_type(j) IN ('VARCHAR', 'NULL')
+), t AS (
+  SELECT row_id, key, raw, trim(raw, {SQL_WHITESPACE}) AS t FROM raw
+), s AS (
+  SELECT row_id, key, raw, CASE WHEN t NOT IN ('', '-') THEN t END AS as_string FROM t
+), d AS (
+  SELECT *, CASE WHEN length(as_string) - length(replace(as_string, ':', '')) <= 1
+                 THEN replace(as_string, ':', '') END AS n
+  FROM s
+)
+SELECT row_id, key, raw, as_string,
+  CASE WHEN regexp_full_match(n, '[+-]?[0-9]+') THEN TRY_CAST(n AS INTEGER) END AS as_int,
+  CASE WHEN regexp_full_match(n, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(n AS DOUBLE) END AS as_double
+FROM d
+"""

@@ -13,6 +13,7 @@ from riftstats.operators import records as R
 from riftstats.operators.neighbors import nearest_neighbors
 from riftstats.operators.ranking import global_rank
 from riftstats.plans import state as ST
+from riftstats.plans.landing import SQL_WHITESPACE
 from riftstats.plans.staging import team_stats_refresh
 
 # Radar subjects and the staging column each reads, in display order.
@@ -188,3 +189,53 @@ def player_similarity(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     return nearest_neighbors(profiles, SHEET, "name", "z", k).select(
         *SHEET, "name", "rank", "other", "distance"
     )
+
+
+# Player records with their key, games and KDA typed by the cleaning rules (null keys dropped).
+_KEYED_PLAYERS_SQL = f"""
+WITH r AS (
+  SELECT row_id, landed_at, record,
+    CASE WHEN json_exists(record, '$.games') THEN json_extract_string(record, '$.games') ELSE '0' END AS g,
+    CASE WHEN json_exists(record, '$.kda') THEN json_extract_string(record, '$.kda') ELSE '0' END AS k
+  FROM player_rows
+), t AS (
+  SELECT row_id, landed_at,
+    trim(json_extract_string(record, '$.name'), {SQL_WHITESPACE}) AS name,
+    trim(json_extract_string(record, '$.season'), {SQL_WHITESPACE}) AS season,
+    trim(json_extract_string(record, '$.split'), {SQL_WHITESPACE}) AS split,
+    trim(g, {SQL_WHITESPACE}) AS g, trim(k, {SQL_WHITESPACE}) AS k
+  FROM r
+), c AS (
+  SELECT row_id, landed_at,
+    CASE WHEN name NOT IN ('', '-') THEN name END AS name,
+    CASE WHEN season NOT IN ('', '-') THEN season END AS season,
+    CASE WHEN split NOT IN ('', '-') THEN split END AS split,
+    CASE WHEN g NOT IN ('', '-') AND length(g) - length(replace(g, ':', '')) <= 1 THEN replace(g, ':', '') END AS g,
+    CASE WHEN k NOT IN ('', '-') AND length(k) - length(replace(k, ':', '')) <= 1 THEN replace(k, ':', '') END AS k
+  FROM t
+)
+SELECT row_id, landed_at, name, season, split,
+  CASE WHEN regexp_full_match(g, '[+-]?[0-9]+') THEN TRY_CAST(g AS INTEGER) END AS games,
+  CASE WHEN regexp_full_match(k, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(k AS DOUBLE) END AS kda
+FROM c WHERE name IS NOT NULL AND season IS NOT NULL AND split IS NOT NULL
+"""
+
+# Distinct players of each sheet with their first landing and order of appearance.
+FIRST_APPEARANCES_SQL = f"""
+WITH p AS ({_KEYED_PLAYERS_SQL}), f AS (
+  SELECT season, split, name, min({{'l': landed_at, 'r': row_id}}) AS first FROM p GROUP BY season, split, name
+)
+SELECT season, split, name, first.l AS first_seen,
+  CAST(row_number() OVER (PARTITION BY season, split ORDER BY first.l, first.r) AS INTEGER) AS ord
+FROM f
+"""
+
+# For every sheet and name, the first record with its games and KDA.
+FIRST_LINES_SQL = f"""
+WITH p AS ({_KEYED_PLAYERS_SQL})
+SELECT season, split, name, x.row_id AS row_id, x.games AS games, x.kda AS kda
+FROM (SELECT season, split, name,
+        arg_min({{'row_id': row_id, 'games': games, 'kda': kda}}, {{'l': landed_at, 'r': row_id}}) AS x
+      FROM p GROUP BY season, split, name)
+"""
