@@ -23,6 +23,7 @@ from riftstats.functions.text import clean_text as strip_to_words
 from riftstats.functions.text import first_word, sanitize_file_name, strip_percent_ends, trim_ws
 from riftstats.operators import records as R
 from riftstats.plans import state as ST
+from riftstats.plans.staging import TYPED_MATCHES_SQL
 from riftstats.sources.tables import read_table
 
 # Leagues kept by ``filter_leagues``: the first word of the tournament name, any case.
@@ -499,3 +500,36 @@ SELECT row_id, key, raw, as_string,
        THEN TRY_CAST(n AS DOUBLE) END AS as_double
 FROM d
 """
+
+# One row per URL of each landed series' game URL value, with its position.
+FLAT_GAME_URLS_SQL = f"""
+WITH t AS (SELECT row_id, game_urls FROM ({TYPED_MATCHES_SQL}))
+SELECT row_id, CAST(i - 1 AS INTEGER) AS pos, game_urls[i] AS url
+FROM (SELECT row_id, game_urls, unnest(range(1, len(game_urls) + 1)) AS i FROM t)
+"""
+
+# Each series' game page URLs: consecutive ids from the summary link's id, as many as the score's sum.
+SERIES_GAME_URLS_SQL = """
+WITH s AS (
+  SELECT row_id, json_extract_string(record, '$.match_url') AS u, json_extract_string(record, '$.score') AS score
+  FROM match_rows
+), p AS (
+  SELECT row_id, TRY_CAST(NULLIF(regexp_extract(u, '/game/stats/([0-9]+)/page-summary/', 1), '') AS BIGINT) AS base,
+    score, list_transform(string_split(score, '-'), lambda x: trim(x)) AS parts
+  FROM s
+), n AS (
+  SELECT row_id, base,
+    CASE WHEN score IS NULL THEN 1
+         WHEN list_bool_and(list_transform(parts, lambda x: x = '' OR (regexp_full_match(x, '[+-]?[0-9]+')
+                                                                       AND TRY_CAST(x AS INTEGER) IS NOT NULL)))
+         THEN CAST(list_sum(list_transform(parts, lambda x: CASE WHEN x = '' THEN 0 ELSE TRY_CAST(x AS BIGINT) END))
+                   AS BIGINT)
+         ELSE 1 END AS n
+  FROM p
+)
+SELECT row_id,
+  CASE WHEN base IS NULL OR n <= 0 THEN CAST([] AS VARCHAR[])
+       ELSE list_transform(range(CAST(0 AS BIGINT), n), lambda i:
+              'https://stats.site.invalid/game/stats/' || CAST(base + i AS VARCHAR) || '/page-game/') END AS urls
+FROM n
+"""

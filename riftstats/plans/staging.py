@@ -250,8 +250,8 @@ SELECT game_url, f.game_number AS game_number, player_name, f.team_side AS team_
 FROM g
 """
 
-# Series state: each landed record typed, the first record of each key kept whole.
-MATCH_STATE_SQL = """
+# Each landed series record typed into the staging columns (values untrimmed).
+TYPED_MATCHES_SQL = """
 WITH t AS (
   SELECT row_id, landed_at,
     CASE WHEN json_exists(record, '$.match_name') THEN json_extract_string(record, '$.match_name') ELSE '' END
@@ -300,15 +300,30 @@ WITH t AS (
     CASE WHEN b IS NULL OR b = '' THEN 0
          WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS INTEGER) END AS y
   FROM typed
-), firsts AS (
+)
+SELECT row_id, landed_at, match_name, tournament_name, match_url, team1, team2, winner, loser, score,
+  CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x ELSE 0 END AS team1_score,
+  CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y ELSE 0 END AS team2_score,
+  match_type, patch, date, bo, game_urls
+FROM scored
+"""
+
+# The typed series records as staged rows (landing time left out).
+TYPED_MATCH_ROWS_SQL = f"""
+SELECT row_id, match_name, tournament_name, match_url, team1, team2, winner, loser, score, team1_score,
+  team2_score, match_type, patch, date, bo, game_urls
+FROM ({TYPED_MATCHES_SQL})
+"""
+
+# Series state: each landed record typed, the first record of each key kept whole.
+MATCH_STATE_SQL = f"""
+WITH typed AS ({TYPED_MATCHES_SQL}), firsts AS (
   SELECT match_name, tournament_name, date,
-    arg_min({'match_url': match_url, 'team1': team1, 'team2': team2, 'winner': winner, 'loser': loser,
-             'score': score,
-             'team1_score': CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x ELSE 0 END,
-             'team2_score': CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y ELSE 0 END,
-             'match_type': match_type, 'patch': patch, 'bo': bo, 'game_urls': game_urls},
-            {'l': landed_at, 'r': row_id}) AS m
-  FROM scored
+    arg_min({{'match_url': match_url, 'team1': team1, 'team2': team2, 'winner': winner, 'loser': loser,
+             'score': score, 'team1_score': team1_score, 'team2_score': team2_score,
+             'match_type': match_type, 'patch': patch, 'bo': bo, 'game_urls': game_urls}},
+            {{'l': landed_at, 'r': row_id}}) AS m
+  FROM typed
   WHERE match_name IS NOT NULL AND tournament_name IS NOT NULL AND date IS NOT NULL
   GROUP BY match_name, tournament_name, date
 )
