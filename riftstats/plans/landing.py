@@ -533,3 +533,56 @@ SELECT row_id,
               'https://stats.site.invalid/game/stats/' || CAST(base + i AS VARCHAR) || '/page-game/') END AS urls
 FROM n
 """
+
+
+def _sql_cleaned(value: str) -> str:
+    """SQL for the trimmed text of ``value`` with "" and "-" read as NULL."""
+    t = f"trim({value}, {SQL_WHITESPACE})"
+    return f"CASE WHEN {t} NOT IN ('', '-') THEN {t} END"
+
+
+def _sql_number(text: str, integer: bool) -> str:
+    """SQL reading cleaned ``text`` as an integer or a decimal, one clock colon deleted."""
+    n = f"(CASE WHEN length({text}) - length(replace({text}, ':', '')) <= 1 THEN replace({text}, ':', '') END)"
+    if integer:
+        return f"(CASE WHEN regexp_full_match({n}, '[+-]?[0-9]+') THEN TRY_CAST({n} AS INTEGER) END)"
+    pattern = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"(CASE WHEN regexp_full_match({n}, '{pattern}') THEN TRY_CAST({n} AS DOUBLE) END)"
+
+
+def _sql_player_column(key: str) -> str:
+    raw = f"json_extract_string(record, '$.{key}')"
+    if key in R.PLAYER_TEXT:
+        return f"{_sql_cleaned(raw)} AS {key}"
+    if key in R.PLAYER_PCT_STRIPPED:
+        raw = f"trim(trim({raw}, {SQL_WHITESPACE}), '% ')"
+    value = _sql_number(_sql_cleaned(raw), key in R.PLAYER_INTS)
+    if key not in R.PLAYER_PCT_STRIPPED:
+        zero = "0" if key in R.PLAYER_INTS else "0.0"
+        value = f"CASE WHEN json_exists(record, '$.{key}') THEN {value} ELSE {zero} END"
+    return f"{value} AS {key}"
+
+
+# Each landed player record typed into the 27 staging columns.
+TYPED_PLAYERS_SQL = (
+    "SELECT row_id, " + ", ".join(_sql_player_column(k) for k in R.PLAYER_KEYS) + " FROM player_rows"
+)
+
+# Each landed player record's 27 keys as landed text, the missing keys and the record if it is no object.
+RAW_PLAYER_FIELDS_SQL = (
+    "SELECT row_id, landed_at, "
+    + ", ".join(f"CASE WHEN json_type(record) = 'OBJECT' THEN json_extract_string(record, '$.{k}') END AS {k}"
+                for k in R.PLAYER_KEYS)
+    + ", CASE WHEN json_type(record) = 'OBJECT' THEN list_sort(list_filter(["
+    + ", ".join(f"'{k}'" for k in R.PLAYER_KEYS)
+    + "], lambda k: NOT json_exists(record, '$.' || k))) END AS missing_keys"
+    + ", CASE WHEN json_type(record) <> 'OBJECT' THEN record END AS corrupt FROM player_rows"
+)
+
+# Team game rows for a text sink: the three lists as JSON text.
+TEAM_GAMES_AS_TEXT_SQL = """
+SELECT row_id, team, side, result, kills, towers, dragons, barons, gold, first_blood, first_tower,
+  CAST(to_json(dragon_types) AS VARCHAR) AS dragon_types, CAST(to_json(bans) AS VARCHAR) AS bans,
+  CAST(to_json(picks) AS VARCHAR) AS picks, game_url
+FROM team_game_rows
+"""
