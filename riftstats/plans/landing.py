@@ -563,9 +563,24 @@ def _sql_player_column(key: str) -> str:
     return f"{value} AS {key}"
 
 
+# Each landed player record typed into the 27 staging columns, with its landing time.
+TYPED_PLAYER_LINES_SQL = (
+    "SELECT row_id, landed_at, " + ", ".join(_sql_player_column(k) for k in R.PLAYER_KEYS) + " FROM player_rows"
+)
+
 # Each landed player record typed into the 27 staging columns.
-TYPED_PLAYERS_SQL = (
-    "SELECT row_id, " + ", ".join(_sql_player_column(k) for k in R.PLAYER_KEYS) + " FROM player_rows"
+TYPED_PLAYERS_SQL = f"SELECT row_id, {', '.join(R.PLAYER_KEYS)} FROM ({TYPED_PLAYER_LINES_SQL})"
+
+# Player staging state: ten columns from the latest record, the others from the first.
+PLAYER_STATE_SQL = (
+    f"WITH typed AS ({TYPED_PLAYER_LINES_SQL}), m AS (SELECT name, season, split, "
+    + "arg_max({" + ", ".join(f"'{c}': {c}" for c in R.PLAYER_UPDATED) + "}, {'l': landed_at, 'r': row_id}) AS u, "
+    + "arg_min({" + ", ".join(f"'{c}': {c}" for c in R.PLAYER_FROZEN) + "}, {'l': landed_at, 'r': row_id}) AS f "
+    + "FROM typed WHERE name IS NOT NULL AND season IS NOT NULL AND split IS NOT NULL "
+    + "GROUP BY name, season, split) SELECT "
+    + ", ".join(c if c in R.PLAYER_KEY else (f"u.{c} AS {c}" if c in R.PLAYER_UPDATED else f"f.{c} AS {c}")
+                for c in R.PLAYER_KEYS)
+    + " FROM m"
 )
 
 # Each landed player record's 27 keys as landed text, the missing keys and the record if it is no object.

@@ -13,7 +13,7 @@ from riftstats.operators import records as R
 from riftstats.operators.neighbors import nearest_neighbors
 from riftstats.operators.ranking import global_rank
 from riftstats.plans import state as ST
-from riftstats.plans.landing import SQL_WHITESPACE
+from riftstats.plans.landing import PLAYER_STATE_SQL, SQL_WHITESPACE
 from riftstats.plans.staging import team_stats_refresh
 
 # Radar subjects and the staging column each reads, in display order.
@@ -239,3 +239,14 @@ FROM (SELECT season, split, name,
         arg_min({{'row_id': row_id, 'games': games, 'kda': kda}}, {{'l': landed_at, 'r': row_id}}) AS x
       FROM p GROUP BY season, split, name)
 """
+
+# The eight capped radar points of each staged player.
+RADAR_POINTS_SQL = (
+    f"WITH staged AS ({PLAYER_STATE_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT season, split, name, '{subject}' AS subject, "
+        f"least({'abs(' if subject in RADAR_ABSOLUTE else '('}coalesce(CAST({column} AS DOUBLE), 0.0)), {RADAR_CAP}) AS value, "
+        f"coalesce(CAST({column} AS DOUBLE), 0.0) AS original FROM staged"
+        for subject, column in RADAR_SUBJECTS
+    )
+)
