@@ -601,3 +601,108 @@ SELECT row_id, team, side, result, kills, towers, dragons, barons, gold, first_b
   CAST(to_json(picks) AS VARCHAR) AS picks, game_url
 FROM team_game_rows
 """
+
+
+def _sql_json_text(j: str) -> str:
+    """SQL for a JSON value as text: a string's content, another value's JSON spelling, NULL for null."""
+    return (f"CASE WHEN {j} IS NULL OR json_type({j}) = 'NULL' THEN NULL "
+            f"WHEN json_type({j}) = 'VARCHAR' THEN {j} ->> '$' ELSE CAST({j} AS VARCHAR) END")
+
+
+def _sql_whole_number(j: str, text: str) -> str:
+    """SQL reading a JSON value as an integer: numbers truncated, strings holding an integer."""
+    return (f"CASE WHEN json_type({j}) = 'VARCHAR' THEN "
+            f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END) "
+            f"WHEN json_type({j}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN TRY_CAST(trunc(CAST({j} AS DOUBLE)) AS INTEGER) END")
+
+
+# One row per element of each landed tournament list, its fields as text.
+TOURNAMENT_ELEMENTS_SQL = f"""
+WITH docs AS (
+  SELECT doc_id, landed_at, season, body FROM tournament_docs
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+), el AS (
+  SELECT doc_id, landed_at, season, unnest(from_json(body, '["JSON"]')) AS el,
+    unnest(range(0, CAST(json_array_length(body) AS BIGINT))) AS pos
+  FROM docs
+)
+SELECT doc_id, landed_at, season, CAST(pos AS INTEGER) AS pos,
+  {", ".join(f"{_sql_json_text(f'(el -> {chr(39)}$.{f}{chr(39)})')} AS {f}" for f in R.TOURNAMENT_FIELDS)},
+  {", ".join(f"(el -> '$.{f}') AS {f}_json" for f in ("nbgames", "avgtime"))}
+FROM el
+"""
+
+# Each landed tournament element with its fields as text.
+FLAT_TOURNAMENTS_SQL = f"""
+SELECT doc_id, landed_at, season, pos, {", ".join(R.TOURNAMENT_FIELDS)} FROM ({TOURNAMENT_ELEMENTS_SQL})
+"""
+
+# Mean game length of each tournament element: seconds, m:ss text and the mmss integer.
+_DURATIONS_SQL = f"""
+WITH e AS ({TOURNAMENT_ELEMENTS_SQL}), s AS (
+  SELECT *, {_sql_whole_number("avgtime_json", f"trim(avgtime, {SQL_WHITESPACE})")} AS s FROM e
+)
+SELECT *, CASE WHEN s IS NOT NULL THEN printf('%d:%02d', CAST(floor(s / 60) AS BIGINT), ((s % 60) + 60) % 60)
+  END AS text FROM s
+"""
+
+DURATIONS_SQL = f"""
+SELECT doc_id, pos, text,
+  CASE WHEN regexp_full_match(replace(text, ':', ''), '[+-]?[0-9]+') THEN TRY_CAST(replace(text, ':', '') AS INTEGER) END
+    AS mmss
+FROM ({_DURATIONS_SQL})
+"""
+
+_YMD = "(CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') " \
+       "THEN TRY_CAST(strptime({0}, '%Y-%m-%d') AS DATE) END)"
+
+
+def _sql_tournament_text(f: str) -> str:
+    t = f"trim({f}, {SQL_WHITESPACE})"
+    return f"(CASE WHEN {t} NOT IN ('', '-') THEN {t} END)"
+
+
+# Each landed tournament element typed into the seven staging columns, with its landing order.
+TYPED_TOURNAMENT_LINES_SQL = f"""
+SELECT doc_id, landed_at, pos,
+  {_sql_tournament_text("trname")} AS tournament_name,
+  {_sql_tournament_text("region")} AS region,
+  {_YMD.format(_sql_tournament_text("firstgame"))} AS first_game,
+  {_YMD.format(_sql_tournament_text("lastgame"))} AS last_game,
+  {_sql_whole_number("nbgames_json", _sql_tournament_text("nbgames"))} AS number_of_games,
+  CASE WHEN regexp_full_match(replace(text, ':', ''), '[+-]?[0-9]+') THEN TRY_CAST(replace(text, ':', '') AS INTEGER) END
+    AS game_duration,
+  season
+FROM ({_DURATIONS_SQL})
+"""
+
+TYPED_TOURNAMENTS_SQL = f"""
+SELECT doc_id, pos, {", ".join(R.TOURNAMENT_COLUMNS)} FROM ({TYPED_TOURNAMENT_LINES_SQL})
+"""
+
+# Tournament staging state: region, first game and season first seen; the rest latest.
+TOURNAMENT_STATE_SQL = f"""
+WITH typed AS ({TYPED_TOURNAMENT_LINES_SQL}), ok AS (
+  SELECT * FROM typed
+  WHERE tournament_name IS NOT NULL AND coalesce(length(region) <= 10, true) AND coalesce(length(season) <= 10, true)
+), m AS (
+  SELECT tournament_name,
+    arg_min({{'region': region, 'first_game': first_game, 'season': season}},
+            {{'l': landed_at, 'd': doc_id, 'p': pos}}) AS f,
+    arg_max({{'last_game': last_game, 'number_of_games': number_of_games, 'game_duration': game_duration}},
+            {{'l': landed_at, 'd': doc_id, 'p': pos}}) AS u
+  FROM ok GROUP BY tournament_name
+)
+SELECT tournament_name, f.region AS region, f.first_game AS first_game, u.last_game AS last_game,
+  u.number_of_games AS number_of_games, u.game_duration AS game_duration, f.season AS season
+FROM m
+"""
+
+# Distinct staged tournament names, and the match list URL of each.
+STAGED_TOURNAMENT_NAMES_SQL = f"SELECT DISTINCT tournament_name FROM ({TOURNAMENT_STATE_SQL})"
+TOURNAMENT_PAGE_URLS_SQL = f"""
+SELECT tournament_name,
+  'https://stats.site.invalid/tournament/tournament-matchlist/' || tournament_name || '/' AS url
+FROM ({STAGED_TOURNAMENT_NAMES_SQL})
+"""

@@ -19,6 +19,7 @@ from riftstats.plans import state as ST
 from riftstats.plans import warehouse as W
 from riftstats.plans.staging import GAME_SERIES_SQL, MATCH_STATE_SQL, PLAYER_GAME_STATE_SQL, TEAM_GAME_STATE_SQL
 from riftstats.plans.warehouse import PLAYER_GAME_STATS_SQL
+from riftstats.plans.landing import TOURNAMENT_STATE_SQL
 
 # Rolling form: the current line and this many before it.
 ROLLING_PREVIOUS = 4
@@ -522,3 +523,22 @@ SELECT player_name, sum(lines) AS games, count(*) AS champions,
   CAST(100 AS DOUBLE) * max(lines) / sum(lines) AS top_share
 FROM per GROUP BY player_name
 """
+
+# Per region and season over the tournament state, with change from the previous season present.
+TOURNAMENT_TRENDS_SQL = f"""
+WITH t AS ({TOURNAMENT_STATE_SQL}), per AS (
+  SELECT region, season, count(*) AS tournaments, CAST(sum(number_of_games) AS BIGINT) AS games,
+    sum(CASE WHEN game_duration IS NOT NULL AND number_of_games IS NOT NULL AND number_of_games > 0
+             THEN (floor(game_duration / 100) * 60 + game_duration % 100) * number_of_games END) AS w,
+    sum(CASE WHEN game_duration IS NOT NULL AND number_of_games IS NOT NULL AND number_of_games > 0
+             THEN number_of_games END) AS n
+  FROM t GROUP BY region, season
+), avg AS (
+  SELECT *, CAST(w AS DOUBLE) / n AS avg_duration_seconds FROM per
+)
+SELECT region, season, tournaments, games, avg_duration_seconds,
+  games - lag(games) OVER w AS games_change,
+  avg_duration_seconds - lag(avg_duration_seconds) OVER w AS duration_change
+FROM avg
+WINDOW w AS (PARTITION BY region ORDER BY TRY_CAST(regexp_extract(season, '([0-9]+)', 1) AS INTEGER), season)
+"""
