@@ -706,3 +706,101 @@ SELECT tournament_name,
   'https://stats.site.invalid/tournament/tournament-matchlist/' || tournament_name || '/' AS url
 FROM ({STAGED_TOURNAMENT_NAMES_SQL})
 """
+
+
+def _sql_team_metric(key: str, column: str) -> tuple[str, str]:
+    """(value, is_bad) SQL of one team metric by the strict reading rules."""
+    raw = f"json_extract_string(record, '$.\"{key}\"')"
+    t = f"trim({raw}, {SQL_WHITESPACE})"
+    blank = f"({raw} IS NULL OR {t} IN ('', '-'))"
+    stripped = t
+    if key in R.TEAM_PCT_KEYS:
+        stripped = f"replace({stripped}, '%', '')"
+    if column == "game_duration":
+        stripped = f"replace({stripped}, ':', '')"
+    stripped = f"trim({stripped}, {SQL_WHITESPACE})"
+    if column in R.TEAM_INTS:
+        read = f"(CASE WHEN regexp_full_match({stripped}, '[+-]?[0-9]+') THEN TRY_CAST({stripped} AS INTEGER) END)"
+    else:
+        pattern = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+        read = f"(CASE WHEN regexp_full_match({stripped}, '{pattern}') THEN TRY_CAST({stripped} AS DOUBLE) END)"
+    return f"(CASE WHEN NOT {blank} THEN {read} END)", f"(NOT {blank} AND {read} IS NULL)"
+
+
+def _sql_team_columns() -> str:
+    cols, bad = [], []
+    for key, column in zip(R.TEAM_SITE_KEYS, R.TEAM_COLUMNS):
+        if column in R.TEAM_TEXT:
+            cols.append(f"CASE WHEN json_exists(record, '$.{key}') THEN json_extract_string(record, '$.{key}') "
+                        f"ELSE '' END AS {column}")
+            continue
+        value, is_bad = _sql_team_metric(key, column)
+        cols.append(f"{value} AS {column}")
+        bad.append(f"CASE WHEN {is_bad} THEN '{column}' END")
+    cols.append(f"list_filter([{', '.join(bad)}], lambda x: x IS NOT NULL) AS bad_columns")
+    return ", ".join(cols)
+
+
+# Each landed team record typed strictly, with its landing time and the columns that did not read.
+TYPED_TEAM_LINES_SQL = f"SELECT row_id, landed_at, {_sql_team_columns()} FROM team_rows"
+
+TYPED_TEAMS_SQL = f"SELECT row_id, {', '.join(R.TEAM_COLUMNS)}, bad_columns FROM ({TYPED_TEAM_LINES_SQL})"
+
+# Team staging state: clean records only, every metric from the latest record.
+TEAM_STATE_SQL = (
+    f"WITH typed AS ({TYPED_TEAM_LINES_SQL}), m AS (SELECT name, region, season, split, arg_max({{"
+    + ", ".join(f"'{c}': {c}" for c in R.TEAM_METRICS)
+    + "}, {'l': landed_at, 'r': row_id}) AS u FROM typed "
+    + "WHERE len(bad_columns) = 0 AND coalesce(length(region) <= 10, true) "
+    + "GROUP BY name, region, season, split) SELECT "
+    + ", ".join(c if c in R.TEAM_TEXT else f"u.{c} AS {c}" for c in R.TEAM_COLUMNS)
+    + " FROM m"
+)
+
+# Percentage texts of team records in the player style and the team style.
+PERCENT_READINGS_SQL = " UNION ALL ".join(
+    f"""SELECT row_id, '{k}' AS key, json_extract_string(record, '$.{k}') AS raw,
+      {_sql_number(_sql_cleaned(f"trim(trim(json_extract_string(record, '$.{k}'), {SQL_WHITESPACE}), '% ')"), False)}
+        AS player_style,
+      CASE WHEN json_extract_string(record, '$.{k}') IS NOT NULL
+                AND trim(json_extract_string(record, '$.{k}'), {SQL_WHITESPACE}) NOT IN ('', '-')
+           THEN (CASE WHEN regexp_full_match(trim(replace(trim(json_extract_string(record, '$.{k}'), {SQL_WHITESPACE}),
+                                                     '%', ''), {SQL_WHITESPACE}),
+                                            '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      THEN TRY_CAST(trim(replace(trim(json_extract_string(record, '$.{k}'), {SQL_WHITESPACE}), '%', ''),
+                                         {SQL_WHITESPACE}) AS DOUBLE) END)
+      END AS team_style
+    FROM team_rows WHERE json_exists(record, '$.{k}')"""
+    for k in R.TEAM_PCT_KEYS
+)
+
+# Violations of the staging column rules in typed tournament and team records.
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH t AS (
+  SELECT 'tournament' AS source, CAST(doc_id * 100000 + pos AS BIGINT) AS id, tournament_name AS name,
+    'tournament_name' AS name_column, region, season, CAST(NULL AS VARCHAR) AS split
+  FROM ({TYPED_TOURNAMENT_LINES_SQL})
+), m AS (
+  SELECT 'team' AS source, row_id AS id, name, 'name' AS name_column, region, season, split, landed_at
+  FROM ({TYPED_TEAM_LINES_SQL})
+), rules AS (
+  SELECT source, id, 'not_null' AS rule, name_column AS "column" FROM t WHERE name IS NULL
+  UNION ALL SELECT source, id, 'max_length', name_column FROM t WHERE length(name) > 255
+  UNION ALL SELECT source, id, 'max_length', 'region' FROM t WHERE length(region) > 10
+  UNION ALL SELECT source, id, 'max_length', 'season' FROM t WHERE length(season) > 10
+  UNION ALL SELECT source, id, 'not_null', name_column FROM m WHERE name IS NULL
+  UNION ALL SELECT source, id, 'max_length', name_column FROM m WHERE length(name) > 255
+  UNION ALL SELECT source, id, 'max_length', 'region' FROM m WHERE length(region) > 10
+  UNION ALL SELECT source, id, 'max_length', 'season' FROM m WHERE length(season) > 10
+  UNION ALL SELECT source, id, 'max_length', 'split' FROM m WHERE length(split) > 10
+), dup AS (
+  SELECT landed_at, name, region, season, split FROM m
+  GROUP BY landed_at, name, region, season, split HAVING count(*) > 1
+)
+SELECT * FROM rules
+UNION ALL
+SELECT 'team', m.id, 'unique_key', 'name,region,season,split'
+FROM m JOIN dup ON m.landed_at = dup.landed_at AND m.name IS NOT DISTINCT FROM dup.name
+  AND m.region IS NOT DISTINCT FROM dup.region AND m.season IS NOT DISTINCT FROM dup.season
+  AND m.split IS NOT DISTINCT FROM dup.split
+"""
