@@ -804,3 +804,26 @@ FROM m JOIN dup ON m.landed_at = dup.landed_at AND m.name IS NOT DISTINCT FROM d
   AND m.region IS NOT DISTINCT FROM dup.region AND m.season IS NOT DISTINCT FROM dup.season
   AND m.split IS NOT DISTINCT FROM dup.split
 """
+
+
+def _sql_type_name(j: str) -> str:
+    return (f"CASE json_type({j}) WHEN 'VARCHAR' THEN 'str' WHEN 'BIGINT' THEN 'int' WHEN 'UBIGINT' THEN 'int' "
+            f"WHEN 'HUGEINT' THEN 'int' WHEN 'DOUBLE' THEN 'float' WHEN 'BOOLEAN' THEN 'bool' "
+            f"WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict' END")
+
+
+def _sql_type_error(field: str, expected: str) -> str:
+    got = _sql_type_name(f"json_extract(record, '$.{field}')")
+    ok = f"({got} IS NULL OR {got} = '{expected}'" + (f" OR {got} = 'bool'" if expected == "int" else "") + ")"
+    return f"CASE WHEN NOT {ok} THEN '{field} should be {expected}, got ' || {got} END"
+
+
+# Landed series records whose JSON values have the wrong type, the earliest marked first.
+TYPE_ERRORS_SQL = f"""
+WITH e AS (
+  SELECT row_id, landed_at,
+    list_filter([{", ".join(_sql_type_error(f, t) for f, t in MATCH_FIELD_TYPES)}], lambda x: x IS NOT NULL) AS errors
+  FROM match_rows
+), bad AS (SELECT * FROM e WHERE len(errors) > 0)
+SELECT row_id, errors, row_number() OVER (ORDER BY landed_at, row_id) = 1 AS first FROM bad
+"""
