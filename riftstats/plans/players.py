@@ -13,7 +13,7 @@ from riftstats.operators import records as R
 from riftstats.operators.neighbors import nearest_neighbors
 from riftstats.operators.ranking import global_rank
 from riftstats.plans import state as ST
-from riftstats.plans.landing import PLAYER_STATE_SQL, SQL_WHITESPACE
+from riftstats.plans.landing import PLAYER_STATE_SQL, SQL_WHITESPACE, TEAM_STATE_SQL
 from riftstats.plans.staging import team_stats_refresh
 
 # Radar subjects and the staging column each reads, in display order.
@@ -54,8 +54,15 @@ def player_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def display_text(c: Column, numeric: bool) -> Column:
-    """A number with exactly two decimals (half away from zero), text unchanged, NULL kept."""
-    return F.when(c.isNotNull(), F.format_string("%.2f", c.cast("double"))) if numeric else c
+    """A number with exactly two decimals (half away from zero), text unchanged, NULL kept.
+
+    A negative zero prints as ``0.00``: its decimal value is zero.
+    """
+    if not numeric:
+        return c
+    value = c.cast("double")
+    value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+    return F.when(c.isNotNull(), F.format_string("%.2f", value))
 
 
 def player_stat_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,3 +257,53 @@ RADAR_POINTS_SQL = (
         for subject, column in RADAR_SUBJECTS
     )
 )
+
+# Every statistic of each staged player as display text, numbers with two decimals.
+STAT_SHEET_SQL = (
+    f"WITH staged AS ({PLAYER_STATE_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT season, split, name, '{c}' AS stat, "
+        + (f"{c} AS value" if c in R.PLAYER_TEXT else f"printf('%.2f', CAST({c} AS DOUBLE)) AS value")
+        + " FROM staged"
+        for c in R.PLAYER_KEYS if c not in ("name", "country")
+    )
+)
+
+# Two players' radar points side by side: by default the first two staged players in key order.
+COMPARED_PLAYERS_SQL = f"""
+WITH radar AS ({RADAR_POINTS_SQL}), keys AS (
+  SELECT name, season, split, row_number() OVER (ORDER BY name, season, split) AS k
+  FROM (SELECT DISTINCT name, season, split FROM radar)
+), chosen AS (
+  SELECT * FROM keys WHERE k <= 2
+), picked AS (
+  SELECT (SELECT min(k) FROM chosen) AS a, (SELECT max(k) FROM chosen) AS b
+), side_a AS (
+  SELECT subject, value, original FROM radar JOIN keys USING (name, season, split)
+  WHERE k = (SELECT a FROM picked)
+), side_b AS (
+  SELECT subject, value, original FROM radar JOIN keys USING (name, season, split)
+  WHERE k = (SELECT b FROM picked)
+)
+SELECT side_a.subject AS subject, side_a.value AS value_a, side_b.value AS value_b,
+  side_a.original AS original_a, side_b.original AS original_b
+FROM side_a JOIN side_b ON side_a.subject = side_b.subject
+"""
+
+# Two teams' season statistics side by side: by default the first two teams of the first sheet.
+COMPARED_TEAMS_SQL = (
+    f"WITH staged AS ({TEAM_STATE_SQL}), sheet AS ("
+    "SELECT season, split FROM staged ORDER BY season, split LIMIT 1), "
+    "names AS (SELECT DISTINCT name FROM staged JOIN sheet USING (season, split) ORDER BY name LIMIT 2), "
+    "picked AS (SELECT min(name) AS a, max(name) AS b FROM names), "
+    "rows AS (SELECT staged.* FROM staged JOIN sheet USING (season, split)), "
+    "side AS (SELECT name, arg_min({" + ", ".join(f"'{c}': {c}" for c in R.TEAM_METRICS) + "}, region) AS m "
+    "FROM rows GROUP BY name), "
+    "a AS (SELECT m FROM side WHERE name = (SELECT a FROM picked)), "
+    "b AS (SELECT m FROM side WHERE name = (SELECT b FROM picked)) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS metric, CAST(a.m.{c} AS DOUBLE) AS a, CAST(b.m.{c} AS DOUBLE) AS b, "
+        f"CAST(a.m.{c} AS DOUBLE) - CAST(b.m.{c} AS DOUBLE) AS difference FROM a, b"
+        for c in R.TEAM_METRICS
+    )
+)

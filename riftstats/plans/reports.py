@@ -542,3 +542,31 @@ SELECT region, season, tournaments, games, avg_duration_seconds,
 FROM avg
 WINDOW w AS (PARTITION BY region ORDER BY TRY_CAST(regexp_extract(season, '([0-9]+)', 1) AS INTEGER), season)
 """
+
+# Each player's KDA over the current line and the four before it, in series order.
+ROLLING_FORM_SQL = f"""
+WITH lines AS ({PLAYER_GAME_STATE_SQL}), series AS ({GAME_SERIES_SQL}), l AS (
+  SELECT lines.*, series.s.date AS match_date, series.s.match_url AS match_url
+  FROM lines JOIN series ON lines.game_url = series.game_url
+)
+SELECT player_name, game_url, champion, CAST(count(*) OVER w AS INTEGER) AS n,
+  CAST(sum(kills) OVER w + sum(assists) OVER w AS DOUBLE) / greatest(sum(deaths) OVER w, 1) AS rolling_kda
+FROM l
+WINDOW w AS (PARTITION BY player_name ORDER BY match_date, match_url, game_number, game_url, champion
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+# Per champion: lines and K/D/A totals of the first arrival of each (game, player, champion).
+FIRST_ARRIVAL_TOTALS_SQL = """
+WITH ok AS (
+  SELECT * FROM player_game_rows
+  WHERE game_url IS NOT NULL AND player_name IS NOT NULL AND champion IS NOT NULL
+    AND kills IS NOT NULL AND deaths IS NOT NULL AND assists IS NOT NULL
+), f AS (
+  SELECT champion, arg_min({'k': kills, 'd': deaths, 'a': assists}, {'l': landed_at, 'r': row_id}) AS x
+  FROM ok GROUP BY game_url, player_name, champion
+)
+SELECT champion, count(*) AS lines, CAST(sum(x.k) AS BIGINT) AS kills, CAST(sum(x.d) AS BIGINT) AS deaths,
+  CAST(sum(x.a) AS BIGINT) AS assists
+FROM f GROUP BY champion
+"""
