@@ -44,21 +44,32 @@ def season_links(index: DataFrame) -> DataFrame:
     return s.select(F.col("pos").cast("int").alias("pos"), season.alias("season"))
 
 
-def filter_dims(index: DataFrame) -> DataFrame:
-    """``dim, pos, value`` from the three ``region_filter`` tables (fewer than three: no rows)."""
-    t = index.filter(F.size("outline.filter_tables") >= 3).select(
-        F.col("outline.filter_tables").alias("t")
+def _matches(hrefs: Column, pattern: str) -> Column:
+    found = F.transform(hrefs, lambda h: F.regexp_extract(h, pattern, 1))
+    return F.filter(found, lambda v: v != "")
+
+
+def filter_lists(index: DataFrame) -> DataFrame:
+    """``url, seasons, splits, roles``: the three filter tables' values of each index page as lists.
+
+    Pages with fewer than three ``region_filter`` tables give no rows.
+    """
+    t = index.filter(F.size("outline.filter_tables") >= 3).select("url", F.col("outline.filter_tables").alias("t"))
+    return t.select(
+        "url",
+        _matches(F.col("t")[0]["hrefs"], r"season-(S[0-9]+)").alias("seasons"),
+        _matches(F.col("t")[1]["hrefs"], r"split-([A-Za-z\-]+)").alias("splits"),
+        F.filter(F.col("t")[2]["role_vals"], lambda r: r != "ALL").alias("roles"),
     )
 
-    def matches(hrefs: Column, pattern: str) -> Column:
-        found = F.transform(hrefs, lambda h: F.regexp_extract(h, pattern, 1))
-        return F.filter(found, lambda v: v != "")
 
-    dims = t.select(F.explode(F.array(
-        F.struct(F.lit("season").alias("dim"), matches(F.col("t")[0]["hrefs"], r"season-(S[0-9]+)").alias("v")),
-        F.struct(F.lit("split").alias("dim"), matches(F.col("t")[1]["hrefs"], r"split-([A-Za-z\-]+)").alias("v")),
-        F.struct(F.lit("role").alias("dim"),
-                 F.filter(F.col("t")[2]["role_vals"], lambda r: r != "ALL").alias("v")),
+def filter_dims(index: DataFrame) -> DataFrame:
+    """``dim, pos, value`` from the three ``region_filter`` tables (fewer than three: no rows)."""
+    lists = filter_lists(index)
+    dims = lists.select(F.explode(F.array(
+        F.struct(F.lit("season").alias("dim"), F.col("seasons").alias("v")),
+        F.struct(F.lit("split").alias("dim"), F.col("splits").alias("v")),
+        F.struct(F.lit("role").alias("dim"), F.col("roles").alias("v")),
     )).alias("d"))
     return dims.select("d.dim", F.posexplode("d.v").alias("pos", "value")).select(
         "dim", F.col("pos").cast("int").alias("pos"), "value"

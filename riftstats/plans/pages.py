@@ -99,14 +99,9 @@ def player_page_grid(spark: SparkSession, folder: str, base_url: str = DEFAULT_B
     The product is formed inside the single index row from its two short
     lists, so no join is needed.
     """
-    dims = X.filter_dims(_index(spark, folder, base_url))
-    lists = dims.groupBy().agg(
-        F.array_distinct(F.collect_list(F.when(F.col("dim") == "season", F.col("value")))).alias("seasons"),
-        F.array_distinct(F.collect_list(F.when(F.col("dim") == "split", F.col("value")))).alias("splits"),
-    )
-    grid = lists.select(F.explode("seasons").alias("season"), "splits").select(
-        "season", F.explode("splits").alias("split")
-    )
+    lists = X.filter_lists(_index(spark, folder, base_url))
+    grid = lists.select(F.explode(F.array_distinct("seasons")).alias("season"), F.array_distinct("splits").alias("splits"))
+    grid = grid.select("season", F.explode("splits").alias("split"))
     url = F.format_string(_base(base_url) + "/players/list/season-%s/split-%s/tournament-ALL/", "season", "split")
     return grid.select("season", "split", url.alias("url"))
 
