@@ -1,0 +1 @@
+"""Column expressions: value cleaning, scores, game URLs and surrogate keys."""

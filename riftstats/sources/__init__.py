@@ -1,0 +1 @@
+"""Table reading, the page archive and versioned storage."""

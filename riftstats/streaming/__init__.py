@@ -1,0 +1 @@
+"""Restartable Structured Streaming refreshes over landed files."""
