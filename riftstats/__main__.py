@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files riftstats.zip -m riftstats plans.reports.champion_presence /data/landing
     python -m riftstats plans.staging.player_stats_refresh /data/landing --out /data/reports/players
+    spark-submit --py-files riftstats.zip riftstats/__main__.py plans.reports.champion_presence /data/landing
 
 The job is named by its module path under ``riftstats`` and function name;
 it receives the session and the folder of landed tables.  Without ``--out``
