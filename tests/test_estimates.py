@@ -59,3 +59,15 @@ def test_win_model_quality(spark, sf001):
     assert joined.filter((F.col("p_win") < 0) | (F.col("p_win") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_win", labelCol="label").evaluate(joined)
     assert auc >= 0.9
+
+
+def test_role_clusters_name_five_roles(spark, sf001):
+    rows = reports.player_role_clusters(spark, sf001).collect()
+    names = [r.player_name for r in rows]
+    assert len(names) == len(set(names))
+    assert {r.role for r in rows} <= {"Top", "Jungle", "Mid", "ADC", "Support"}
+    by_cluster = {}
+    for r in rows:
+        by_cluster.setdefault(r.cluster, set()).add(r.role)
+    assert all(len(roles) == 1 for roles in by_cluster.values())
+    assert len({next(iter(v)) for v in by_cluster.values()}) == len(by_cluster)
