@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riftstats.plans import pages as PG
+from riftstats.sources import archive as A
 
 BASE = "https://stats.site.invalid"
 
@@ -166,3 +167,27 @@ def test_fetch_health(spark, archive):
     game = got[("game",)]
     assert (game.fetches, game.urls, game.ok, game.failed, game.empty, game.refetched, game.never_ok) == \
         (5, 3, 3, 1, 1, 1, 0)
+
+
+def test_resolve_states(spark, tmp_path):
+    # Made-up fetches: a URL good then failed, one only failed, one good twice (latest wins).
+    folder = str(tmp_path)
+    rows = [
+        (1, "u-ok", 200, "<p>first</p>", "2024-01-01 00:00:00"),
+        (2, "u-ok", 500, None, "2024-01-02 00:00:00"),
+        (3, "u-failed", 404, None, "2024-01-01 00:00:00"),
+        (4, "u-failed", 200, "", "2024-01-02 00:00:00"),
+        (5, "u-twice", 200, "<p>old</p>", "2024-01-01 00:00:00"),
+        (6, "u-twice", 200, "<p>new</p>", "2024-01-03 00:00:00"),
+        (7, "u-twice", 200, "<p>tie</p>", "2024-01-03 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "page_id long, url string, status int, body string, fetched_at string")
+    df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")).write.parquet(f"{folder}/web_archive.parquet")
+    wanted = spark.createDataFrame([("u-ok",), ("u-failed",), ("u-twice",), ("u-missing",), ("u-ok",)], "url string")
+    got = {r.url: (r.state, r.page_id, r.body) for r in A.resolve_pages(spark, wanted, folder).collect()}
+    assert got == {
+        "u-ok": ("ok", 1, "<p>first</p>"),
+        "u-failed": ("failed", None, None),
+        "u-twice": ("ok", 7, "<p>tie</p>"),
+        "u-missing": ("missing", None, None),
+    }
