@@ -93,28 +93,38 @@ def extract_filter_dims(spark: SparkSession, folder: str, base_url: str = DEFAUL
     return X.filter_dims(_index(spark, folder, base_url))
 
 
-def player_page_grid(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """The player list URL of every offered (season, split).
+def player_grid_from(index: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """``season, split, url`` for every season and split offered by an outlined index page.
 
-    The product is formed inside the single index row from its two short
-    lists, so no join is needed.
+    The product is formed inside the index row from its two short lists, so
+    no join or aggregation is needed.
     """
-    lists = X.filter_lists(_index(spark, folder, base_url))
+    lists = X.filter_lists(index)
     grid = lists.select(F.explode(F.array_distinct("seasons")).alias("season"), F.array_distinct("splits").alias("splits"))
     grid = grid.select("season", F.explode("splits").alias("split"))
     url = F.format_string(_base(base_url) + "/players/list/season-%s/split-%s/tournament-ALL/", "season", "split")
     return grid.select("season", "split", url.alias("url"))
 
 
-def team_page_grid(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """The team list URL of every season after the first three shown, for four fixed splits."""
-    seasons = X.season_links(_index(spark, folder, base_url)).filter(F.col("pos") >= X.SKIPPED_TEAM_SEASONS)
+def team_grid_from(index: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """``season, split, pos, url`` for the seasons after the first three shown and four fixed splits."""
+    seasons = X.season_links(index).filter(F.col("pos") >= X.SKIPPED_TEAM_SEASONS)
     first = seasons.groupBy("season").agg(F.min("pos").alias("pos"))
     grid = first.select("season", "pos", F.explode(F.array(*[F.lit(s) for s in X.TEAM_SPLITS])).alias("split"))
     url = F.format_string(_base(base_url) + "/teams/list/season-%s/split-%s/tournament-ALL/", "season", "split")
     return grid.select("season", "split", "pos", url.alias("url"))
 
 
+def player_page_grid(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The player list URL of every season and split offered by the index page's filter tables."""
+    return player_grid_from(_index(spark, folder, base_url), base_url)
+
+
+def team_page_grid(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The team list URL of every season after the first three shown, for four fixed splits."""
+    return team_grid_from(_index(spark, folder, base_url), base_url)
+
+
 # ---------------------------------------------------------------------------
 # List tables
 
@@ -263,8 +273,10 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     (strictly for teams), check them and merge them into the player and team
     staging tables.  Returns one summary row per staging table.
     """
-    wanted = player_page_grid(spark, folder, base_url).select("url").unionByName(
-        team_page_grid(spark, folder, base_url).select("url")
+    # The index page is parsed once; both grids read the kept outline.
+    index = P.publish(spark, folder, "crawl_index_outline", _index(spark, folder, base_url))
+    wanted = player_grid_from(index, base_url).select("url").unionByName(
+        team_grid_from(index, base_url).select("url")
     )
     resolved = A.resolve_pages(spark, wanted, folder)
     P.publish(spark, folder, "season_crawl_unresolved", resolved.filter(F.col("state") != "ok").select("url", "state"))
