@@ -22,6 +22,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Powers of the hash base and of its inverse, extended as needed.
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -72,17 +73,22 @@ def pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(_BASE) + (right ^ (right >> np.uint64(32))) + np.uint64(0x632BE59BD9B4E019))
 
 
-def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each word's bytes; with ``lower``, A-Z count as a-z."""
-    while len(_powers[0]) < len(data):
+def span_hashes(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span ``first`` to ``end`` of a sequence of 64-bit values."""
+    while len(_powers[0]) < len(values):
         n = len(_powers[0])
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
             _powers[i] = np.concatenate([_powers[i], _powers[i] * np.uint64(pow(base, n, 1 << 64))])
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER_CODE if lower else _BYTE_CODE)[data] * _powers[0][: len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers[0][: len(values)], out=sums[1:])
     return mix((sums[end] - sums[first]) * _powers[1][first])
 
 
+def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word's bytes; with ``lower``, A-Z count as a-z."""
+    return span_hashes((_LOWER_CODE if lower else _BYTE_CODE)[data], first, end)
+
+
 def row_of(offsets: np.ndarray) -> np.ndarray:
     """The row number of each element, from the rows' offsets."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -12,10 +12,10 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,11 +150,6 @@ class WordBpe:
         return " ".join([self.tokens[int(i)] for i in ids.split()])
 
 
-@lru_cache(maxsize=1)
-def _loaded(model: str) -> WordBpe:
-    return WordBpe(model)
-
-
 def encode_texts(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``ids`` (token ids joined by spaces), ``n_tokens`` and ``decoded`` of every row.
 
@@ -165,7 +160,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
     model = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _loaded(model.value)
+        codec = WordBpe(model.value)
         for batch in byte_bounded(batches, "text", BATCH_BYTES):
             ids, decoded = zip(*codec.encode(t or "" for t in batch.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -182,8 +177,9 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", name
     model = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     @F.pandas_udf("string")
-    def decode(column):
-        codec = _loaded(model.value)
-        return column.map(codec.decode, na_action="ignore")
+    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = WordBpe(model.value)
+        for column in columns:
+            yield column.map(codec.decode, na_action="ignore")
 
     return encoded.withColumn(name, decode(F.col(ids)))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftstats.llm import binary_codes, block_search, bpe, line_quality, packing, token_counts
+from riftstats.llm import binary_codes, block_search, bpe, line_quality, packing, passages, token_counts
 from riftstats.sources.tables import read_table
 
 #: A document longer than this many tokens does not fit one training sequence.
@@ -69,3 +69,10 @@ def top_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings", "vec_id", "embedding")
     terms = vectors.select("vec_id", block_search.whole_numbers(F.col("embedding")).alias("terms"))
     return block_search.top_k(terms, terms.where("vec_id % 50 = 0"), k=5).withColumnRenamed("id", "vec_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one, and a digest of the rest."""
+    left = passages.remove_repeats(read_table(spark, folder, "documents", "doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
