@@ -30,20 +30,26 @@ ELO_SCALE = 400.0
 DAMPING = 0.85
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
-    """``node, component``: the smallest node name reachable from each node (undirected)."""
-    und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
-    labels = cut_lineage(und.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        spread = und.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "component")
-        new = cut_lineage(labels.unionByName(spread).groupBy("node").agg(F.min("component").alias("component")))
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").filter(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``node, component``: the smallest node reachable from each node (undirected).
+
+    Each round merges every node into its smallest neighbour and keeps only
+    the edges between different groups, so the graph shrinks until none is
+    left.  Edges with a null end are ignored.
+    """
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    links = cut_lineage(pairs.select(*ordered).distinct())
+    labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
+    links = links.where("a <> b")
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        parents = cut_lineage(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("child"), F.least("a", "b").alias("parent")))
+        labels = cut_lineage(labels.join(parents, F.col("component") == F.col("child"), "left").select(
+            "node", F.coalesce("parent", "component").alias("component")))
+        for end in ("a", "b"):
+            links = links.join(parents, F.col(end) == F.col("child")).withColumn(end, F.col("parent")).select("a", "b")
+        links = cut_lineage(links.where("a <> b").select(*ordered).distinct())
     return labels
 
 
