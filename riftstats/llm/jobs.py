@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftstats.llm import binary_codes, block_search, bpe, line_quality, packing, passages, token_counts
+from riftstats.llm import binary_codes, block_search, bpe, line_quality, near_duplicates, packing, passages, token_counts
 from riftstats.sources.tables import read_table
 
 #: A document longer than this many tokens does not fit one training sequence.
@@ -76,3 +76,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = passages.remove_repeats(read_table(spark, folder, "documents", "doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
