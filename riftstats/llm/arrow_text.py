@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -38,6 +40,11 @@ def byte_bounded(batches: Iterator[pa.RecordBatch], column: str, limit: int) ->
             start = stop
 
 
+def rest_of(documents: DataFrame, text: str) -> Column:
+    """All columns but the text as one struct named ``row``, so that no name can clash."""
+    return F.struct(*[documents[c] for c in documents.columns if c != text]).alias("row")
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column in one array, and the offsets of its rows (null: empty)."""
     column = pc.fill_null(column, "").cast(pa.large_string())

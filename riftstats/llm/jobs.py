@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftstats.llm import binary_codes, block_search, bpe, line_quality, near_duplicates, packing, passages, token_counts
+from riftstats.llm import binary_codes, block_search, bpe, licences, line_quality, mixing, near_duplicates, packing, passages, token_counts
 from riftstats.sources.tables import read_table
 
 #: A document longer than this many tokens does not fit one training sequence.
@@ -81,3 +81,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that large sources weigh less and small ones more."""
+    return mixing.mix_domains(read_table(spark, folder, "documents", "doc_id", "text", "source"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in every document."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    return licences.scan_licences(documents, licences.train_licences(documents))

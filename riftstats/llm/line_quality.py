@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from riftstats.llm.arrow_text import byte_bounded, flat_bytes, word_hashes, words
+from riftstats.llm.arrow_text import byte_bounded, flat_bytes, rest_of, word_hashes, words
 
 #: Bounds of the training sample: documents, and lines of each.
 TRAINING_DOCUMENTS = 4000
@@ -214,27 +215,34 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def score_quality(documents: DataFrame, model: LineQualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(documents: DataFrame, model: LineQualityModel, key: str = "doc_id", text: str = "text", whole: bool = False) -> DataFrame:
     """``key``, ``score`` (0 to 1, higher is better), ``n_lines`` and ``bad_lines`` (their expected number).
 
     Whole texts are scored.  A null text, or one of white space only, has no
     lines and gets the share of good documents in the training sample.  Null
-    or repeated keys are kept; other columns are not read.
+    or repeated keys are kept.  With ``whole`` the result also has ``body``,
+    the text, and ``row``, all other columns; otherwise they are not read.
     """
+    rows = documents.select(documents[key].alias("key"), documents[text].alias("body"), *[rest_of(documents, text)] * whole)
+    scored = [("score", "double"), ("n_lines", "long"), ("bad_lines", "double")]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_bounded(batches, "text", BATCH_BYTES):
-            measures, lengths, rows = line_measures(batch.column("text"))
-            bad, _ = bad_line_odds(measures @ model.weights, model.change, rows)
-            share = _weighted_means(bad, lengths, rows, np.nan)
+        for batch in byte_bounded(batches, "body", BATCH_BYTES):
+            measures, lengths, lines = line_measures(batch.column("body"))
+            bad, _ = bad_line_odds(measures @ model.weights, model.change, lines)
+            share = _weighted_means(bad, lengths, lines, np.nan)
             value = np.where(np.isnan(share), model.prior, 1 / (1 + np.exp(-model.slope * share - model.offset)))
             sums = np.concatenate([[0.0], np.cumsum(bad)])
+            given = [batch.column(c) for c in (["key", "body", "row"] if whole else ["key"])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(value), pa.array(np.diff(rows), pa.int64()), pa.array(sums[rows[1:]] - sums[rows[:-1]])],
-                names=[key, "score", "n_lines", "bad_lines"],
-            )
-
-    rows = documents.select(documents[key].alias("key"), documents[text].alias("text"))
-    return rows.mapInArrow(score, f"`{key}` {dict(documents.dtypes)[key]}, score double, n_lines long, bad_lines double")
+                [*given, pa.array(value), pa.array(np.diff(lines), pa.int64()), pa.array(sums[lines[1:]] - sums[lines[:-1]])],
+                names=out.fieldNames())
+
+    out = rows.schema if whole else rows.select("key").schema
+    out = StructType([StructField(key, out["key"].dataType), *out.fields[1:]])
+    for name, kind in scored:
+        out = out.add(name, kind)
+    return rows.mapInArrow(score, out)
 
 
 def in_fold(key: Column, folds: int = 5) -> Column:

@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riftstats.llm.arrow_text import byte_bounded, flat_bytes, mix, pair_names, row_of, span_hashes, word_hashes, words
+from riftstats.llm.arrow_text import byte_bounded, flat_bytes, mix, pair_names, rest_of, row_of, span_hashes, word_hashes, words
 from riftstats.sources.store import cut_lineage
 
 BATCH_BYTES = 4 << 20
@@ -215,7 +216,8 @@ def repeated_windows(documents: DataFrame, window: int, hot_rows: int = HOT_ROWS
     return found.where("open is null").drop("open").unionByName(open_.join(least, "open").where("key > least").drop("open", "least"))
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text", hot_rows: int = HOT_ROWS) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text", hot_rows: int = HOT_ROWS,
+                   whole: bool = False) -> DataFrame:
     """``key``, ``n_words``, ``n_removed`` and ``text`` without repeated passages, for every row.
 
     A word goes if a window of ``window`` words that covers it also occurs in
@@ -224,10 +226,11 @@ def remove_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
     loses nothing stays as it is.  Of rows with equal texts the one with the
     smallest key keeps its text.  Rows that share a key are not compared with
     each other.  A row with a null key is neither changed nor compared; a null
-    text has no words and stays null.  Other columns are not read.
+    text has no words and stays null.  With ``whole`` the result also has
+    ``row``, all other columns; otherwise they are not read.
     """
-    rows = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("body"))
-    stretches = repeated_windows(rows, window, hot_rows).groupBy("key").agg(F.collect_list(F.struct("text", "at", "n")).alias("repeats"))
+    rows = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("body"), *[rest_of(documents, text)] * whole)
+    stretches = repeated_windows(rows.select("key", "body"), window, hot_rows).groupBy("key").agg(F.collect_list(F.struct("text", "at", "n")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_bounded(batches, "body", BATCH_BYTES):
@@ -254,7 +257,11 @@ def remove_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
                     first = w.first[w.rows[row] : w.rows[row + 1]]
                     ends = np.append(first[1:], w.offsets[row + 1])
                     texts[row] = w.data[first[0] : ends[-1]][np.repeat(kept, ends - first)].tobytes().decode()
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.diff(w.rows)), pa.array(removed), pa.array(texts, pa.string())],
-                                             names=[key, "n_words", "n_removed", text])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(np.diff(w.rows)), pa.array(removed), pa.array(texts, pa.string()), *([batch.column("row")] if whole else [])],
+                names=out.fieldNames())
 
-    return rows.join(stretches, "key", "left").mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, `{text}` string")
+    out = StructType().add(key, "long").add("n_words", "long").add("n_removed", "long").add(text, "string")
+    if whole:
+        out = out.add(rows.schema["row"])
+    return rows.join(stretches, "key", "left").mapInArrow(cut, out)
