@@ -54,9 +54,9 @@ def best_of_from_score(score: Column) -> Column:
 
 
 def series_game_count(score: Column) -> Column:
-    """Games in a series: the sum of all score parts (empty parts 0), or 1 if unreadable."""
+    """Games in a series: the sum of all score parts, or 1 if a part is empty or not an integer."""
     parts = _parts(score)
-    values = F.transform(parts, lambda p: F.when(p == "", F.lit(0)).otherwise(read_int(p)))
+    values = F.transform(parts, read_int)
     readable = score.isNotNull() & F.forall(values, lambda v: v.isNotNull())
     total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v)
     return F.when(readable, total).otherwise(F.lit(1))
@@ -79,8 +79,8 @@ def flat_game_urls(value: Column) -> Column:
     """Flatten a landed ``game_urls`` VARIANT value into one list of URLs.
 
     A list of lists is concatenated in order, a flat list kept, a string that
-    holds a JSON list is parsed and treated the same, any other string is one
-    URL except the text ``None``, which counts as null.  Null elements and a
+    holds JSON is parsed and treated the same, any other string is one URL
+    except the text ``None``, which counts as null.  Null elements and a
     null value give nothing; repeats stay and nothing is trimmed.
     """
     text = F.try_variant_get(value, "$", "string")
@@ -100,6 +100,9 @@ def flat_game_urls(value: Column) -> Column:
         )
 
     from_list = F.flatten(F.transform(elems, element_urls))
-    single = F.when(is_string & ~F.coalesce(text_is_list, F.lit(False)) & (text != "None"), F.array(text))
+    # JSON text may also hold one string, or null.
+    one = F.when(F.schema_of_variant(parsed_text) == "STRING", F.try_variant_get(parsed_text, "$", "string")).otherwise(text)
+    is_null = F.coalesce(F.is_variant_null(parsed_text), F.lit(False)) | (one == "None")
+    single = F.when(is_string & ~F.coalesce(text_is_list, F.lit(False)) & ~is_null, F.array(one))
     urls = F.coalesce(from_list, single, empty)
     return F.filter(urls, lambda u: u.isNotNull())

@@ -1,8 +1,8 @@
 """Text cleaning expressions.
 
 All of these are built-in Column expressions, so they run inside whole-stage
-code generation.  Java regular expressions need ``(?U)`` for ``\\s`` and
-``\\w`` to cover Unicode white space, accented letters and no-break spaces.
+code generation.  Java regular expressions need ``(?U)`` for ``\\s`` to
+cover Unicode white space.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def clean_text(c: Column) -> Column:
     Combining accent marks count as part of their letter, so decomposed and
     composed spellings both keep their accents.  Minus signs and ``%`` go.
     """
-    return F.regexp_replace(c, r"(?U)[^\w\p{M}.\s]", "")
+    return F.regexp_replace(c, r"(?U)[^\p{L}\p{M}\p{Nd}_.\s]", "")
 
 
 def sanitize_file_name(c: Column) -> Column:

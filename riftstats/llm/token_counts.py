@@ -2,42 +2,35 @@
 
 Texts are encoded in Arrow functions that return lengths only.  Batches hold
 about the same number of bytes, so one batch of long texts needs no more
-memory than one of short texts.  A long text is encoded in pieces that end
-where the tokenizer always starts a new word: before a space that follows a
-character other than white space.
+memory than one of short texts.  Texts are split where the tokenizer always
+starts a new word: before a space that follows a character other than white
+space.  The lengths of the pieces add up to the text's, and pieces that come
+again are encoded once.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riftstats.llm.arrow_text import byte_bounded
 
 BATCH_BYTES = 1 << 20
-PIECE_CHARACTERS = 1 << 16
+CACHED_PIECES = 400_000
+_AFTER_SPACE = re.compile(r"\s |\0")
+_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
 
-def safe_pieces(text: str, size: int) -> list[str]:
-    """``text`` in pieces of about ``size`` characters that encode as the whole does.
-
-    A text without a safe boundary stays whole.
-    """
-    pieces, start = [], 0
-    while len(text) - start > size:
-        cut = text.find(" ", start + size)
-        while cut > 0 and text[cut - 1].isspace():
-            cut = text.find(" ", cut + 1)
-        if cut < 0:
-            break
-        pieces.append(text[start:cut])
-        start = cut
-    return [*pieces, text[start:]]
+def safe_pieces(text: str) -> list[str]:
+    """``text`` in pieces that encode as the whole does."""
+    if _AFTER_SPACE.search(text):
+        return _BOUNDARY.split(text)
+    return text.replace(" ", "\0 ").split("\0")  # the same, faster: every space is a boundary
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -58,21 +51,17 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        lengths: dict[str, int] = {}
         for batch in byte_bounded(batches, "text", BATCH_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            pieces = [safe_pieces(t, PIECE_CHARACTERS) for t in texts]
-            lengths, flat = [], [p for row in pieces for p in row]
-            while flat:
-                taken, used = 0, 0
-                while taken < len(flat) and (not taken or used + len(flat[taken]) <= BATCH_BYTES):
-                    used += len(flat[taken])
-                    taken += 1
-                lengths += [len(e) for e in tokenizer.encode_batch_fast(flat[:taken], add_special_tokens=False)]
-                flat = flat[taken:]
-            ends = np.cumsum([len(row) for row in pieces])
-            totals = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])]
+            pieces = [safe_pieces(t) for t in texts]
+            if len(lengths) > CACHED_PIECES:
+                lengths.clear()
+            new = list(set().union(*pieces) - lengths.keys())
+            lengths.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+            totals = [sum(map(lengths.__getitem__, row)) for row in pieces]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(np.diff(totals), pa.int64())],
+                [batch.column("key"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(totals, pa.int64())],
                 names=[key, "n_bytes", "n_tokens"],
             )
 

@@ -332,7 +332,7 @@ def header_cells(grid: DataFrame) -> DataFrame:
     )
     header = F.try_element_at(F.col("rows"), F.lit(1))["ths"]
     labels = F.concat(F.array(F.lit("Player")),
-                      F.transform(F.coalesce(F.slice(header, 2, 1000000), F.array().cast("array<string>")),
+                      F.transform(F.coalesce(F.slice(header, F.lit(2), F.greatest(F.size(header), F.lit(1))), F.array().cast("array<string>")),
                                   lambda h: clean_text(h)))
     t = t.select("tournament", labels.alias("labels"), F.explode("rows").alias("r")).filter(F.col("r.pos") >= 1)
     cells = t.select("tournament", "labels", F.col("r.pos").alias("row_pos"),

@@ -16,7 +16,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riftstats.sources.store import cut_lineage, ensure_checkpoint_dir
@@ -33,9 +33,9 @@ DAMPING = 0.85
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``node, component``: the smallest node reachable from each node (undirected).
 
-    Each round merges every node into its smallest neighbour and keeps only
-    the edges between different groups, so the graph shrinks until none is
-    left.  Edges with a null end are ignored.
+    Each round merges every node into its smallest neighbour, and that into
+    its own, and keeps only the edges between different groups, so the graph
+    at least halves until none is left.  Edges with a null end are ignored.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
@@ -45,6 +45,13 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         parents = cut_lineage(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("child"), F.least("a", "b").alias("parent")))
+        while True:  # follow each chain of parents to its end, twice as far each time
+            ends = parents.select(F.col("child").alias("parent"), F.col("parent").alias("end"))
+            jumped = cut_lineage(parents.join(ends, "parent").select("child", F.col("end").alias("parent")))
+            settled = jumped.join(parents, ["child", "parent"], "left_anti").isEmpty()
+            parents = jumped
+            if settled:
+                break
         labels = cut_lineage(labels.join(parents, F.col("component") == F.col("child"), "left").select(
             "node", F.coalesce("parent", "component").alias("component")))
         for end in ("a", "b"):
@@ -80,20 +87,15 @@ def elo_ratings(decided: DataFrame) -> DataFrame:
     )
 
 
-# A virtual node that collects the score of teams without losses each step.
-_SPREAD = "\u0000spread"
-
-
-def random_walk_scores(decided: DataFrame, tolerance: float = 1e-10, max_iterations: int = 1000,
-                       check_every: int = 10) -> DataFrame:
+def random_walk_scores(decided: DataFrame, tolerance: float = 1e-12, check_every: int = 10) -> DataFrame:
     """``team, score``: stationary scores of the damped walk from loser to winner.
 
     Edge weight is the number of series ``loser`` lost to ``winner``; teams
-    without losses spread their score evenly over all teams.  Each step reads
-    the previous scores once: teams without losses send their score to a
-    virtual node, whose total is spread by a window over the (small) team
-    table.  Every ``check_every`` steps the scores are checkpointed and
-    compared with the previous checkpoint.
+    without losses spread their score evenly over all teams.  That share is
+    the same for every team, so the walk runs without it and the scores are
+    scaled to sum to 1 at the end.  Each step joins the edges to the scores;
+    every ``check_every`` steps the scores are checkpointed and compared with
+    the previous checkpoint, until they stay as they are.
     """
     spark = decided.sparkSession
     edges = decided.groupBy(F.col("loser").alias("src"), F.col("winner").alias("dst")).agg(
@@ -101,30 +103,21 @@ def random_walk_scores(decided: DataFrame, tolerance: float = 1e-10, max_iterati
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     teams = edges.select(F.col("src").alias("team")).unionByName(edges.select(F.col("dst").alias("team"))).distinct()
     walk = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    dangling = teams.join(out.withColumnRenamed("src", "team"), "team", "left_anti").select(
-        F.col("team").alias("src"), F.lit(_SPREAD).alias("dst"), F.lit(1.0).alias("p"))
     # A zero-weight self edge keeps every team in each step's output.
     keep = teams.select(F.col("team").alias("src"), F.col("team").alias("dst"), F.lit(0.0).alias("p"))
-    steps = cut_lineage(walk.unionByName(dangling).unionByName(keep))
+    steps = cut_lineage(walk.unionByName(keep))
     n = teams.count()
     if n == 0:
         return spark.createDataFrame([], "team string, score double")
-    ranks = cut_lineage(teams.select("team", F.lit(1.0 / n).alias("score")))
-    everyone = Window.partitionBy()
-    for i in range(1, max_iterations + 1):
-        flow = steps.join(ranks.withColumnRenamed("team", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("score")).alias("_in"))
-        spread = F.sum(F.when(F.col("dst") == _SPREAD, F.col("_in")).otherwise(F.lit(0.0))).over(everyone)
-        ranks = flow.withColumn("_d", spread).filter(F.col("dst") != _SPREAD).select(
-            F.col("dst").alias("team"),
-            (F.lit((1 - DAMPING) / n) + DAMPING * (F.col("_in") + F.col("_d") / n)).alias("score"))
-        if i % check_every == 0:
-            previous = ranks_at_check if i > check_every else None
-            ranks = cut_lineage(ranks)
-            ranks_at_check = ranks
-            if previous is not None:
-                delta = ranks.join(previous.withColumnRenamed("score", "_old"), "team").agg(
-                    F.sum(F.abs(F.col("score") - F.col("_old"))).alias("d")).first()["d"]
-                if delta is not None and delta < tolerance:
-                    break
-    return ranks.select("team", "score")
+    scores = before = cut_lineage(teams.select("team", F.lit(1.0 / n).alias("score")))
+    while True:
+        for _ in range(check_every):
+            scores = steps.join(scores.withColumnRenamed("team", "src"), "src").groupBy("dst").agg(
+                (F.lit((1 - DAMPING) / n) + DAMPING * F.sum(F.col("p") * F.col("score"))).alias("score")
+            ).withColumnRenamed("dst", "team")
+        scores = cut_lineage(scores)
+        total, moved = scores.join(before.withColumnRenamed("score", "_old"), "team").agg(
+            F.sum("score"), F.sum(F.abs(F.col("score") - F.col("_old")))).first()
+        if moved <= tolerance * total:
+            return scores.select("team", (F.col("score") / total).alias("score"))
+        before = scores

@@ -31,8 +31,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 # Tasks receive this module's code by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
-ARROW_DEFAULT_BATCH = "10000"
+SPREAD_SETTING = "riftstats.parse.partitions"
 PAGES_PER_BATCH = 500
 
 VOID_TAGS = frozenset(
@@ -175,7 +174,9 @@ def outline_pages(
 
     Returns ``keep`` columns plus ``outline`` (a struct of ``outline_type``).
     Select and filter pages *before* this stage: filters do not pass through
-    Python code.
+    Python code.  Pages are parsed where they are read; the setting
+    ``riftstats.parse.partitions`` deals them out over that many tasks first,
+    which pays off when an archive has fewer splits than the cluster has cores.
     """
     out_schema = StructType(
         [pages.schema[c] for c in keep]
@@ -185,7 +186,7 @@ def outline_pages(
     keep = tuple(keep)
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(i, PAGES_PER_BATCH) for b in batches for i in range(0, b.num_rows, PAGES_PER_BATCH)):
             cols = {c: batch.column(c).to_pylist() for c in keep}
             bodies = batch.column("body").to_pylist()
             rows = []
@@ -195,18 +196,10 @@ def outline_pages(
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    spark = pages.sparkSession
-    # Pages are large rows: unless the session chose a batch size, send them to
-    # Python in batches of PAGES_PER_BATCH rather than Arrow's default 10000.
-    if spark.conf.get(ARROW_BATCH_SETTING) == ARROW_DEFAULT_BATCH:
-        spark.conf.set(ARROW_BATCH_SETTING, str(PAGES_PER_BATCH))
     pages = pages.select(*keep, "body")
-    # Parsing is CPU-bound Python: when the scan yields fewer splits than there
-    # are cores (a handful of large row groups), spread the pages round-robin.
-    # Large inputs arrive in many splits and are not reshuffled.
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
+    spread = pages.sparkSession.conf.get(SPREAD_SETTING, None)
+    if spread:
+        pages = pages.repartition(int(spread))
     return pages.mapInArrow(run, out_schema)
 
 

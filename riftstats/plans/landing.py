@@ -214,10 +214,12 @@ def validate_types(spark: SparkSession, folder: str) -> DataFrame:
     marks the earliest bad record by (landed_at, row_id).
     """
     rows = read_table(spark, folder, "match_rows", *ST.LANDED)
-    v = rows.select("row_id", "landed_at", F.try_parse_json("record").alias("_v"))
+    v = rows.select("row_id", "landed_at", "record", F.try_parse_json("record").alias("_v"))
     errors = []
     for field, expected in MATCH_FIELD_TYPES:
         got = json_type_name(F.try_variant_get("_v", f"$.{field}", "variant"))
+        if expected == "int":  # a parsed 3.0 looks like 3, its text does not
+            got = F.when((got == "int") & F.get_json_object("record", f"$.{field}").rlike("[.eE]"), F.lit("float")).otherwise(got)
         ok = got.isNull() | (got == expected)
         if expected == "int":
             ok = ok | (got == "bool")
@@ -269,7 +271,10 @@ def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     for name in LANDED_TABLES:
         df = read_table(spark, folder, name)
         same = [c for c in df.columns if c != "row_id"]
-        groups = df.groupBy(*same).agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
+        # Two independent hashes stand for the record, so its text is not shuffled.
+        values = [*same, F.array(*[F.col(c).isNull() for c in same])]
+        digest = [F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *reversed(values)).alias("_b")]
+        groups = df.select("row_id", *digest).groupBy("_a", "_b").agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
         parts.append(groups.filter(F.col("copies") > 1).select(F.lit(name).alias("source"), "first_id", "copies"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -520,10 +525,9 @@ WITH s AS (
 ), n AS (
   SELECT row_id, base,
     CASE WHEN score IS NULL THEN 1
-         WHEN list_bool_and(list_transform(parts, lambda x: x = '' OR (regexp_full_match(x, '[+-]?[0-9]+')
-                                                                       AND TRY_CAST(x AS INTEGER) IS NOT NULL)))
-         THEN CAST(list_sum(list_transform(parts, lambda x: CASE WHEN x = '' THEN 0 ELSE TRY_CAST(x AS BIGINT) END))
-                   AS BIGINT)
+         WHEN list_bool_and(list_transform(parts, lambda x: regexp_full_match(x, '[+-]?[0-9]+')
+                                                         AND TRY_CAST(x AS INTEGER) IS NOT NULL))
+         THEN CAST(list_sum(list_transform(parts, lambda x: TRY_CAST(x AS BIGINT))) AS BIGINT)
          ELSE 1 END AS n
   FROM p
 )

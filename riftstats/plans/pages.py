@@ -40,7 +40,7 @@ def team_grid_urls() -> Column:
 
 def tournament_player_list_urls() -> Column:
     u = F.col("url")
-    return (u.contains("/players/list/season-") & u.rlike(r"/split-[^/]*/tournament-[^/]+/$")
+    return (u.contains("/players/list/season-") & u.rlike(r"/split-[^/]*/tournament-.+/$")
             & ~u.endswith("/tournament-ALL/"))
 
 
@@ -152,8 +152,9 @@ def extract_team_table(spark: SparkSession, folder: str) -> DataFrame:
 def _tournament_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Latest per-tournament player list page of each tournament, outlined, with its name."""
     grid = latest_outlines(spark, folder, tournament_player_list_urls(), H.stats_table_outline, H.GRID_TYPE)
-    raw = F.regexp_extract("url", r"/tournament-([^/]+)/$", 1)
-    name = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    raw = F.regexp_extract("url", r"/split-[^/]*/tournament-(.+)/$", 1)
+    # A name with a stray percent sign does not decode and stays as it is.
+    name = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
     g = grid.withColumn("tournament", name)
     latest = g.groupBy("tournament").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     return g.join(latest.select("page_id"), "page_id", "left_semi")

@@ -179,18 +179,9 @@ def upsert_player_games(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT
 def staging_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tournament names held in the tournament staging table, the match crawl's seed.
 
-    Refreshes the table from the landed docs first; a table that does not
-    exist gives an empty result rather than an error.
+    The names are those of the landed docs that the table accepts; nothing is written.
     """
-    tournament_refresh(spark, folder)
-    return staged_tournament_names(spark, folder)
-
-
-def staged_tournament_names(spark: SparkSession, folder: str) -> DataFrame:
-    table = staging_table(spark, folder, TOURNAMENTS_TABLE)
-    if not table.exists():
-        return spark.createDataFrame([], "tournament_name string")
-    return table.read().select("tournament_name").distinct()
+    return R.accepted_tournaments(ST.typed_tournaments(spark, folder)).select("tournament_name").distinct()
 
 
 def staging_write(spark: SparkSession, folder: str) -> DataFrame:

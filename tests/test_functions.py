@@ -44,7 +44,7 @@ SCORE_CASES = [
     ("1 - 1", (1, 1), 1, 2),
     ("0 - 0", (0, 0), -1, 0),
     ("3", (3, 0), None, 3),
-    ("2 -", (2, 0), None, 2),
+    ("2 -", (2, 0), None, 1),
     ("2 - FF", (0, 0), None, 1),
     ("1-2-3", (1, 2), 5, 6),
     (None, (0, 0), None, 1),
