@@ -21,18 +21,24 @@ from riftstats.llm.vectors import Best, matrix, search, usable
 BLOCK_ROWS = 128
 #: Whole numbers up to this size are exact as doubles.
 _EXACT = 2.0**53
+_LONG = np.iinfo(np.int64)
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
-    """The vector's components times ``scale``, rounded down."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    """The vector's components times ``scale``, rounded down; what is not finite stays as it is."""
+    def whole(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(x * scale).cast("double"))
+
+    return F.transform(vector, whole)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "terms") -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``score`` (long) of each query's ``k`` highest inner products.
 
     Components must be whole numbers.  A query is never its own result, nor
-    is another row with its id; ties go to the smaller id.  Rows that cannot
+    is another row with its id; ties go to the smaller id.  A score outside the
+    range of a long is the nearest long.  Rows that cannot
     be compared take no part (see ``vectors.usable``).
     """
     def task(batches: Iterator[pa.RecordBatch], ids: np.ndarray, wanted: np.ndarray) -> Best:
@@ -64,7 +70,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
                     rows = (starts[blocks][:, None] + np.arange(BLOCK_ROWS)).ravel()
                     rows = rows[rows < len(own)]
                     rows = rows[own[rows] != ids[i]]
-                    best.add(i, own[rows], (values[rows] @ query).astype(np.int64))
+                    scores = np.clip(values[rows] @ query, _LONG.min, _LONG.max) if values.dtype == object else values[rows] @ query
+                    best.add(i, own[rows], scores.astype(np.int64))
                     at, step = at + step, 2 * step
         return best
 

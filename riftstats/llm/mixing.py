@@ -59,7 +59,9 @@ def train_classifier(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     counted = documents.where("label is not null").select("label", "body").mapInArrow(count, "label string, bucket long, n long")
     # BUCKETS rows for each domain.
     table = counted.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas().pivot(index="label", columns="bucket", values="n")
-    n = table.to_numpy(dtype=float).reshape(len(table), -1) + 1
+    if table.empty:
+        return [], np.zeros((0, BUCKETS))
+    n = table.to_numpy(dtype=float) + 1
     return list(table.index), np.log(n / n.sum(axis=1, keepdims=True))
 
 
