@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riftstats.llm.arrow_text import byte_bounded, flat_bytes, row_of, span_hashes, word_hashes, words
+from riftstats.llm.sampling import bounded_sample
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -101,8 +102,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def train_licences(documents: DataFrame, key: str = "doc_id", text: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> LicenceModel:
     """Train on varied notices and on lines of at most ``max_documents`` documents, chosen by a hash of their key."""
     chance = np.random.default_rng(11)
-    sample = (documents.select(documents[key].cast("string").alias("key"), F.slice(F.split(documents[text], "\n"), 1, TRAINING_LINES).alias("lines"))
-              .dropna().orderBy(F.xxhash64("key"), "key", "lines").limit(max_documents).collect())
+    rows = documents.select(documents[key].cast("string").alias("key"), documents[text].alias("body")).where("key is not null")
+    sample = bounded_sample(rows, "key", max_documents).select(F.slice(F.split(F.coalesce("body", F.lit("")), "\n"), 1, TRAINING_LINES).alias("lines")).collect()
     lines = [_plain(line) for row in sample for line in row.lines if not re.search(r"(?i)licen[sc]e|copyright|rights|spdx|\bcc\b", line)]
     families = list(NOTICES)
     notices = [(i, _plain(t)) for i, family in enumerate(families) for t in NOTICES[family]]

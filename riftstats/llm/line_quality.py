@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from riftstats.llm.arrow_text import byte_bounded, flat_bytes, rest_of, word_hashes, words
+from riftstats.llm.sampling import bounded_sample
 
 #: Bounds of the training sample: documents, and lines of each.
 TRAINING_DOCUMENTS = 4000
@@ -158,9 +159,8 @@ def fit_line_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id
     in either are not used.  Without labels of both kinds the model gives every
     document the share of good labels, or 0.5 without any.
     """
-    chosen = (labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label")).dropna()
-              .groupBy("key").agg(F.max("label").alias("label"))
-              .orderBy(F.xxhash64("key"), "key").limit(max_documents))
+    known = labels.select(labels[key].alias("key"), labels[label].cast("int").alias("label")).dropna()
+    chosen = bounded_sample(known.groupBy("key").agg(F.max("label").alias("label")), "key", max_documents)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_bounded(batches, "text", BATCH_BYTES):

@@ -25,7 +25,7 @@ from riftstats.llm.arrow_text import byte_bounded, flat_bytes, mix, span_hashes,
 from riftstats.operators.graph import connected_components
 from riftstats.sources.store import cut_lineage
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 SHINGLE_WORDS = 5
 #: Values in a sketch, and how many of them two linked documents share at least: 36 are
 #: expected at the lowest similarity that links, less 4.6 standard deviations.
@@ -33,7 +33,7 @@ SKETCH, SHARED = 48, 22
 #: The same margin for the similarity estimated from a sketch.
 LEAST_ESTIMATE = 0.46
 #: Documents compared with one copy of a leader, and documents in one side of a cell.
-LEADER_ROWS, CELL_ROWS = 2000, 512
+LEADER_ROWS, CELL_ROWS = 2000, 1024
 #: Up to this many keys are sent to every task; more are joined by shuffling.
 SENT_KEYS = 100_000
 
