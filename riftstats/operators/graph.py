@@ -1,10 +1,10 @@
 """Team ratings over the graph of decided series.
 
 * ``elo_ratings``: Elo is sequential by nature (each series moves the
-  ratings the next one starts from), but only within a connected set of
-  teams.  Teams are split into connected components with label propagation
-  (DataFrame joins, checkpointed), and each component's series are replayed
-  in order inside one ``applyInPandas`` group.
+  ratings the next one starts from), so months are replayed one after the
+  other and the ratings between them are a table.  Within a month, each
+  connected set of teams is replayed in order in its own ``applyInPandas``
+  group.
 * ``random_walk_scores``: a damped random walk (PageRank) over the
   loser -> winner graph, by power iteration with joins and aggregates.  The
   lineage is cut with reliable checkpoints every few iterations.
@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riftstats.sources.store import cut_lineage, ensure_checkpoint_dir
+from riftstats.sources.store import cut_lineage
 
 # Tasks receive this module's code by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,30 +61,39 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _replay_elo(series: pd.DataFrame) -> pd.DataFrame:
+    """Ratings after some series, from those that ``winner_rating`` and ``loser_rating`` give before them."""
     series = series.sort_values(["date", "match_url", "tournament_name", "match_name"], kind="mergesort")
-    rating: dict[str, float] = {}
-    played: dict[str, int] = {}
+    rating = dict(zip(series["winner"], series["winner_rating"])) | dict(zip(series["loser"], series["loser_rating"]))
     for winner, loser in zip(series["winner"], series["loser"]):
-        ra = rating.get(winner, ELO_START)
-        rb = rating.get(loser, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((rb - ra) / ELO_SCALE))
+        expected = 1.0 / (1.0 + 10.0 ** ((rating[loser] - rating[winner]) / ELO_SCALE))
         delta = ELO_K * (1.0 - expected)
-        rating[winner] = ra + delta
-        rating[loser] = rb - delta
-        played[winner] = played.get(winner, 0) + 1
-        played[loser] = played.get(loser, 0) + 1
-    return pd.DataFrame({"team": list(rating), "rating": [rating[t] for t in rating],
-                         "series": [played[t] for t in rating]})
+        rating[winner] += delta
+        rating[loser] -= delta
+    played = pd.concat([series["winner"], series["loser"]]).value_counts()
+    return pd.DataFrame({"team": list(rating), "after": list(rating.values()), "more": [played[t] for t in rating]})
 
 
 def elo_ratings(decided: DataFrame) -> DataFrame:
-    """``team, rating, series`` from decided series (``winner, loser, date, match_url, tournament_name, match_name``)."""
-    ensure_checkpoint_dir(decided.sparkSession)
-    comp = connected_components(decided, "winner", "loser")
-    keyed = decided.join(comp.withColumnRenamed("node", "winner"), "winner")
-    return keyed.groupBy("component").applyInPandas(
-        _replay_elo, "team string, rating double, series long"
-    )
+    """``team, rating, series`` from decided series (``winner, loser, date, match_url, tournament_name, match_name``).
+
+    Series without a date come last.
+    """
+    spark = decided.sparkSession
+    dated = decided.withColumn("month", F.coalesce(F.trunc("date", "month"), F.lit("9999-12-01").cast("date")))
+    # A node is a team in one month, so one search finds the connected sets of every month.
+    ends = dated.select(*[F.struct("month", F.col(side).alias("team")).alias(side) for side in ("winner", "loser")])
+    sets = connected_components(ends, "winner", "loser").select("node.month", F.col("node.team").alias("winner"), F.col("component.team").alias("connected"))
+    series = cut_lineage(dated.join(sets, ["month", "winner"]))
+    ratings = spark.createDataFrame([], "team string, rating double, series long")
+    for (month,) in series.select("month").distinct().orderBy("month").collect():
+        current = series.where(F.col("month") == F.lit(month))
+        for side in ("winner", "loser"):
+            before = ratings.select(F.col("team").alias(side), F.col("rating").alias(f"{side}_rating"))
+            current = current.join(before, side, "left").fillna(ELO_START, [f"{side}_rating"])
+        moved = current.groupBy("connected").applyInPandas(_replay_elo, "team string, after double, more long")
+        ratings = cut_lineage(ratings.join(moved, "team", "full").select(
+            "team", F.coalesce("after", "rating").alias("rating"), (F.coalesce("series", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("series")))
+    return ratings
 
 
 def random_walk_scores(decided: DataFrame, tolerance: float = 1e-12, check_every: int = 10) -> DataFrame:

@@ -1,100 +1,98 @@
 """Exact k nearest neighbours within groups, without comparing all pairs.
 
-Points are vectors; neighbours are searched only inside the same group.  The
-search uses a grid on the first three coordinates, at levels of growing
-cell size ``r``:
-
-1. Each point still unresolved (a *probe*) is paired with the points in its
-   own and the 26 adjacent cells, and keeps its ``k`` nearest candidates.
-2. A point outside those 27 cells differs by more than ``r`` in some grid
-   coordinate, so it is farther than ``r``.  A probe whose ``k``-th candidate
-   lies within ``r`` therefore has its exact answer (ties included).
-3. The other probes go to the next level with ``r`` doubled.
-
-After the last level the few remaining probes are compared with their whole
-group.  The first cell size is chosen from the group size so that a cell
-holds a handful of points, which keeps candidate pairs proportional to the
-number of points rather than its square.  Each level's remaining probes are
-checkpointed to keep the plan small.
+Equal vectors count as one point that carries its lowest ids.  Each group's
+points are split at medians, along the coordinate that varies most, until no
+block holds more than ``BLOCK_POINTS``.
+
+1. Each point is compared with its own block.  The distance of its last
+   neighbour there bounds how far away a nearer one can be.
+2. Each point is then compared with the other blocks whose bounding box lies
+   within that distance, and with no others.
+
+A box is never farther than the points in it, in floating point as well,
+because both distances add the same coordinates in the same order.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftstats.sources.store import cut_lineage, ensure_checkpoint_dir
+from riftstats.sources.store import cut_lineage
+
+#: Distinct points in a block at most.
+BLOCK_POINTS = 256
+
 
-GRID_DIMS = 3
-LEVELS = 6
-# Points wanted per grid cell at the densest part of a standardised cloud.
-POINTS_PER_CELL = 64.0
-# (2 * pi) ** 1.5: volume factor of a standard normal density in three dimensions.
-_NORMAL_3D = 15.75
+def _length(gaps: Column) -> Column:
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
-def _distance(a, b):
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
+def _gaps(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
+    """How far two boxes are apart in each coordinate; a point is a box without extent."""
+    return F.zip_with(F.zip_with(low, other_high, lambda a, b: a - b), F.zip_with(other_low, high, lambda a, b: a - b),
+                      lambda a, b: F.greatest(a, b, F.lit(0.0)))
 
 
-def _cell(vec, r):
-    return F.array(*[F.floor(vec[i] / r) for i in range(GRID_DIMS)])
+def split_blocks(points: DataFrame, group: list[str], dims: int) -> DataFrame:
+    """``points`` (distinct vectors ``v`` of each group) with the ``block`` of each."""
+    placed = points.withColumn("block", F.lit(""))
+    axes = range(dims)
+    while True:
+        extent = F.array(*[F.struct(F.var_pop(F.col("v")[i]).alias("spread"), F.lit(i).alias("axis"), F.max(F.col("v")[i]).alias("top"),
+                                    F.percentile_approx(F.col("v")[i], 0.5).alias("middle")) for i in axes])
+        cuts = cut_lineage(placed.groupBy(*group, "block").agg(F.count("*").alias("n"), F.array_max(extent).alias("cut")).where(F.col("n") > BLOCK_POINTS))
+        if cuts.isEmpty():
+            return placed
+        # Vectors differ, so both sides of a cut hold some.
+        at = F.element_at("v", F.col("cut.axis") + 1)
+        right = F.when(F.col("cut.middle") < F.col("cut.top"), at > F.col("cut.middle")).otherwise(at >= F.col("cut.top"))
+        placed = cut_lineage(placed.join(cuts.drop("n"), [*group, "block"], "left").withColumn(
+            "block", F.when(F.col("cut").isNull(), F.col("block")).otherwise(F.concat("block", F.when(right, "1").otherwise("0")))).drop("cut"))
 
 
-def _top_k(cand: DataFrame, group: list[str], k: int) -> DataFrame:
-    order = Window.partitionBy(*group, "_id").orderBy("distance", "other")
-    return cand.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+def _nearest(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
+    order = Window.partitionBy(*group, "v").orderBy("distance", "other")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col: str, k: int) -> DataFrame:
     """``group..., <id_col>, rank, other, distance`` for the ``k`` nearest others of each point.
 
-    Distance is Euclidean; ties are broken by the other point's id.  Groups
-    with fewer than ``k + 1`` points give fewer rows.
+    Vectors have the same length and finite components.  Distance is
+    Euclidean; ties are broken by the other point's id.  Groups with fewer
+    than ``k + 1`` points give fewer rows.
     """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    pts = points.select(*group, F.col(id_col).alias("_id"), F.col(vec_col).alias("_v"))
-    sizes = pts.groupBy(*group).agg(F.count("*").alias("_n"))
-    r0 = F.pow(F.lit(_NORMAL_3D * POINTS_PER_CELL) / F.col("_n"), F.lit(1.0 / GRID_DIMS))
-    pts = cut_lineage(pts.join(sizes, group).select(*group, "_id", "_v", r0.alias("_r0")))
-    offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
-                        for combo in itertools.product((-1, 0, 1), repeat=GRID_DIMS)])
-
-    found = []
-    probes = pts
-    for level in range(LEVELS):
-        r = F.col("_r0") * float(2 ** level)
-        targets = pts.select(*group, F.col("_id").alias("other"), F.col("_v").alias("_ov"),
-                             _cell(F.col("_v"), r).alias("_cell"))
-        probe_cells = probes.select(*group, "_id", "_v", "_r0", _cell(F.col("_v"), r).alias("_c"),
-                                    F.explode(offsets).alias("_o"))
-        probe_cells = probe_cells.select(
-            *group, "_id", "_v", "_r0", F.zip_with("_c", "_o", lambda a, b: a + b).alias("_cell")
-        )
-        cand = probe_cells.join(targets, [*group, "_cell"]).filter(F.col("_id") != F.col("other"))
-        cand = cand.select(*group, "_id", "_r0", "other", _distance(F.col("_v"), F.col("_ov")).alias("distance"))
-        top = cut_lineage(_top_k(cand, group, k))
-        done = top.groupBy(*group, "_id").agg(
-            F.count("*").alias("_got"), F.max("distance").alias("_far"), F.first("_r0").alias("_r0")
-        ).filter((F.col("_got") == k) & (F.col("_far") <= F.col("_r0") * float(2 ** level))).select(*group, "_id")
-        found.append(top.join(done, [*group, "_id"], "left_semi"))
-        probes = cut_lineage(probes.join(done, [*group, "_id"], "left_anti"))
-        if probes.isEmpty():
-            break
-
-    # Whatever is left is compared with its whole group.
-    rest = probes.select(*group, "_id", "_v").join(
-        pts.select(*group, F.col("_id").alias("other"), F.col("_v").alias("_ov")), group
-    ).filter(F.col("_id") != F.col("other"))
-    rest = rest.select(*group, "_id", "other", _distance(F.col("_v"), F.col("_ov")).alias("distance"))
-    found.append(_top_k(rest, group, k))
-
-    out = found[0].select(*group, "_id", "rank", "other", "distance")
-    for part in found[1:]:
-        out = out.unionByName(part.select(*group, "_id", "rank", "other", "distance"))
-    return out.select(*group, F.col("_id").alias(id_col), F.col("rank").cast("int").alias("rank"),
-                      "other", "distance")
+    # Adding 0.0 turns a negative zero into zero, which it equals.
+    members = cut_lineage(points.select(*group, F.col(id_col).alias("id"), F.transform(vec_col, lambda x: x + F.lit(0.0)).alias("v")))
+    first = members.select(F.size("v")).first()
+    # The lowest k + 1 ids of a vector are enough: one of them may be the point itself.
+    lowest = Window.partitionBy(*group, "v").orderBy("id")
+    kept = members.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= k + 1)
+    distinct = cut_lineage(kept.groupBy(*group, "v").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    placed = split_blocks(distinct, group, first[0] if first else 1)
+    targets = placed.select(*group, "block", F.col("v").alias("w"), "ids")
+
+    def compared(probes: DataFrame) -> DataFrame:
+        distance = _length(F.zip_with("v", "w", lambda a, b: a - b))
+        return probes.join(targets, [*group, "block"]).withColumn("distance", distance)
+
+    own = cut_lineage(_nearest(compared(placed.drop("ids")).select(*group, "block", "v", "distance", F.explode("ids").alias("other")), group, k + 1))
+    reach = own.groupBy(*group, "block", "v").agg(F.when(F.count("*") > k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("reach"))
+
+    axes = range(first[0] if first else 1)
+    boxes = cut_lineage(reach.groupBy(*group, "block").agg(F.max("reach").alias("reach"), F.array(*[F.min(F.col("v")[i]) for i in axes]).alias("low"),
+                                                           F.array(*[F.max(F.col("v")[i]) for i in axes]).alias("high")))
+    others = boxes.select(*group, F.col("block").alias("near"), F.col("low").alias("near_low"), F.col("high").alias("near_high"))
+    close = boxes.join(others, group).where((F.col("block") != F.col("near")) & (
+        _length(_gaps(F.col("low"), F.col("high"), F.col("near_low"), F.col("near_high"))) <= F.col("reach")))
+    probes = reach.join(close.select(*group, "block", "near", "near_low", "near_high"), [*group, "block"]).where(
+        _length(_gaps(F.col("v"), F.col("v"), F.col("near_low"), F.col("near_high"))) <= F.col("reach"))
+    further = compared(probes.select(*group, F.col("near").alias("block"), "v", "reach")).where(F.col("distance") <= F.col("reach"))
+
+    columns = [*group, "v", "distance", "other"]
+    found = _nearest(own.select(*columns).unionByName(further.select(*group, "v", "distance", F.explode("ids").alias("other"))), group, k + 1)
+    nearest = found.groupBy(*group, "v").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest"))
+    rest = F.slice(F.filter("nearest", lambda x: x["other"] != F.col("id")), 1, k)
+    ranked = members.join(nearest, [*group, "v"]).select(*group, "id", F.posexplode(rest).alias("at", "found"))
+    return ranked.select(*group, F.col("id").alias(id_col), (F.col("at") + 1).cast("int").alias("rank"), "found.other", "found.distance")

@@ -43,6 +43,32 @@ def test_nearest_neighbors_exact(spark):
     assert got == want
 
 
+def test_neighbors_over_many_blocks(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.round(rng.normal(size=(1500, 8)), 1)
+    vectors[:, 3] = 0  # a coordinate that splits nothing
+    names = [f"p{i:04d}" for i in range(len(vectors))]
+    df = spark.createDataFrame([("s", n, v.tolist()) for n, v in zip(names, vectors)], "g string, name string, z array<double>")
+    got = {(r.name, r["rank"]): (r.other, round(r.distance, 9)) for r in nearest_neighbors(df, ["g"], "name", "z", 5).collect()}
+    want = {}
+    for i, v in enumerate(vectors):
+        far = np.round(np.sqrt(((vectors - v) ** 2).sum(axis=1)), 9)
+        far[i] = np.inf
+        for rank, j in enumerate(np.lexsort((np.arange(len(far)), far))[:5]):
+            want[names[i], rank + 1] = far[j]
+    assert {key: distance for key, (_, distance) in got.items()} == want
+
+
+def test_identical_profiles_are_one_point(spark):
+    same = [("s", f"p{i:05d}", [0.0, -0.0, 1.0]) for i in range(5000)]
+    df = spark.createDataFrame([*same, ("s", "z", [1.0, 0.0, 1.0])], "g string, name string, z array<double>")
+    got = nearest_neighbors(df, ["g"], "name", "z", 2)
+    assert got.count() == 2 * 5001
+    rows = {(r.name, r["rank"]): (r.other, r.distance) for r in got.where("name in ('p00000', 'p00001', 'p04000', 'z')").collect()}
+    assert rows == {("p00000", 1): ("p00001", 0.0), ("p00000", 2): ("p00002", 0.0), ("p00001", 1): ("p00000", 0.0), ("p00001", 2): ("p00002", 0.0),
+                    ("p04000", 1): ("p00000", 0.0), ("p04000", 2): ("p00001", 0.0), ("z", 1): ("p00000", 1.0), ("z", 2): ("p00001", 1.0)}
+
+
 def python_elo(series):
     rating, played = {}, {}
     for _, winner, loser in sorted(series):
@@ -69,6 +95,13 @@ def test_elo_matches_sequential_replay(spark):
     assert got == {t: (round(rating[t], 9), played[t]) for t in rating}
 
 
+def test_elo_carries_ratings_over_months(spark):
+    months = decided(spark, SERIES).withColumn("date", F.expr("CASE WHEN day(date) = 7 THEN NULL ELSE add_months(date, day(date) DIV 3) END"))
+    rating, played = python_elo(SERIES)
+    got = {r.team: (round(r.rating, 9), r.series) for r in elo_ratings(months).collect()}
+    assert got == {t: (round(rating[t], 9), played[t]) for t in rating}
+
+
 def test_random_walk_matches_power_iteration(spark):
     teams = sorted({t for _, w, l in SERIES for t in (w, l)})
     idx = {t: i for i, t in enumerate(teams)}
