@@ -24,14 +24,16 @@ from riftstats.sources.store import cut_lineage
 BLOCK_POINTS = 256
 
 
-def _length(gaps: Column) -> Column:
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+def _length(gaps: list[Column]) -> Column:
+    total = F.lit(0.0)
+    for gap in gaps:
+        total = total + gap * gap
+    return F.sqrt(total)
 
 
-def _gaps(low: Column, high: Column, other_low: Column, other_high: Column) -> Column:
-    """How far two boxes are apart in each coordinate; a point is a box without extent."""
-    return F.zip_with(F.zip_with(low, other_high, lambda a, b: a - b), F.zip_with(other_low, high, lambda a, b: a - b),
-                      lambda a, b: F.greatest(a, b, F.lit(0.0)))
+def _apart(low: str, high: str, other_low: str, other_high: str, dims: int) -> Column:
+    """The distance between two boxes; a point is a box without extent."""
+    return _length([F.greatest(F.col(low)[i] - F.col(other_high)[i], F.col(other_low)[i] - F.col(high)[i], F.lit(0.0)) for i in range(dims)])
 
 
 def split_blocks(points: DataFrame, group: list[str], dims: int) -> DataFrame:
@@ -52,7 +54,7 @@ def split_blocks(points: DataFrame, group: list[str], dims: int) -> DataFrame:
 
 
 def _nearest(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
-    order = Window.partitionBy(*group, "v").orderBy("distance", "other")
+    order = Window.partitionBy(*group, "point").orderBy("distance", "other")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -64,35 +66,34 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
     than ``k + 1`` points give fewer rows.
     """
     # Adding 0.0 turns a negative zero into zero, which it equals.
-    members = cut_lineage(points.select(*group, F.col(id_col).alias("id"), F.transform(vec_col, lambda x: x + F.lit(0.0)).alias("v")))
+    members = points.select(*group, F.col(id_col).alias("id"), F.transform(vec_col, lambda x: x + F.lit(0.0)).alias("v"))
+    # A point is named by the lowest id of its vector.  The lowest k + 1 ids are enough: one of them may be the asking one.
+    same = Window.partitionBy(*group, "v").orderBy("id")
+    members = cut_lineage(members.withColumn("place", F.row_number().over(same)).withColumn("point", F.first("id").over(same)))
     first = members.select(F.size("v")).first()
-    # The lowest k + 1 ids of a vector are enough: one of them may be the point itself.
-    lowest = Window.partitionBy(*group, "v").orderBy("id")
-    kept = members.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= k + 1)
-    distinct = cut_lineage(kept.groupBy(*group, "v").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    placed = split_blocks(distinct, group, first[0] if first else 1)
+    dims = first[0] if first else 1
+    distinct = members.where(F.col("place") <= k + 1).groupBy(*group, "point").agg(F.first("v").alias("v"), F.collect_list("id").alias("ids"))
+    placed = split_blocks(cut_lineage(distinct), group, dims)
     targets = placed.select(*group, "block", F.col("v").alias("w"), "ids")
 
     def compared(probes: DataFrame) -> DataFrame:
-        distance = _length(F.zip_with("v", "w", lambda a, b: a - b))
-        return probes.join(targets, [*group, "block"]).withColumn("distance", distance)
+        distance = _length([F.col("v")[i] - F.col("w")[i] for i in range(dims)])
+        return probes.join(targets, [*group, "block"]).select(*probes.columns, "ids", distance.alias("distance"))
 
-    own = cut_lineage(_nearest(compared(placed.drop("ids")).select(*group, "block", "v", "distance", F.explode("ids").alias("other")), group, k + 1))
-    reach = own.groupBy(*group, "block", "v").agg(F.when(F.count("*") > k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("reach"))
+    own = compared(placed.drop("ids")).withColumn("other", F.explode("ids")).drop("ids")
+    own = cut_lineage(_nearest(own, group, k + 1))
+    reach = own.groupBy(*group, "block", "point").agg(F.first("v").alias("v"), F.when(F.count("*") > k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("reach"))
 
-    axes = range(first[0] if first else 1)
-    boxes = cut_lineage(reach.groupBy(*group, "block").agg(F.max("reach").alias("reach"), F.array(*[F.min(F.col("v")[i]) for i in axes]).alias("low"),
-                                                           F.array(*[F.max(F.col("v")[i]) for i in axes]).alias("high")))
+    low, high = (F.array(*[pick(F.col("v")[i]) for i in range(dims)]) for pick in (F.min, F.max))
+    boxes = cut_lineage(reach.groupBy(*group, "block").agg(F.max("reach").alias("reach"), low.alias("low"), high.alias("high")))
     others = boxes.select(*group, F.col("block").alias("near"), F.col("low").alias("near_low"), F.col("high").alias("near_high"))
-    close = boxes.join(others, group).where((F.col("block") != F.col("near")) & (
-        _length(_gaps(F.col("low"), F.col("high"), F.col("near_low"), F.col("near_high"))) <= F.col("reach")))
-    probes = reach.join(close.select(*group, "block", "near", "near_low", "near_high"), [*group, "block"]).where(
-        _length(_gaps(F.col("v"), F.col("v"), F.col("near_low"), F.col("near_high"))) <= F.col("reach"))
-    further = compared(probes.select(*group, F.col("near").alias("block"), "v", "reach")).where(F.col("distance") <= F.col("reach"))
-
-    columns = [*group, "v", "distance", "other"]
-    found = _nearest(own.select(*columns).unionByName(further.select(*group, "v", "distance", F.explode("ids").alias("other"))), group, k + 1)
-    nearest = found.groupBy(*group, "v").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest"))
+    close = boxes.join(others, group).where((F.col("block") != F.col("near")) & (_apart("low", "high", "near_low", "near_high", dims) <= F.col("reach")))
+    probes = reach.join(close.drop("reach", "low", "high"), [*group, "block"]).where(_apart("v", "v", "near_low", "near_high", dims) <= F.col("reach"))
+    further = compared(probes.select(*group, F.col("near").alias("block"), "point", "v", "reach")).where(F.col("distance") <= F.col("reach"))
+
+    columns = [*group, "point", "distance", "other"]
+    found = _nearest(own.select(*columns).unionByName(further.withColumn("other", F.explode("ids")).select(*columns)), group, k + 1)
+    nearest = found.groupBy(*group, "point").agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest"))
     rest = F.slice(F.filter("nearest", lambda x: x["other"] != F.col("id")), 1, k)
-    ranked = members.join(nearest, [*group, "v"]).select(*group, "id", F.posexplode(rest).alias("at", "found"))
+    ranked = members.join(nearest, [*group, "point"]).select(*group, "id", F.posexplode(rest).alias("at", "found"))
     return ranked.select(*group, F.col("id").alias(id_col), (F.col("at") + 1).cast("int").alias("rank"), "found.other", "found.distance")
