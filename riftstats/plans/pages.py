@@ -265,14 +265,22 @@ def _records_json(columns: list[str], names: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)]))
 
 
+def _merge_stored(spark: SparkSession, folder: str, name: str, records: DataFrame, merge) -> DataFrame:
+    """Merge ``records`` into the latest version of staging table ``name`` and publish the result."""
+    table = P.staging_table(spark, folder, name)
+    stored = table.read() if table.exists() else None
+    return P.publish(spark, folder, name, merge(records, stored))
+
+
 def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Season statistics from archived pages into staging.
 
     Discover the seasons and splits on the index page, build the player and
     team list grids, resolve them against the archive (misses are
     reported), extract the list tables, type them by the landed-record rules
-    (strictly for teams), check them and merge them into the player and team
-    staging tables.  Returns one summary row per staging table.
+    (strictly for teams), check them and merge them into the stored player
+    and team staging tables, so crawling the same pages again changes
+    nothing.  Returns one summary row per staging table.
     """
     # The index page is parsed once; both grids read the kept outline.
     index = P.publish(spark, folder, "crawl_index_outline", _index(spark, folder, base_url))
@@ -297,8 +305,7 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     )
     # Land the extracted records first (as the crawler lands JSON), then type the landed table.
     landed_players = P.publish(spark, folder, "crawl_player_rows", player_records)
-    players = P.publish(spark, folder, "crawl_" + P.PLAYERS_TABLE,
-                        S.merge_players(R.type_player_records(landed_players)))
+    players = _merge_stored(spark, folder, P.PLAYERS_TABLE, R.type_player_records(landed_players), S.merge_players)
 
     team_grid = P.publish(spark, folder, "crawl_team_grid_outlines", H.outline_pages(
         ok_pages.filter(F.col("url").contains("/teams/list/")),
@@ -312,7 +319,7 @@ def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT
     landed_teams = P.publish(spark, folder, "crawl_team_rows", team_records)
     typed_teams = R.type_team_records(landed_teams, keep_raw=True)
     P.publish(spark, folder, "crawl_" + P.TEAMS_TABLE + "_quarantine", R.team_record_rejects(typed_teams))
-    teams = P.publish(spark, folder, "crawl_" + P.TEAMS_TABLE, S.merge_teams(typed_teams.drop("raw_record")))
+    teams = _merge_stored(spark, folder, P.TEAMS_TABLE, typed_teams.drop("raw_record"), S.merge_teams)
 
     team_quarantine = staging_rows(spark, folder, "crawl_" + P.TEAMS_TABLE + "_quarantine").select("row_id").distinct()
     return _summary(spark, [
@@ -346,9 +353,11 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
 
     Seeds with the staged tournament names, resolves their match list pages,
     extracts and types the series rows and inserts the new ones into the
-    match staging table; then resolves the series' game pages, extracts
-    team sides (score boxes, objectives, draft) and player lines and merges
-    them into the game staging tables.  Returns one summary row per table.
+    stored match staging table, with the best-of count printed on a series'
+    summary page where the archive has one; then resolves the series' game
+    pages, extracts team sides (score boxes, objectives, draft) and player
+    lines and merges them into the stored game staging tables.  Returns one
+    summary row per table.
     """
     wanted = P.tournament_page_urls(spark, folder, base_url).select("url")
     resolved = A.resolve_pages(spark, wanted, folder)
@@ -357,6 +366,10 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
     lists = P.publish(spark, folder, "crawl_match_list_outlines", H.outline_pages(
         ok_lists, H.match_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
     series = X.match_rows(lists, base_url)
+    summaries = A.resolve_pages(spark, series.select(F.col("match_url").alias("url")), folder).filter(F.col("state") == "ok")
+    printed = X.best_of_printed(H.outline_pages(summaries, H.summary_outline, H.SUMMARY_TYPE, keep=("url",)))
+    series = series.withColumnRenamed("bo", "_inferred").join(printed, "match_url", "left").withColumn(
+        "bo", F.coalesce("bo", "_inferred"))
     keyed = lists.select("page_id", "fetched_at",
                          F.regexp_extract("url", r"/tournament-matchlist/(.*)/$", 1).alias("tournament"))
     series_records = series.join(keyed, "tournament").select(
@@ -368,10 +381,11 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
         )).alias("record"),
     )
     landed_series = P.publish(spark, folder, "crawl_match_rows", series_records)
-    matches = P.publish(spark, folder, "crawl_" + P.MATCHES_TABLE,
-                        S.insert_matches(R.type_match_records(landed_series)))
+    crawled = R.type_match_records(landed_series)
+    matches = _merge_stored(spark, folder, P.MATCHES_TABLE, crawled, S.insert_matches)
 
-    game_wanted = matches.select(F.explode("game_urls").alias("url"))
+    # A stored series never changes, so the games of one first stored unfinished are found on its newer row.
+    game_wanted = crawled.select(F.explode("game_urls").alias("url"))
     games_resolved = A.resolve_pages(spark, game_wanted, folder)
     ok_games = games_resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
     games = P.publish(spark, folder, "crawl_game_outlines", H.outline_pages(
@@ -383,9 +397,9 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
         F.col("page_id").alias("row_id"), F.col("fetched_at").alias("landed_at"), *R.TEAM_GAME_COLUMNS
     )
     landed_sides = P.publish(spark, folder, "crawl_team_game_rows", team_rows)
-    team_games = P.publish(spark, folder, "crawl_" + P.TEAM_GAMES_TABLE, S.merge_team_games(landed_sides))
+    team_games = _merge_stored(spark, folder, P.TEAM_GAMES_TABLE, landed_sides, S.merge_team_games)
 
-    numbers = matches.select(F.posexplode("game_urls").alias("i", "game_url")).groupBy("game_url").agg(
+    numbers = crawled.select(F.posexplode("game_urls").alias("i", "game_url")).groupBy("game_url").agg(
         (F.min("i") + 1).cast("int").alias("game_number")
     )
     lines = X.player_lines(games).join(numbers, "game_url", "left").join(
@@ -397,7 +411,7 @@ def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEF
         F.col("fetched_at").alias("landed_at"), *R.PLAYER_GAME_COLUMNS,
     )
     landed_lines = P.publish(spark, folder, "crawl_player_game_rows", player_rows)
-    player_games = P.publish(spark, folder, "crawl_" + P.PLAYER_GAMES_TABLE, S.merge_player_games(landed_lines))
+    player_games = _merge_stored(spark, folder, P.PLAYER_GAMES_TABLE, landed_lines, S.merge_player_games)
 
     unresolved = games_resolved.filter(F.col("state") != "ok").select("url")
     return _summary(spark, [

@@ -14,7 +14,7 @@ from riftstats.operators.neighbors import nearest_neighbors
 from riftstats.operators.ranking import global_rank
 from riftstats.plans import state as ST
 from riftstats.plans.landing import PLAYER_STATE_SQL, SQL_WHITESPACE, TEAM_STATE_SQL
-from riftstats.plans.staging import team_stats_refresh
+from riftstats.sources.store import cut_lineage
 
 # Radar subjects and the staging column each reads, in display order.
 RADAR_SUBJECTS = [
@@ -143,8 +143,8 @@ def compare_teams(
     smallest region if several).  No rows if either is missing.  Without a
     selection, the first two teams of the first staged sheet are compared.
     """
-    # Read the published staging table: a short plan instead of the whole typing pipeline.
-    staged = team_stats_refresh(spark, folder)
+    # The staged lines are computed once: a short plan instead of the whole typing pipeline.
+    staged = cut_lineage(ST.staged_teams(spark, folder))
     if team_a is None or team_b is None or season is None or split is None:
         first = staged.select("season", "split").orderBy("season", "split").limit(1).collect()
         if first:

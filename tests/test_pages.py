@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riftstats.plans import pages as PG
+from riftstats.plans import staging as P
 from riftstats.sources import archive as A
 
 BASE = "https://stats.site.invalid"
@@ -191,3 +192,33 @@ def test_resolve_states(spark, tmp_path):
         "u-twice": ("ok", 7, "<p>tie</p>"),
         "u-missing": ("missing", None, None),
     }
+
+
+def test_match_crawl_merges_into_stored_tables(spark, scratch_dir):
+    g1, cup = f"{BASE}/game/stats/100/page-game/", f"{BASE}/tournament/tournament-matchlist/Cup/"
+    summary = '<div class="col-4 col-sm-2 text-center"><h1> BO5 </h1></div>'
+
+    def fetch(rows):
+        df = spark.createDataFrame(rows, "page_id long, url string, status int, body string, fetched_at string")
+        df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz")).write.mode("append").parquet(f"{scratch_dir}/web_archive.parquet")
+
+    def stored(name, *columns):
+        return sorted(tuple(r) for r in P.staging_table(spark, scratch_dir, name).read().select(*columns).collect())
+
+    doc = spark.createDataFrame([(1, "2024-01-01", "S15", '[{"trname": "Cup"}]')], "doc_id long, landed_at string, season string, body string")
+    doc.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz")).write.parquet(f"{scratch_dir}/tournament_docs.parquet")
+    fetch([(1, cup, 200, MATCH_LIST, "2024-01-01"), (2, g1, 200, GAME_1, "2024-01-01"),
+           (3, f"{BASE}/game/stats/100/page-summary/", 200, summary, "2024-01-01")])
+    report = {tuple(r) for r in PG.tournament_games_crawl(spark, scratch_dir).collect()}
+    # Two of the first series' three game pages are not in the archive.
+    assert report == {("matches_staging", 2, 0), ("games_staging", 2, 2), ("players_data_staging", 4, 2)}
+    # The printed count replaces the one inferred from "2 - 1"; a series without a summary keeps its own.
+    assert stored("matches_staging", "match_name", "bo") == [("Cats & Dogs vs Owls", -1), ("Owls vs TWINS", 5)]
+    sides = stored("games_staging", "team", "kills")
+    assert sides == [("Owls", 18), ("TWINS", None)]
+    assert {tuple(r) for r in PG.tournament_games_crawl(spark, scratch_dir).collect()} == report
+    assert stored("games_staging", "team", "kills") == sides
+
+    fetch([(4, g1, 200, GAME_1.replace("> 18<", "> 20<"), "2024-01-02")])
+    PG.tournament_games_crawl(spark, scratch_dir)
+    assert stored("games_staging", "team", "kills") == [("Owls", 20), ("TWINS", None)]
