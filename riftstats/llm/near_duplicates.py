@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 #: Values in a sketch, and how many of them two linked documents share at least: 36 are
 #: expected at the lowest similarity that links, less 4.6 standard deviations.
 SKETCH, SHARED = 48, 22
+#: Up to this size every document that may be linked also fits in a sketch, so what both share is known exactly.
+WHOLE = SKETCH * 3 // 4
 #: The same margin for the similarity estimated from a sketch.
 LEAST_ESTIMATE = 0.46
 #: Documents compared with one copy of a leader, and documents in one side of a cell.
@@ -84,7 +86,7 @@ def overlapping(distinct: DataFrame) -> DataFrame:
     held = distinct.select("key", "n", F.explode("sketch").alias("value"))
     lists = held.groupBy("value").agg(F.count("*").alias("documents")).where("documents > 1")
     shared = held.join(lists, "value").groupBy("key", "n").agg(F.collect_list(F.struct("documents", "value")).alias("values"))
-    needed = F.when(F.col("n") <= SKETCH, F.ceil(F.col("n") * 0.75)).otherwise(SHARED)
+    needed = F.when(F.col("n") <= WHOLE, F.ceil(F.col("n") * 0.75)).otherwise(SHARED)
     rarest = shared.withColumn("spare", F.size("values") - needed + 1).where("spare > 0")
     return rarest.select("key", F.explode(F.slice(F.array_sort("values"), F.lit(1), F.col("spare").cast("int"))).alias("v")).select("key", "v.value")
 

@@ -108,6 +108,16 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert sorted(tuple(r) for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()) == plain_groups(rows)
 
 
+def test_short_texts_inside_longer_ones_are_linked(spark):
+    chance, rows = random.Random(5), []
+    for i in range(400):  # made-up words; every pair draws other hashes
+        short = 45 + i % 4
+        words = [str(chance.randrange(10**9)) for _ in range(short * 4 // 3 + 4)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: short + 4]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert found.where("component_id <> doc_id - doc_id % 2").isEmpty()
+
+
 def test_odd_rows_have_defined_results(odd):
     rows = {(r.doc_id, r.n_shingles): r for r in near_duplicates.near_duplicates(odd).collect()}
     assert rows[None, 1].kept and rows[13, 1].component_id == 12 and not rows[13, 1].kept
