@@ -3,7 +3,7 @@
 A logistic regression over sparse word n-grams is trained on the notices
 below and on paragraphs of the corpus, which stand for the unknown class.  Its
 probabilities are calibrated on examples it has not seen.  A prediction counts
-only if the paragraph also holds most of a notice of that family.
+only if the words also hold most of a notice of that family.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ UNKNOWN = "unknown"
 TRAINING_DOCUMENTS, TRAINING_LINES = 1000, 4
 BATCH_BYTES = 4 << 20
 LONGEST_GRAM = 3
-#: Least probability of a family, and least part of a notice's word pairs that a paragraph must hold.
+#: Least probability of a family, and least part of a notice's word pairs that a window must hold.
 LEAST_PROBABILITY, LEAST_MATCH = 0.5, 0.6
 
 
@@ -57,18 +57,19 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return maybe[known[place] == hashes[maybe]]
 
 
-def _grams(column: pa.Array, openers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and length of every word n-gram, or of those that begin with one of the words ``openers``."""
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and length of every word n-gram."""
     data, offsets = flat_bytes(column)
     first, end, rows = words(data, offsets)
-    names, paragraph = word_hashes(data, first, end, lower=True), row_of(rows)
-    at, stop, found = np.arange(len(names)), np.repeat(rows[1:], np.diff(rows)), []
-    if openers is not None:
-        at = _among(names, openers)
+    return _grams_of_words(word_hashes(data, first, end, lower=True), rows)
+
+
+def _grams_of_words(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    at, stop, row, found = np.arange(len(names)), np.repeat(rows[1:], np.diff(rows)), row_of(rows), []
     for n in range(1, LONGEST_GRAM + 1):
-        inner = at[at + n <= stop[at]]
+        inner = at[at + n <= stop]
         hashes = names[inner] if n == 1 else span_hashes(names, inner, inner + n)
-        found.append((hashes, paragraph[inner], np.full(len(inner), n)))
+        found.append((hashes, row[inner], np.full(len(inner), n)))
     return tuple(np.concatenate([f[i] for f in found]) for i in range(3))
 
 
@@ -139,37 +140,73 @@ def train_licences(documents: DataFrame, key: str = "doc_id", text: str = "text"
     return LicenceModel([*families, UNKNOWN], openers, grams, weights, bias, float(min(losses, key=losses.get)), pairs)
 
 
+def _find_notices(column: pa.Array, model: LicenceModel) -> list[list[dict]]:
+    """The notices in each text, in the order of their places.
+
+    Words are compared in windows: whole lines, and stretches of a paragraph as
+    long as a notice, one from each word pair that the notice holds.
+    """
+    plain = pc.replace_substring_regex(pc.fill_null(column, ""), r"[^\pL\pN_\s]+", " ")
+    data, offsets = flat_bytes(plain)
+    first, end, rows = words(data, offsets)
+    found: list[list[dict]] = [[] for _ in range(len(column))]
+    if len(first) < 2:
+        return found
+    names, row = word_hashes(data, first, end, lower=True), row_of(rows)
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    number = breaks[first] - breaks[offsets[row]]
+    new_row = row[1:] != row[:-1]
+    line = np.concatenate([[0], np.cumsum(new_row | (number[1:] != number[:-1]))])
+    paragraph = np.concatenate([[0], np.cumsum(new_row | (number[1:] > number[:-1] + 1))])
+    at = _among(names[:-1], model.openers)
+    at = at[paragraph[at] == paragraph[at + 1]]
+    pair = span_hashes(names, at, at + 2)
+    known = _among(pair, np.unique(np.concatenate([pairs for _, pairs in model.notices])))
+    at, pair = at[known], pair[known]
+    windows = []
+    for family, pairs in model.notices:
+        own = np.isin(pair, pairs)
+        place, kind = at[own], pair[own]
+        if len(place) < LEAST_MATCH * len(pairs):
+            continue
+        lines = np.unique(line[place])
+        start = np.concatenate([place, np.searchsorted(line, lines)])
+        stop = np.concatenate([np.minimum(place + len(pairs) + 1, np.searchsorted(paragraph, paragraph[place], side="right")), np.searchsorted(line, lines, side="right")])
+        low, high = np.searchsorted(place, start), np.searchsorted(place, stop - 1)
+        for i in np.flatnonzero(high - low >= LEAST_MATCH * len(pairs)):
+            match = len(set(kind[low[i] : high[i]].tolist())) / len(pairs)
+            if match >= LEAST_MATCH:
+                windows.append((match, len(pairs), int(place[low[i]]), int(place[high[i] - 1]) + 2, family, int(start[i]), int(stop[i])))
+    if not windows:
+        return found
+    start, stop = np.array([w[5] for w in windows]), np.array([w[6] for w in windows])
+    bounds = np.concatenate([[0], np.cumsum(stop - start)])
+    inside = np.repeat(start - bounds[:-1], stop - start) + np.arange(bounds[-1])
+    hashes, window, _ = _grams_of_words(names[inside], bounds)
+    probability = model.probabilities(hashes, window, len(windows))
+    best = probability.argmax(axis=1)
+    taken = np.zeros(len(names), dtype=bool)
+    # The closest notice names its words; others that share them are not reported.
+    for i in sorted(range(len(windows)), key=lambda i: (-windows[i][0], -windows[i][1], -probability[i].max(), windows[i][2])):
+        match, _, a, b, family, *_ = windows[i]
+        if best[i] == family and probability[i, family] >= LEAST_PROBABILITY and not taken[a:b].any():
+            taken[a:b] = True
+            found[row[a]].append({"family": model.families[family], "paragraph": int(number[a]), "probability": float(probability[i, family]), "match": match})
+    return [sorted(f, key=lambda x: x["paragraph"]) for f in found]
+
+
 def scan_licences(documents: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``licences`` of every row: ``family``, ``paragraph`` (line number from 0), ``probability`` and ``match``.
+    """``key`` and ``licences`` of every row: ``family``, ``paragraph``, ``probability`` and ``match``.
 
-    A paragraph is a line.  ``match`` is the part of the closest notice's word
-    pairs that the paragraph holds.  A null or empty text has no licences.
-    Null and repeated keys are kept; other columns are not read.
+    A notice may run over several lines of a paragraph, with comment marks
+    before them; a line without words ends the paragraph.  ``paragraph`` is the
+    number, from 0, of the line on which the notice begins, and ``match`` the
+    part of its word pairs that the text holds.  A null or empty text has no
+    licences.  Null and repeated keys are kept; other columns are not read.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_bounded(batches, "body", BATCH_BYTES):
-            lines = pc.split_pattern(pc.fill_null(batch.column("body"), ""), "\n")
-            row, flat = np.asarray(pc.list_parent_indices(lines)), lines.flatten()
-            number = np.arange(len(flat)) - np.searchsorted(row, row)
-            plain = pc.replace_substring_regex(flat, r"[^\pL\pN_\s]+", " ")
-            hashes, paragraph, length = _grams(plain, model.openers)
-            known = _among(hashes, model.grams)
-            hashes, paragraph, length = hashes[known], paragraph[known], length[known]
-            # A paragraph without two neighbouring words of a notice matches none.
-            likely = np.unique(paragraph[length > 1])
-            kept = np.isin(paragraph, likely)
-            order = np.argsort(paragraph[kept], kind="stable")
-            hashes, at = hashes[kept][order], np.searchsorted(likely, paragraph[kept][order])
-            found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            if len(likely):
-                probability = model.probabilities(hashes, at, len(likely))
-                best, bounds = probability.argmax(axis=1), np.searchsorted(at, np.arange(len(likely) + 1))
-                for i in np.flatnonzero((best < len(model.families) - 1) & (probability.max(axis=1) >= LEAST_PROBABILITY)):
-                    own, line = hashes[bounds[i] : bounds[i + 1]], likely[i]
-                    match = max(np.isin(pairs, own).mean() for family, pairs in model.notices if family == best[i])
-                    if match >= LEAST_MATCH:
-                        found[row[line]].append({"family": model.families[best[i]], "paragraph": int(number[line]), "probability": float(probability[i].max()), "match": float(match)})
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.struct(
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(_find_notices(batch.column("body"), model), pa.list_(pa.struct(
                 [("family", pa.string()), ("paragraph", pa.int64()), ("probability", pa.float64()), ("match", pa.float64())])))], names=[key, "licences"])
 
     rows = documents.select(documents[key].alias("key"), documents[text].alias("body"))

@@ -80,6 +80,18 @@ def test_licence_notices_are_named(spark):
     assert found == {1: [("mit", 1)], 2: [("cc-by-nc", 0)], 3: [], 4: [], 5: []}
 
 
+def test_wrapped_notices_are_named(spark):
+    # Made-up files that begin with usual notices, wrapped and in comments.
+    texts = {1: "# Copyright (c) the authors\n#\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:\n",
+             2: "/*\n * This program is free software: you can redistribute\n * it and/or modify it under the terms of the GNU\n * General Public License as published\n */",
+             3: "x = 1\n\n// Permission is hereby granted, free of charge,\n// to any person obtaining a copy\n// of this software and associated files",
+             4: "Released under the MIT License\nLicensed under CC BY 4.0\n" + "many other words " * 99,
+             5: "Redistribution and use in source and binary forms, with or without\n\nmodification, are permitted provided that the following conditions are met"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: [(x.family, x.paragraph) for x in r.licences] for r in licences.scan_licences(df, licences.train_licences(df)).collect()}
+    assert found == {1: [("bsd", 2)], 2: [("gpl", 1)], 3: [("mit", 2)], 4: [("mit", 0), ("cc-by", 1)], 5: []}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     model = line_quality.fit_line_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
