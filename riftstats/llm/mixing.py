@@ -27,8 +27,10 @@ BUCKETS = 4096
 EVIDENCE_WORDS = 30
 #: How far a document's own label is believed.
 LABEL_TRUST = 0.9
-#: Weight of staying near a rate of 1, and the relative change of totals at which fitting ends.
-PULL, TOLERANCE = 1e-3, 1e-4
+#: Weight of staying near a rate of 1.
+PULL = 1e-3
+#: Fitting ends when every domain is this near its target, or when two full steps in a row move less than ``STILL`` of all tokens.
+TOLERANCE, STILL = 1e-3, 1e-4
 
 
 def target_weights(shares: Mapping[str, float], power: float = 0.7) -> dict[str, float]:
@@ -112,8 +114,19 @@ def _members(batch: pa.RecordBatch) -> np.ndarray:
     return np.asarray(batch.column("member").flatten()).reshape(batch.num_rows, -1)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray) -> Fit:
-    """Fit rates to the target tokens of each domain; errors count relative to the target."""
+def _among_wanted(member: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each document belongs to a ``wanted`` domain, and its memberships among these (else 0)."""
+    own = wanted[member.argmax(axis=1)]
+    inner = member[:, wanted] * own[:, None]
+    return own, inner / np.where(own, inner.sum(axis=1), 1)[:, None]
+
+
+def fit_rates(members: DataFrame, targets: np.ndarray, wanted: np.ndarray) -> Fit:
+    """Fit rates to the target tokens of each ``wanted`` domain.
+
+    Errors count relative to the target, or to the present tokens if these are
+    more, so that a small target does not outweigh the others.
+    """
     size = targets.sum()
 
     def totals(fit: Fit) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +134,7 @@ def fit_rates(members: DataFrame, targets: np.ndarray) -> Fit:
             sums = np.zeros((2, len(targets)))
             for batch in batches:
                 if batch.num_rows:
-                    member, tokens = _members(batch), np.asarray(batch.column("tokens"))
+                    member, tokens = _among_wanted(_members(batch), wanted)[1], np.asarray(batch.column("tokens"))
                     sums += np.stack([(r * tokens) @ member for r in fit.rates(member)])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(targets))), pa.array(sums[0]), pa.array(sums[1])], names=["domain", "now", "ahead"])
 
@@ -130,16 +143,19 @@ def fit_rates(members: DataFrame, targets: np.ndarray) -> Fit:
 
     fit = Fit(np.zeros((0, len(targets))), np.zeros(0), 0.0)
     now, ahead = totals(fit)
-    # No domain's curvature exceeds its present tokens over its target.
-    fit, before, pace = Fit(fit.errors, fit.momentum, 1 / (np.max(now / targets) + PULL)), now, 1.0
+    scale = np.maximum(now, targets)
+    # No domain's curvature exceeds its present tokens over its scale.
+    fit, before, pace, still = Fit(fit.errors, fit.momentum, 1 / (np.max(now / scale) + PULL)), now, 1.0, 0
     while True:
         faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
-        fit = Fit(np.vstack([fit.errors, (ahead - targets) / targets]), np.append(fit.momentum, (pace - 1) / faster), fit.step)
+        fit = Fit(np.vstack([fit.errors, (ahead - targets) / scale]), np.append(fit.momentum, (pace - 1) / faster), fit.step)
         now, ahead = totals(fit)
-        if np.abs(now - before).sum() <= TOLERANCE * size:
+        # Targets out of reach are approached until nothing moves; one short step may only be a turn.
+        still = still + 1 if np.abs(now - before).sum() <= STILL * size * fit.step else 0
+        if still == 2 or np.all(np.abs(now - targets) <= TOLERANCE * targets):
             return fit
         # Momentum starts anew when the fit gets worse.
-        worse = (((now - targets) ** 2 - (before - targets) ** 2) / targets).sum() > 0
+        worse = (((now - targets) ** 2 - (before - targets) ** 2) / scale).sum() > 0
         before, pace = now, 1.0 if worse else faster
 
 
@@ -148,8 +164,9 @@ def mix_domains(documents: DataFrame, weights: Mapping[str, float] | None = None
 
     ``rate`` is how often a document should be seen, ``copies`` a whole number
     whose mean over documents is the rate.  ``weights`` are the wanted shares
-    of tokens (by default ``target_weights`` of the present ones); domains
-    without a weight are left out of the target and the total stays as it is.
+    of tokens (by default ``target_weights`` of the present ones).  Documents of
+    domains without a weight get a rate of 0, and the others make up for them:
+    the total stays as it is.  At least one domain must have a weight.
     Tokens are words.  Rows without a domain are placed by their text alone; a
     null text has no tokens.  Without any labelled row with words all rates
     are 1.  Null and repeated keys are kept; other columns are not read.
@@ -160,11 +177,17 @@ def mix_domains(documents: DataFrame, weights: Mapping[str, float] | None = None
         domains, given = ["unknown"], np.zeros((1, BUCKETS))
     members = cut_lineage(memberships(rows, domains, given))
     present = members.select("tokens", F.posexplode("member").alias("d", "p")).groupBy("d").agg(F.sum(F.col("tokens") * F.col("p")).alias("n")).orderBy("d").collect()
-    total = sum(r.n for r in present)
+    total, wanted = sum(r.n for r in present), np.ones(len(domains), dtype=bool)
     if total:
-        wanted = weights or target_weights({domains[r.d]: r.n / total for r in present})
-        share = np.array([max(wanted.get(d, 0.0), 1e-6) for d in domains])
-        fit = fit_rates(members, total * share / share.sum())
+        if weights:
+            share = np.array([weights.get(d, 0.0) for d in domains])
+            wanted = share > 0
+            if not wanted.any():
+                raise ValueError(f"none of the domains {domains} has a weight")
+        else:
+            usual = target_weights({domains[r.d]: r.n / total for r in present})
+            share = np.array([max(usual.get(d, 0.0), 1e-6) for d in domains])
+        fit = fit_rates(members, total * share[wanted] / share[wanted].sum(), wanted)
     else:
         fit = Fit(np.zeros((0, len(domains))), np.zeros(0), 0.0)
 
@@ -173,8 +196,9 @@ def mix_domains(documents: DataFrame, weights: Mapping[str, float] | None = None
             if batch.num_rows:
                 member = _members(batch)
                 best = member.argmax(axis=1)
+                own, inner = _among_wanted(member, wanted)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key"), batch.column("tokens"), pa.array(fit.rates(member)[0]), pa.array([domains[i] for i in best]), pa.array(member.max(axis=1))],
+                    [batch.column("key"), batch.column("tokens"), pa.array(np.where(own, fit.rates(inner)[0], 0.0)), pa.array([domains[i] for i in best]), pa.array(member.max(axis=1))],
                     names=["key", "tokens", "rate", "likely_domain", "membership"])
 
     rated = members.mapInArrow(rate, f"key {dict(rows.dtypes)['key']}, tokens long, rate double, likely_domain string, membership double")

@@ -71,6 +71,17 @@ def test_rates_reach_the_targets(spark):
     assert total["small"] / total.sum() > 0.3
 
 
+@pytest.mark.parametrize("tells", [True, False])
+def test_a_domain_without_weight_is_left_out(spark, tells):
+    # Made-up texts that do or do not tell the domain.
+    domains = ["a"] * 7 + ["b"] * 8 + ["c"] * 5
+    rows = [(i, f"{domains[i % 20] * 3 if tells else 'some'} words of text", domains[i % 20]) for i in range(2000)]
+    mixed = mixing.mix_domains(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"b": 0.5, "c": 0.5}).toPandas()
+    total = (mixed["tokens"] * mixed["rate"]).groupby(mixed["likely_domain"]).sum() / mixed["tokens"].sum()
+    assert total["a"] == 0 and abs(total.sum() - 1) < 0.01
+    assert abs(total["b"] - 0.5) < 0.06 and abs(total["c"] - 0.5) < 0.06
+
+
 def test_licence_notices_are_named(spark):
     # Made-up texts around usual notices.
     texts = {1: "Some words.\nReleased under the MIT License.", 2: "Licensed under CC BY-NC 4.0.\nmore", 3: "The licence of the driver was under the seat.", 4: None,
