@@ -122,14 +122,12 @@ def _repeats(rows: pa.Table, hot: np.ndarray) -> pa.RecordBatch:
     rows, anchor, key, split = rows.filter(pa.array(shared)), anchor[shared], key[shared], split[shared]
     column = rows["windows"].combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    packed = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].reshape(-1, 5)
-    hashes = np.zeros((len(packed), 8), np.uint8)
-    hashes[:, :5] = packed
-    counts = np.diff(offsets) // 5
+    hashes = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
+    counts = np.diff(offsets) // 8
     row = np.repeat(np.arange(len(counts)), counts)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     lead = np.asarray(rows["lead"])[row] - inside
-    name = pair_names(anchor.view(np.uint64)[row] + lead.astype(np.uint64), hashes.view(np.uint64).ravel())
+    name = pair_names(anchor.view(np.uint64)[row] + lead.astype(np.uint64), hashes)
     order = np.argsort(name)
     heads = np.flatnonzero(np.concatenate([[True], name[order][1:] != name[order][:-1]])) if len(name) else np.zeros(0, np.int64)
     least = np.zeros(len(name), np.int64)
@@ -180,11 +178,10 @@ def repeated_windows(documents: DataFrame, window: int, hot_rows: int = HOT_ROWS
             place = np.searchsorted(hot, found["anchor"])
             if len(hot):
                 place = np.where(hot[np.minimum(place, len(hot) - 1)] == found["anchor"], place, len(hot))
-            packed = np.ascontiguousarray(w.hash.view(np.uint8).reshape(-1, 8)[:, 3:])
-            sizes = 5 * (found["to"] - found["from"])
+            sizes = 8 * (found["to"] - found["from"])
             ends = np.concatenate([[0], np.cumsum(sizes)])
-            kept = np.repeat(found["from"] - ends[:-1] // 5, sizes // 5) + np.arange(ends[-1] // 5)
-            flat = pa.py_buffer(packed[kept].tobytes())
+            kept = np.repeat(found["from"] - ends[:-1] // 8, sizes // 8) + np.arange(ends[-1] // 8)
+            flat = pa.py_buffer(w.hash[kept].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found["anchor"]), pa.array((mix(key.view(np.uint64)) % parts[place]).astype(np.int32)), pa.array(key), pa.array(w.text[found["document"]].astype(np.int32)),
                  pa.array(found["at"].astype(np.int32)), pa.array(found["lead"].astype(np.int32)),

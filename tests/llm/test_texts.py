@@ -78,6 +78,18 @@ def test_repeated_passages_equal_a_plain_search(spark, window, hot_rows):
     assert Counter((r.doc_id, r.n_words, r.n_removed, " ".join(split(r.text))) for r in left.collect()) == plain_removal(rows, window)
 
 
+def test_every_bit_of_a_window_hash_counts(spark, monkeypatch):
+    class LowBits(passages.Windows):
+        def __init__(self, column, window):
+            super().__init__(column, window)
+            self.hash = self.hash & 0xFFFFFF
+
+    monkeypatch.setattr(passages, "Windows", LowBits)
+    shared = " ".join(f"s{i}" for i in range(45))
+    rows = [(i, f"{shared} " + " ".join(f"x{i}y{j}" for j in range(30))) for i in range(30)]
+    assert passages.remove_repeats(spark.createDataFrame(rows, SCHEMA)).where("n_removed > 0").isEmpty()
+
+
 def plain_groups(rows):
     sets = {}
     for key, text in rows:
