@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riftstats.llm import binary_codes, block_search, bpe, licences, line_quality, mixing, near_duplicates, packing, passages, token_counts
+from riftstats.llm import binary_codes, block_search, bpe, fill_middle, lexical_search, licences, line_quality, mixing, near_duplicates, packing, passages, token_counts
 from riftstats.sources.tables import read_table
 
 #: A document longer than this many tokens does not fit one training sequence.
@@ -92,3 +92,17 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in every document."""
     documents = read_table(spark, folder, "documents", "doc_id", "text")
     return licences.scan_licences(documents, licences.train_licences(documents))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text turned back."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents", "doc_id", "text"))
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    return lexical_search.rank_documents(documents, read_table(spark, folder, "benchmark", "item_id", "text"), k=10)
