@@ -25,6 +25,7 @@ state keeps the sequence of its first and last record (``_first_seq``,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,14 +89,11 @@ def merge_by_key(
     )
 
 
-def combine_states(
-    a: DataFrame, b: DataFrame, key: Sequence[str], updated: Sequence[str], frozen: Sequence[str]
-) -> DataFrame:
-    """Merge two states produced by ``merge_by_key`` (same key and policies)."""
+def combine_states(states: Sequence[DataFrame], key: Sequence[str], updated: Sequence[str], frozen: Sequence[str]) -> DataFrame:
+    """Merge states produced by ``merge_by_key`` (same key, policies and kind of sequence) in one aggregation."""
     key, updated, frozen = list(key), list(updated), list(frozen)
     cols = [*key, *frozen, *updated, FIRST_SEQ, LAST_SEQ]
-    both = a.select(*cols).unionByName(b.select(*cols))
-    merged = both.groupBy(*key).agg(
+    merged = reduce(DataFrame.unionByName, [s.select(*cols) for s in states]).groupBy(*key).agg(
         F.min_by(F.struct(*frozen), FIRST_SEQ).alias("_frozen") if frozen else F.lit(None).alias("_frozen"),
         F.max_by(F.struct(*updated), LAST_SEQ).alias("_updated") if updated else F.lit(None).alias("_updated"),
         F.min(FIRST_SEQ).alias(FIRST_SEQ),

@@ -283,17 +283,17 @@ def type_team_records(team_rows: DataFrame, keep_raw: bool = False) -> DataFrame
 
 
 def team_record_rejects(typed_teams: DataFrame) -> DataFrame:
-    """Team records set aside by strict typing: ``row_id, column, text``.
+    """Team records set aside by strict typing: ``row_id, landed_at, column, text``.
 
     A record is rejected for every metric that did not read and for a region
     longer than ten characters.  ``typed_teams`` must keep ``raw_record``.
     """
     site_key = dict(zip(TEAM_COLUMNS, TEAM_SITE_KEYS))
-    bad = typed_teams.select("row_id", "raw_record", F.explode("bad_columns").alias("column"))
+    bad = typed_teams.select("row_id", "landed_at", "raw_record", F.explode("bad_columns").alias("column"))
     text = F.coalesce(*[F.when(F.col("column") == c, F.col(f"raw_record.{site_key[c]}")) for c in TEAM_METRICS])
-    bad_values = bad.select("row_id", "column", text.alias("text"))
+    bad_values = bad.select("row_id", "landed_at", "column", text.alias("text"))
     long_region = typed_teams.filter(F.length("region") > MAX_CODE_LENGTH).select(
-        "row_id", F.lit("region").alias("column"), F.col("region").alias("text")
+        "row_id", "landed_at", F.lit("region").alias("column"), F.col("region").alias("text")
     )
     return bad_values.unionByName(long_region)
 

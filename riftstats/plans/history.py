@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from riftstats.functions.text import blank_to_null
 from riftstats.operators import records as R
-from riftstats.operators import staging as S
+from riftstats.plans import feeds
 from riftstats.plans import pages as PG
 from riftstats.plans import staging as P
 from riftstats.plans import state as ST
@@ -110,27 +110,18 @@ def _changes(name: str, key: list[str], columns: list[str], before: DataFrame, a
 
 
 def daily_refresh(spark: SparkSession, folder: str, start: str = DEFAULT_RUN_START) -> DataFrame:
-    """Merge everything landed from ``start`` on into all six staging tables and report what changed in each.
+    """Merge everything that landed since the last run into the six staging tables and report what changed since ``start``.
 
-    Rejected records are published beside each table with their reason.
+    Only new records are read; the state at ``start`` is kept, or built once
+    if no run ended there.  Rejected records are kept with their reason.
     """
-    teams = R.type_team_records(read_table(spark, folder, "team_rows", *ST.LANDED), keep_raw=True)
-    tables = [
-        (P.TOURNAMENTS_TABLE, ST.typed_tournaments(spark, folder), S.merge_tournaments, [R.TOURNAMENT_KEY] if isinstance(R.TOURNAMENT_KEY, str) else R.TOURNAMENT_KEY,
-         R.TOURNAMENT_COLUMNS, R.tournament_rejects),
-        (P.PLAYERS_TABLE, ST.typed_players(spark, folder), S.merge_players, R.PLAYER_KEY, R.PLAYER_KEYS, lambda t: S.rejected_keys(t, R.PLAYER_KEY)),
-        (P.TEAMS_TABLE, teams, lambda t, s=None: S.merge_teams(t.drop("raw_record"), s), R.TEAM_KEY, R.TEAM_COLUMNS, R.team_record_rejects),
-        (P.MATCHES_TABLE, ST.typed_matches(spark, folder), S.insert_matches, R.MATCH_KEY, R.MATCH_COLUMNS, lambda t: S.rejected_keys(t, R.MATCH_KEY)),
-        (P.TEAM_GAMES_TABLE, ST.team_game_rows(spark, folder), S.merge_team_games, R.TEAM_GAME_KEY, R.TEAM_GAME_COLUMNS, lambda t: S.rejected_keys(t, R.TEAM_GAME_KEY)),
-        (P.PLAYER_GAMES_TABLE, ST.player_game_rows(spark, folder), S.merge_player_games, R.PLAYER_GAME_KEY, R.PLAYER_GAME_COLUMNS, lambda t: S.rejected_keys(t, R.PLAYER_GAME_KEY)),
-    ]
     report = []
-    for name, typed, merge, key, columns, rejects in tables:
-        early, late = typed.where(ST.cut_before("landed_at", start)), typed.where(~ST.cut_before("landed_at", start))
-        before = P.publish(spark, folder, f"{name}_daily", merge(early))
-        after = P.publish(spark, folder, f"{name}_daily", merge(late, before))
-        rejected = P.publish(spark, folder, f"{name}_daily_rejects", rejects(late))
-        if name == P.TEAMS_TABLE:  # one row for each unreadable column
+    for name, (table, _, _) in P.LANDED.items():
+        before = P.merge_landed(spark, folder, name, until=start)
+        after = P.merge_landed(spark, folder, name)
+        feeds.publish_merged(spark, folder, table)
+        rejected = feeds.Feed(spark, folder, table, table.landed).rejects().where(~ST.cut_before("landed_at", start))
+        if table is feeds.TEAMS:  # one row for each unreadable column
             rejected = rejected.select("row_id").distinct()
-        report.append(_changes(name, key, columns, before, after, rejected))
+        report.append(_changes(name, table.key, table.columns, before, after, rejected))
     return reduce(DataFrame.unionByName, report)

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riftstats.functions.numbers import clean_double, read_double
 from riftstats.functions.scores import (
@@ -266,15 +267,20 @@ LANDED_TABLES = ["player_rows", "team_rows", "match_rows", "team_game_rows", "pl
 
 
 def landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed records that arrived more than once unchanged at the same landing time."""
+    """Landed records that arrived more than once unchanged at the same landing time.
+
+    Records are first counted by a hash; only those whose hash repeats are
+    grouped by their values.
+    """
     parts = []
     for name in LANDED_TABLES:
         df = read_table(spark, folder, name)
-        same = [c for c in df.columns if c != "row_id"]
-        # Two independent hashes stand for the record, so its text is not shuffled.
-        values = [*same, F.array(*[F.col(c).isNull() for c in same])]
-        digest = [F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *reversed(values)).alias("_b")]
-        groups = df.select("row_id", *digest).groupBy("_a", "_b").agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
+        same = [f for f in df.schema if f.name != "row_id"]
+        # A hash takes list elements one by one and skips nulls, so lists go in as text and nulls are told apart.
+        values = [F.to_json(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name) for f in same]
+        hashed = df.withColumn("_hash", F.xxhash64(*values, F.array(*[F.col(f.name).isNull() for f in same])))
+        repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+        groups = hashed.join(repeated, "_hash", "left_semi").groupBy(*[f.name for f in same]).agg(F.min("row_id").alias("first_id"), F.count("*").alias("copies"))
         parts.append(groups.filter(F.col("copies") > 1).select(F.lit(name).alias("source"), "first_id", "copies"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -1,50 +1,38 @@
-"""Refresh jobs: type landed records, merge them and publish staging versions.
-
-Every refresh writes the merged table as a new version under the shared
-storage root (see ``sources.store``) and returns the published version read
-back.  Rejected records are published beside it, with their reason, so they
-can be inspected and replayed.
-
-The upsert jobs merge a later batch into a stored state: records landed
-before a cut form the stored state, which is published and read back, and
-the records landed from the cut on are merged into it.  Because merges carry
-their first and last sequence, the result equals one refresh over all
-records for any cut.
+"""Refresh jobs: type landed records and merge them into the stored staging tables.
+
+Every refresh reads what landed since the last one (see ``plans.feeds``),
+merges it into the stored state of the landed records and publishes the staging
+table.  It returns the state of the landed records alone; the published table
+also holds what crawls brought.  Rejected records are kept with their reason,
+so they can be inspected and replayed.
+
+The upsert jobs start from a state that holds the records landed before a cut
+if none is stored yet.  The result equals one refresh over all records for any
+cut.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftstats.functions.scores import DEFAULT_BASE_URL
 from riftstats.operators import records as R
-from riftstats.operators import staging as S
+from riftstats.plans import feeds
 from riftstats.plans import state as ST
 from riftstats.sources.store import VersionedTable, workspace
 from riftstats.sources.tables import read_table
 
 DEFAULT_CUT = "2024-01-01 00:00:00"
 
-PLAYERS_TABLE = "players_staging"
-TEAMS_TABLE = "teams_staging"
-TOURNAMENTS_TABLE = "tournament_staging"
-MATCHES_TABLE = "matches_staging"
-TEAM_GAMES_TABLE = "games_staging"
-PLAYER_GAMES_TABLE = "players_data_staging"
-
-
-@contextmanager
-def persisted(df: DataFrame):
-    """``df`` kept in memory and on disk while two writes read it, released afterwards."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
+PLAYERS_TABLE = feeds.PLAYERS.name
+TEAMS_TABLE = feeds.TEAMS.name
+TOURNAMENTS_TABLE = feeds.TOURNAMENTS.name
+MATCHES_TABLE = feeds.MATCHES.name
+TEAM_GAMES_TABLE = feeds.TEAM_GAMES.name
+PLAYER_GAMES_TABLE = feeds.PLAYER_GAMES.name
 
 
 def staging_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
@@ -58,7 +46,41 @@ def publish(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Full refreshes
+# Refreshes
+
+
+def _typed_elements(docs: DataFrame) -> DataFrame:
+    return R.type_tournament_elements(R.tournament_elements(docs))
+
+
+#: How each staging table's landed records are read and typed.
+LANDED: dict[str, tuple[feeds.StagingTable, tuple[str, ...], Callable[[DataFrame], DataFrame] | None]] = {
+    t.name: (t, columns, typed) for t, columns, typed in [
+        (feeds.TOURNAMENTS, ("doc_id", "landed_at", "season", "body"), _typed_elements),
+        (feeds.PLAYERS, ST.LANDED, R.type_player_records),
+        (feeds.TEAMS, ST.LANDED, lambda rows: R.type_team_records(rows, keep_raw=True)),
+        (feeds.MATCHES, ST.LANDED, R.type_match_records),
+        (feeds.TEAM_GAMES, ("row_id", "landed_at", *R.TEAM_GAME_COLUMNS), None),
+        (feeds.PLAYER_GAMES, ("row_id", "landed_at", *R.PLAYER_GAME_COLUMNS), None),
+    ]
+}
+
+
+def merge_landed(spark: SparkSession, folder: str, name: str, until: str | None = None) -> DataFrame:
+    """State of all landed records of staging table ``name``, or of those landed before ``until``."""
+    table, columns, typed = LANDED[name]
+    feed = feeds.Feed(spark, folder, table, table.landed)
+    version = feed.merge(read_table(spark, folder, table.landed, *columns), typed, until)
+    return feed.state.read(version).select(*table.columns)
+
+
+def _refresh(spark: SparkSession, folder: str, name: str, cut: str | None = None) -> DataFrame:
+    table = LANDED[name][0]
+    if cut and feeds.Feed(spark, folder, table, table.landed).latest() is None:
+        merge_landed(spark, folder, name, until=cut)
+    state = merge_landed(spark, folder, name)
+    feeds.publish_merged(spark, folder, table)
+    return state
 
 
 def tournament_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,18 +90,12 @@ def tournament_refresh(spark: SparkSession, folder: str) -> DataFrame:
     of games and mean duration take the latest, even NULL.  Elements with a
     NULL name or an over-long region or season are set aside with a reason.
     """
-    with persisted(ST.typed_tournaments(spark, folder)) as typed:
-        publish(spark, folder, TOURNAMENTS_TABLE + "_rejects", R.tournament_rejects(typed))
-        merged = publish(spark, folder, TOURNAMENTS_TABLE, S.merge_tournaments(typed))
-    return merged.select(*R.TOURNAMENT_COLUMNS)
+    return _refresh(spark, folder, TOURNAMENTS_TABLE)
 
 
 def player_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Type every landed player season line and upsert it by (name, season, split)."""
-    with persisted(ST.typed_players(spark, folder)) as typed:
-        publish(spark, folder, PLAYERS_TABLE + "_rejects", S.rejected_keys(typed, R.PLAYER_KEY))
-        merged = publish(spark, folder, PLAYERS_TABLE, S.merge_players(typed))
-    return merged.select(*R.PLAYER_KEYS)
+    return _refresh(spark, folder, PLAYERS_TABLE)
 
 
 def team_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,88 +104,56 @@ def team_stats_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Records with a metric that does not read, or a region over ten
     characters, are quarantined with the column and its offending text.
     """
-    rows = read_table(spark, folder, "team_rows", *ST.LANDED)
-    with persisted(R.type_team_records(rows, keep_raw=True)) as typed:
-        publish(spark, folder, TEAMS_TABLE + "_quarantine", R.team_record_rejects(typed))
-        merged = publish(spark, folder, TEAMS_TABLE, S.merge_teams(typed.drop("raw_record")))
-    return merged.select(*R.TEAM_COLUMNS)
+    return _refresh(spark, folder, TEAMS_TABLE)
 
 
 def match_list_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Type every landed series record and insert only series not yet stored."""
-    with persisted(ST.typed_matches(spark, folder)) as typed:
-        publish(spark, folder, MATCHES_TABLE + "_rejects", S.rejected_keys(typed, R.MATCH_KEY))
-        merged = publish(spark, folder, MATCHES_TABLE, S.insert_matches(typed))
-    return merged.select(*R.MATCH_COLUMNS)
+    return _refresh(spark, folder, MATCHES_TABLE)
 
 
 def team_game_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every landed team-in-game record by (team, game_url)."""
-    rows = ST.team_game_rows(spark, folder)
-    publish(spark, folder, TEAM_GAMES_TABLE + "_rejects", S.rejected_keys(rows, R.TEAM_GAME_KEY))
-    merged = publish(spark, folder, TEAM_GAMES_TABLE, S.merge_team_games(rows))
-    return merged.select(*R.TEAM_GAME_COLUMNS)
+    return _refresh(spark, folder, TEAM_GAMES_TABLE)
 
 
 def player_game_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every landed player-in-game line by (game_url, player_name, champion)."""
-    rows = ST.player_game_rows(spark, folder)
-    publish(spark, folder, PLAYER_GAMES_TABLE + "_rejects", S.rejected_keys(rows, R.PLAYER_GAME_KEY))
-    merged = publish(spark, folder, PLAYER_GAMES_TABLE, S.merge_player_games(rows))
-    return merged.select(*R.PLAYER_GAME_COLUMNS)
+    return _refresh(spark, folder, PLAYER_GAMES_TABLE)
 
 
 # ---------------------------------------------------------------------------
 # Merging a later batch into a stored state
 
 
-def _upsert(spark, folder, name, typed, merge, time_col, cut):
-    early = typed.filter(ST.cut_before(time_col, cut))
-    late = typed.filter(~ST.cut_before(time_col, cut))
-    stored = publish(spark, folder, name + "_upsert", merge(early))
-    return publish(spark, folder, name + "_upsert", merge(late, stored))
-
-
 def upsert_tournaments(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Merge tournaments of docs landed from ``cut`` on into the state of earlier docs."""
-    out = _upsert(spark, folder, TOURNAMENTS_TABLE, ST.typed_tournaments(spark, folder),
-                  S.merge_tournaments, "landed_at", cut)
-    return out.select(*R.TOURNAMENT_COLUMNS)
+    """Merge new tournaments into the stored ones; without any, first store those landed before ``cut``."""
+    return _refresh(spark, folder, TOURNAMENTS_TABLE, cut)
 
 
 def upsert_players(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Merge player lines landed from ``cut`` on into the state of earlier lines."""
-    out = _upsert(spark, folder, PLAYERS_TABLE, ST.typed_players(spark, folder),
-                  S.merge_players, "landed_at", cut)
-    return out.select(*R.PLAYER_KEYS)
+    """Merge new player lines into the stored ones; without any, first store those landed before ``cut``."""
+    return _refresh(spark, folder, PLAYERS_TABLE, cut)
 
 
 def upsert_teams(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Merge clean team lines landed from ``cut`` on into the state of earlier lines."""
-    out = _upsert(spark, folder, TEAMS_TABLE, ST.typed_teams(spark, folder),
-                  S.merge_teams, "landed_at", cut)
-    return out.select(*R.TEAM_COLUMNS)
+    """Merge new clean team lines into the stored ones; without any, first store those landed before ``cut``."""
+    return _refresh(spark, folder, TEAMS_TABLE, cut)
 
 
 def insert_new_matches(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Add series landed from ``cut`` on whose key is not yet stored; stored series never change."""
-    out = _upsert(spark, folder, MATCHES_TABLE, ST.typed_matches(spark, folder),
-                  S.insert_matches, "landed_at", cut)
-    return out.select(*R.MATCH_COLUMNS)
+    """Add series whose key is not yet stored; without any, first store those landed before ``cut``."""
+    return _refresh(spark, folder, MATCHES_TABLE, cut)
 
 
 def upsert_team_games(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Merge team game rows landed from ``cut`` on into the state of earlier rows."""
-    out = _upsert(spark, folder, TEAM_GAMES_TABLE, ST.team_game_rows(spark, folder),
-                  S.merge_team_games, "landed_at", cut)
-    return out.select(*R.TEAM_GAME_COLUMNS)
+    """Merge new team game rows into the stored ones; without any, first store those landed before ``cut``."""
+    return _refresh(spark, folder, TEAM_GAMES_TABLE, cut)
 
 
 def upsert_player_games(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """Merge player game lines landed from ``cut`` on into the state of earlier lines."""
-    out = _upsert(spark, folder, PLAYER_GAMES_TABLE, ST.player_game_rows(spark, folder),
-                  S.merge_player_games, "landed_at", cut)
-    return out.select(*R.PLAYER_GAME_COLUMNS)
+    """Merge new player game lines into the stored ones; without any, first store those landed before ``cut``."""
+    return _refresh(spark, folder, PLAYER_GAMES_TABLE, cut)
 
 
 # ---------------------------------------------------------------------------

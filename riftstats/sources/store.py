@@ -122,11 +122,11 @@ class _Fs:
         finally:
             out.close()
 
-    def read_text(self, *parts: str) -> str:
+    def read_lines(self, *parts: str) -> list[str]:
         stream = self.fs.open(self.path(*parts))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine() or ""
+            return list(iter(reader.readLine, None))
         finally:
             stream.close()
 
@@ -173,14 +173,22 @@ class _Versions:
         """A fresh folder for one write attempt of ``version``."""
         return f"{self.location}/v{version:08d}-{uuid.uuid4().hex[:8]}"
 
-    def mark_published(self, version: int, attempt: str) -> None:
-        self.fs.write_text(attempt.rsplit("/", 1)[-1], _MARKERS, f"v{version:08d}")
+    def mark_published(self, version: int, attempt: str, note: str = "") -> None:
+        """Make ``attempt`` visible as ``version``; ``note`` is one line kept with it."""
+        inside = attempt.startswith(self.location + "/")
+        target = attempt.rsplit("/", 1)[-1] if inside else attempt
+        self.fs.write_text(f"{target}\n{note}", _MARKERS, f"v{version:08d}")
+
+    def note_of(self, version: int) -> str:
+        """The note published with ``version``."""
+        return (self.fs.read_lines(_MARKERS, f"v{version:08d}") + ["", ""])[1]
 
     def path_of(self, version: int | None = None) -> str:
         v = self.current_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"{self.location} has no published version")
-        return f"{self.location}/{self.fs.read_text(_MARKERS, f'v{v:08d}')}"
+        target = self.fs.read_lines(_MARKERS, f"v{v:08d}")[0]
+        return target if "/" in target else f"{self.location}/{target}"
 
 
 class VersionedFolder(_Versions):
@@ -197,7 +205,11 @@ class VersionedTable(_Versions):
         """The published version (the latest by default)."""
         return self.spark.read.parquet(self.path_of(version))
 
-    def publish(self, df: DataFrame, version: int | None = None) -> int:
+    def read_all(self) -> DataFrame:
+        """The rows of all published versions, for tables whose versions hold only what is new."""
+        return self.spark.read.parquet(*[self.path_of(v) for v in self.versions()])
+
+    def publish(self, df: DataFrame, version: int | None = None, note: str = "") -> int:
         """Write ``df`` as ``version`` (default: the next number) and make it current.
 
         A version that is already published is left as it is.
@@ -208,5 +220,11 @@ class VersionedTable(_Versions):
             return version
         attempt = self.new_attempt(version)
         df.write.parquet(attempt)
-        self.mark_published(version, attempt)
+        self.mark_published(version, attempt, note)
+        return version
+
+    def publish_link(self, path: str, note: str = "") -> int:
+        """Make the data folder ``path`` of another table current here, without copying it."""
+        version = self.next_version()
+        self.mark_published(version, path, note)
         return version

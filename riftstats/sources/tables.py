@@ -18,3 +18,9 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     """Read table ``name`` from ``folder``, optionally pruned to ``columns``."""
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds table ``name``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))

@@ -137,7 +137,7 @@ def champion_totals_batch(batch: DataFrame, batch_id: int, seen: VersionedTable,
     new_totals = delta.groupBy("champion").agg(
         F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in COUNTS])
 
-    merged = combine_states(before, first, KEY, [], COUNTS)
+    merged = combine_states([before, first], KEY, [], COUNTS)
     # One row: the latest landing seen; it joins on a constant key.
     horizon = merged.agg(F.max(F.col("_last_seq.landed_at")).alias("_latest")).withColumn("_k", F.lit(0))
     kept = merged.withColumn("_k", F.lit(0)).join(F.broadcast(horizon), "_k").filter(
