@@ -84,22 +84,23 @@ def _url_part(url: Column, name: str) -> Column:
     return F.regexp_extract(url, rf"/{name}-([^/]*)/", 1)
 
 
-def player_rows(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def player_rows(grid: DataFrame, keep: tuple[str, ...] = ("url",)) -> tuple[DataFrame, DataFrame]:
     """(lines, rejects) of the player list tables.
 
     Lines skip the first row and rows under 24 cells; a line without a link
-    in its first cell is a reject (``url, row_pos``).
+    in its first cell is a reject (``url, row_pos``).  ``keep`` are columns of
+    ``grid`` to carry along.
     """
-    rows = grid.select("url", F.explode("outline.rows").alias("r")).filter(
+    rows = grid.select(*keep, F.explode("outline.rows").alias("r")).filter(
         (F.col("r.pos") >= 1) & (F.size("r.cells") >= PLAYER_ROW_CELLS)
     )
     c = F.col("r.cells")
-    rejects = rows.filter(~_cell(c, 0)["has_link"]).select("url", F.col("r.pos").alias("row_pos"))
+    rejects = rows.filter(~_cell(c, 0)["has_link"]).select(*keep, F.col("r.pos").alias("row_pos"))
     ok = rows.filter(_cell(c, 0)["has_link"])
     country = F.when(_cell(c, 1)["has_span"], _cell(c, 1)["span_joined"]).otherwise(_cell(c, 1)["nodes"])
     metrics = [k for k in PLAYER_KEYS if k not in ("name", "link", "country", "season", "split")]
     lines = ok.select(
-        "url",
+        *keep,
         F.col("r.pos").alias("row_pos"),
         _cell(c, 0)["link_text"].alias("name"),
         _cell(c, 0)["link_href"].alias("link"),
@@ -111,20 +112,20 @@ def player_rows(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, rejects
 
 
-def team_rows(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def team_rows(grid: DataFrame, keep: tuple[str, ...] = ("url",)) -> tuple[DataFrame, DataFrame]:
     """(lines, rejects) of the team list tables: name, region and 29 metric texts.
 
     The second cell is ignored; rows under 32 cells are skipped.
     """
-    rows = grid.select("url", F.explode("outline.rows").alias("r")).filter(
+    rows = grid.select(*keep, F.explode("outline.rows").alias("r")).filter(
         (F.col("r.pos") >= 1) & (F.size("r.cells") >= TEAM_ROW_CELLS)
     )
     c = F.col("r.cells")
-    rejects = rows.filter(~_cell(c, 0)["has_link"]).select("url", F.col("r.pos").alias("row_pos"))
+    rejects = rows.filter(~_cell(c, 0)["has_link"]).select(*keep, F.col("r.pos").alias("row_pos"))
     ok = rows.filter(_cell(c, 0)["has_link"])
     values = TEAM_COLUMNS[1:31]
     lines = ok.select(
-        "url",
+        *keep,
         F.col("r.pos").alias("row_pos"),
         _cell(c, 0)["link_text"].alias("name"),
         *[_cell(c, 2 + i)["nodes"].alias(k) for i, k in enumerate(values)],

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from riftstats.operators import records as R
 from riftstats.operators import staging as S
-from riftstats.operators.merge import combine_states
+from riftstats.operators.merge import FIRST_SEQ, LAST_SEQ, combine_states
+from riftstats.sources import marks
 from riftstats.sources.store import VersionedTable, workspace
 
 #: Sources in the order in which records of the same time apply.
@@ -72,10 +73,9 @@ class Feed:
         self.state = VersionedTable(spark, workspace(spark, folder), f"{table.name}_from_{source}")
         self.set_aside = VersionedTable(spark, workspace(spark, folder), f"{table.name}_rejects_from_{source}")
 
-    def _marks(self) -> list[tuple[str, int, int]]:
-        """(landing time, records merged at that very time, version) of every stored state, oldest first."""
-        notes = [(self.state.note_of(v).split("|"), v) for v in self.state.versions()]
-        return sorted((time, int(count), v) for (time, count), v in notes)
+    def _marks(self) -> list[tuple[tuple[str, int], int]]:
+        """Mark and version of every stored state, oldest mark first."""
+        return sorted((marks.read(self.state.note_of(v)), v) for v in self.state.versions())
 
     def merge(self, landed: DataFrame, typed: Callable[[DataFrame], DataFrame] | None, until: str | None = None) -> int:
         """Merge what is new among ``landed`` records, typed by ``typed`` if they need it; the version that holds the result.
@@ -83,35 +83,32 @@ class Feed:
         With ``until``, the state before that time: only records that landed
         earlier count.  Nothing is read but landing times if nothing is new.
         """
-        limit = until and (until if "." in until else f"{until}.000000")
-        marks = [m for m in self._marks() if limit is None or m[:2] <= (limit, 0)]
-        time, count, version = marks[-1] if marks else ("", 0, None)
-        if version is not None and time == limit:
-            return version
-        new = landed.where(F.col("landed_at") >= F.lit(time).cast("timestamp_ntz")) if time else landed
-        if limit is None:
-            newest = new.agg(F.date_format(F.max("landed_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("time")).first().time or ""
-            mark = (newest, new.where(F.col("landed_at") == F.lit(newest).cast("timestamp_ntz")).count() if newest else 0)
-            if version is not None and mark in ((time, count), ("", 0)):
-                return version
+        limit = until and (until if "." in until else f"{until}.000000", 0)
+        stored = [m for m in self._marks() if limit is None or m[0] <= limit]
+        mark, version = stored[-1] if stored else (marks.NOTHING, None)
+        new = marks.since(landed, "landed_at", mark)
+        if limit:
+            latest = limit
+            new = new.where(F.coalesce(F.col("landed_at") < F.lit(until).cast("timestamp_ntz"), F.lit(True)))
         else:
-            new = new.where(F.coalesce(F.col("landed_at") < F.lit(limit).cast("timestamp_ntz"), F.lit(True)))
-            mark = (limit, 0)
+            latest = marks.newest(new, "landed_at")
+        if version is not None and latest in (mark, marks.NOTHING):
+            return version
         before = None if version is None else self.state.read(version)
         place = self.table.sources().index(self.source)
         # Two writes read the new records, so they are typed once and kept meanwhile.
         records = typed(new).persist(StorageLevel.MEMORY_AND_DISK) if typed else new
         try:
             self.set_aside.publish(self.table.rejects(records))
-            return self.state.publish(self.table.merge(records, before, source=place), note="{}|{}".format(*mark))
+            return self.state.publish(self.table.merge(records, before, source=place), note=marks.written(latest))
         finally:
             if typed:
                 records.unpersist()
 
     def latest(self) -> int | None:
         """The version that holds everything merged so far."""
-        marks = self._marks()
-        return marks[-1][2] if marks else None
+        stored = self._marks()
+        return stored[-1][1] if stored else None
 
     def rejects(self) -> DataFrame:
         """Records set aside so far, with the reason; once each, however often they were read."""
@@ -131,3 +128,16 @@ def publish_merged(spark: SparkSession, folder: str, table: StagingTable) -> Dat
             states = [spark.read.parquet(p) for p in paths]
             current = target.publish(combine_states(states, table.key, table.updated, table.frozen), note=made_of)
     return target.read(current)
+
+
+def long_form(merged: DataFrame, table: StagingTable, metrics: list[str]) -> DataFrame:
+    """One row per key and metric of a merged state: its value, and source and time of the record it came from."""
+    sources = F.array(*[F.lit(s) for s in table.sources()])
+
+    def row(metric: str):
+        seq = FIRST_SEQ if metric in table.frozen else LAST_SEQ
+        return F.struct(F.lit(metric).alias("metric"), F.col(metric).cast("double").alias("value"),
+                        F.get(sources, F.col(f"{seq}.source")).alias("source"), F.col(f"{seq}.landed_at").alias("as_of"))
+
+    region = F.col("region") if "region" in table.key else F.lit("").alias("region")
+    return merged.select(F.lit(table.name).alias("table"), "name", region, "season", "split", F.inline(F.array(*[row(m) for m in metrics])))

@@ -1,82 +1,42 @@
 """Jobs over the archived web pages: page grids, extractors and crawls.
 
-Pages of one kind are selected by URL (filters that reach the Parquet scan),
-outlined in Python tasks, and then narrowed to the latest good fetch of each
-URL on the small outlines (see ``sources.archive``).
+Extractors read stored outlines of the pages (see ``plans.parsed``), narrowed
+to the latest good fetch of each URL.  Crawls merge what they extract into the
+staging tables as sources of their own (see ``plans.feeds``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftstats.functions.scores import DEFAULT_BASE_URL
 from riftstats.operators import extract as X
-from riftstats.operators import html as H
 from riftstats.operators import records as R
-from riftstats.operators import staging as S
+from riftstats.plans import feeds
 from riftstats.plans import staging as P
+from riftstats.plans.parsed import latest_outlines, outlines
 from riftstats.sources import archive as A
+from riftstats.sources.tables import has_table
 
 
 def _base(base_url: str) -> str:
     return base_url.rstrip("/")
 
 
-# URL selections for each kind of page.
-def index_url(base_url: str = DEFAULT_BASE_URL) -> Column:
-    return F.col("url") == _base(base_url) + "/players/list/"
-
-
-def player_grid_urls() -> Column:
-    u = F.col("url")
-    return u.contains("/players/list/season-") & u.endswith("/tournament-ALL/")
-
-
-def team_grid_urls() -> Column:
-    u = F.col("url")
-    return u.contains("/teams/list/season-") & u.endswith("/tournament-ALL/")
-
-
-def tournament_player_list_urls() -> Column:
-    u = F.col("url")
-    return (u.contains("/players/list/season-") & u.rlike(r"/split-[^/]*/tournament-.+/$")
-            & ~u.endswith("/tournament-ALL/"))
-
-
-def match_list_urls() -> Column:
-    return F.col("url").contains("/tournament/tournament-matchlist/")
-
-
-def summary_urls() -> Column:
-    return F.col("url").endswith("/page-summary/")
-
-
-def game_urls() -> Column:
-    return F.col("url").endswith("/page-game/")
-
-
-def latest_outlines(spark: SparkSession, folder: str, url_filter: Column, outline, outline_type: str) -> DataFrame:
-    """Outlines of the latest good fetch of every URL passing ``url_filter``.
-
-    Bodies are read once, by the parse stage; the latest copy is chosen
-    afterwards on the outlines, which are small.
-    """
-    pages = A.good_pages(spark, folder, url_filter)
-    outlined = H.outline_pages(pages, outline, outline_type, keep=("page_id", "url", "fetched_at"))
-    return A.latest_outline(outlined)
-
-
 def _index(spark, folder, base_url):
-    return latest_outlines(spark, folder, index_url(base_url), H.index_outline, H.INDEX_TYPE)
+    return latest_outlines(spark, folder, "index").where(F.col("url") == _base(base_url) + "/players/list/")
 
 
 def _games(spark, folder):
-    return latest_outlines(spark, folder, game_urls(), H.game_outline, H.GAME_TYPE)
+    return latest_outlines(spark, folder, "game")
 
 
 def _match_lists(spark, folder):
-    return latest_outlines(spark, folder, match_list_urls(), H.match_table_outline, H.GRID_TYPE)
+    return latest_outlines(spark, folder, "match_list")
 
 
 # ---------------------------------------------------------------------------
@@ -135,7 +95,7 @@ def extract_player_table(spark: SparkSession, folder: str) -> DataFrame:
     Lines without a link in their first cell are quarantined with their URL
     and row position.
     """
-    grid = latest_outlines(spark, folder, player_grid_urls(), H.stats_table_outline, H.GRID_TYPE)
+    grid = latest_outlines(spark, folder, "player_grid")
     lines, rejects = X.player_rows(grid)
     P.publish(spark, folder, "player_table_quarantine", rejects)
     return lines
@@ -143,7 +103,7 @@ def extract_player_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_team_table(spark: SparkSession, folder: str) -> DataFrame:
     """Region and 29 metric texts of every team line of the team list grid pages."""
-    grid = latest_outlines(spark, folder, team_grid_urls(), H.stats_table_outline, H.GRID_TYPE)
+    grid = latest_outlines(spark, folder, "team_grid")
     lines, rejects = X.team_rows(grid)
     P.publish(spark, folder, "team_table_quarantine", rejects)
     return lines
@@ -151,7 +111,7 @@ def extract_team_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tournament_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Latest per-tournament player list page of each tournament, outlined, with its name."""
-    grid = latest_outlines(spark, folder, tournament_player_list_urls(), H.stats_table_outline, H.GRID_TYPE)
+    grid = latest_outlines(spark, folder, "tournament_players")
     raw = F.regexp_extract("url", r"/split-[^/]*/tournament-(.+)/$", 1)
     # A name with a stray percent sign does not decode and stays as it is.
     name = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
@@ -183,7 +143,7 @@ def derive_winner(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_best_of(spark: SparkSession, folder: str) -> DataFrame:
     """The best-of count printed on each series summary page."""
-    s = latest_outlines(spark, folder, summary_urls(), H.summary_outline, H.SUMMARY_TYPE)
+    s = latest_outlines(spark, folder, "summary")
     return X.best_of_printed(s)
 
 
@@ -259,74 +219,84 @@ def resolve_pages(spark: SparkSession, folder: str) -> DataFrame:
 # Crawls: archive pages -> staging
 
 
-def _records_json(columns: list[str], names: list[str] | None = None) -> Column:
-    """The named columns as one JSON object, as a crawler lands a record."""
-    names = names or columns
+def _records_json(columns: list[str], names: list[str]) -> Column:
+    """The columns as one JSON object under the given names, as a crawler lands a record."""
     return F.to_json(F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)]))
 
 
-def _merge_stored(spark: SparkSession, folder: str, name: str, records: DataFrame, merge) -> DataFrame:
-    """Merge ``records`` into the latest version of staging table ``name`` and publish the result."""
-    table = P.staging_table(spark, folder, name)
-    stored = table.read() if table.exists() else None
-    return P.publish(spark, folder, name, merge(records, stored))
+def _bring(spark: SparkSession, folder: str, table: feeds.StagingTable, archive: str, records: DataFrame,
+           typed: Callable[[DataFrame], DataFrame] | None = None) -> feeds.Feed:
+    """Merge new ``records`` extracted from ``archive`` into that source's state of ``table``.
 
+    With ``typed`` they are JSON records: the new ones are landed first, as a
+    crawler would, and then typed.
+    """
+    feed = feeds.Feed(spark, folder, table, archive)
+    landed = typed and (lambda rows: typed(P.publish(spark, folder, f"{table.name}_landed_from_{archive}", rows)))
+    feed.merge(records, landed)
+    return feed
 
-def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Season statistics from archived pages into staging.
-
-    Discover the seasons and splits on the index page, build the player and
-    team list grids, resolve them against the archive (misses are
-    reported), extract the list tables, type them by the landed-record rules
-    (strictly for teams), check them and merge them into the stored player
-    and team staging tables, so crawling the same pages again changes
-    nothing.  Returns one summary row per staging table.
+
+def _line_records(lines: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
+    """Extracted list lines as landed records; page and row order stand in for the order of landing."""
+    return lines.select((F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"), F.col("fetched_at").alias("landed_at"),
+                        _records_json(columns, names).alias("record"))
+
+
+def crawl_season_lists(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> dict[str, DataFrame]:
+    """Merge the season lists of all page sources into player and team staging; the lines set aside, by table.
+
+    The index page of the archive names the seasons and splits, and so the
+    pages that count.  A page fetched several times counts at each time, since
+    it may show only some of the players or teams.  Lines are typed by the rules
+    of landed records, strictly for teams.
     """
-    # The index page is parsed once; both grids read the kept outline.
     index = P.publish(spark, folder, "crawl_index_outline", _index(spark, folder, base_url))
-    wanted = player_grid_from(index, base_url).select("url").unionByName(
-        team_grid_from(index, base_url).select("url")
-    )
-    resolved = A.resolve_pages(spark, wanted, folder)
-    P.publish(spark, folder, "season_crawl_unresolved", resolved.filter(F.col("state") != "ok").select("url", "state"))
-    ok_pages = resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
-
-    # Resolve the pages once and keep them as a table: both grids read it.
-    ok_pages = P.publish(spark, folder, "season_crawl_pages", ok_pages)
-    player_grid = P.publish(spark, folder, "crawl_player_grid_outlines", H.outline_pages(
-        ok_pages.filter(F.col("url").contains("/players/list/")),
-        H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
-    lines, player_rejects = X.player_rows(player_grid)
-    # Page order stands in for landing order: (fetched_at, page, row).
-    player_records = lines.join(player_grid.select("url", "page_id", "fetched_at"), "url").select(
-        (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
-        F.col("fetched_at").alias("landed_at"),
-        _records_json(R.PLAYER_KEYS).alias("record"),
-    )
-    # Land the extracted records first (as the crawler lands JSON), then type the landed table.
-    landed_players = P.publish(spark, folder, "crawl_player_rows", player_records)
-    players = _merge_stored(spark, folder, P.PLAYERS_TABLE, R.type_player_records(landed_players), S.merge_players)
-
-    team_grid = P.publish(spark, folder, "crawl_team_grid_outlines", H.outline_pages(
-        ok_pages.filter(F.col("url").contains("/teams/list/")),
-        H.stats_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
-    tlines, team_rejects = X.team_rows(team_grid)
-    team_records = tlines.join(team_grid.select("url", "page_id", "fetched_at"), "url").select(
-        (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
-        F.col("fetched_at").alias("landed_at"),
-        _records_json(R.TEAM_COLUMNS, R.TEAM_SITE_KEYS).alias("record"),
-    )
-    landed_teams = P.publish(spark, folder, "crawl_team_rows", team_records)
-    typed_teams = R.type_team_records(landed_teams, keep_raw=True)
-    P.publish(spark, folder, "crawl_" + P.TEAMS_TABLE + "_quarantine", R.team_record_rejects(typed_teams))
-    teams = _merge_stored(spark, folder, P.TEAMS_TABLE, typed_teams.drop("raw_record"), S.merge_teams)
+    grids = {
+        "player_grid": (feeds.PLAYERS, player_grid_from(index, base_url), X.player_rows, R.PLAYER_KEYS, R.PLAYER_KEYS, R.type_player_records),
+        "team_grid": (feeds.TEAMS, team_grid_from(index, base_url), X.team_rows, R.TEAM_COLUMNS, R.TEAM_SITE_KEYS,
+                      lambda rows: R.type_team_records(rows, keep_raw=True)),
+    }
+    wanted = reduce(DataFrame.unionByName, [grid.select("url") for _, grid, *_ in grids.values()])
+    states = A.page_states(spark, wanted, folder)
+    P.publish(spark, folder, "season_crawl_unresolved", states.filter(F.col("state") != "ok").select("url", "state"))
+    set_aside = {}
+    for kind, (table, grid, extract, columns, names, typed) in grids.items():
+        parts = []
+        for archive in (a for a in feeds.PAGE_SOURCES if has_table(spark, folder, a)):
+            pages = outlines(spark, folder, kind, archive).join(grid.select("url").distinct(), "url", "left_semi")
+            lines, unlinked = extract(pages, ("url", "page_id", "fetched_at"))
+            feed = _bring(spark, folder, table, archive, _line_records(lines, columns, names), typed)
+            rejects = feed.rejects()
+            reason = F.concat_ws(" ", *[c for c in ("reason", "column", "text") if c in rejects.columns])
+            parts += [rejects.select("row_id", reason.alias("reason"), F.lit(archive).alias("source")),
+                      unlinked.select((F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"), F.lit("no link").alias("reason"), F.lit(archive).alias("source"))]
+        set_aside[table.name] = P.publish(spark, folder, f"{table.name}_set_aside_by_crawl", reduce(DataFrame.unionByName, parts))
+        feeds.publish_merged(spark, folder, table)
+    return set_aside
+
+
+def season_stats_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Season statistics from fetched pages into staging: rows stored and lines rejected per table.
+
+    Crawling the same pages again changes nothing.
+    """
+    rejects = crawl_season_lists(spark, folder, base_url)
+    return _summary(spark, [(name, staging_rows(spark, folder, name), rejected.select("source", "row_id").distinct()) for name, rejected in rejects.items()])
+
+
+def season_stats_sync(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Season statistics of all sources in one player and one team table, one row per key and metric.
 
-    team_quarantine = staging_rows(spark, folder, "crawl_" + P.TEAMS_TABLE + "_quarantine").select("row_id").distinct()
-    return _summary(spark, [
-        (P.PLAYERS_TABLE, players, player_rejects),
-        (P.TEAMS_TABLE, teams, team_rejects.select("url").unionByName(
-            team_quarantine.select(F.col("row_id").cast("string").alias("url")))),
-    ])
+    Landed records and fetched pages apply in time order.  Each value comes
+    with the source and time of the record that it is from.
+    """
+    P.player_stats_refresh(spark, folder)
+    P.team_stats_refresh(spark, folder)
+    if has_table(spark, folder, A.ARCHIVE):
+        crawl_season_lists(spark, folder, base_url)
+    metrics = [(feeds.PLAYERS, [c for c in R.PLAYER_KEYS if c not in R.PLAYER_TEXT]), (feeds.TEAMS, R.TEAM_METRICS)]
+    return reduce(DataFrame.unionByName, [feeds.long_form(staging_rows(spark, folder, t.name), t, m) for t, m in metrics])
 
 
 def staging_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -335,90 +305,51 @@ def staging_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _summary(spark: SparkSession, parts: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """``table, rows, rejected_rows`` for each staging table written by a crawl."""
-    tagged = None
-    for name, stored, rejected in parts:
-        t = stored.select(F.lit(name).alias("table"), F.lit(1).alias("stored")).unionByName(
-            rejected.select(F.lit(name).alias("table"), F.lit(0).alias("stored")))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    names = spark.createDataFrame([(n,) for n, _, _ in parts], "table string")
-    counts = tagged.groupBy("table").agg(
-        F.sum("stored").alias("rows"), F.count_if(F.col("stored") == 0).alias("rejected_rows"))
-    return names.join(counts, "table", "left").select(
-        "table", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        F.coalesce("rejected_rows", F.lit(0)).cast("long").alias("rejected_rows"))
+    counts = [stored.agg(F.count("*").alias("rows")).crossJoin(rejected.agg(F.count("*").alias("rejected_rows")))  # one row each
+              .select(F.lit(name).alias("table"), "rows", "rejected_rows") for name, stored, rejected in parts]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def tournament_games_crawl(spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Match lists, series and games from archived pages into staging.
 
-    Seeds with the staged tournament names, resolves their match list pages,
-    extracts and types the series rows and inserts the new ones into the
-    stored match staging table, with the best-of count printed on a series'
-    summary page where the archive has one; then resolves the series' game
-    pages, extracts team sides (score boxes, objectives, draft) and player
-    lines and merges them into the stored game staging tables.  Returns one
-    summary row per table.
+    Seeds with the staged tournament names, finds their match list pages,
+    extracts and types the series rows and inserts the new ones, with the
+    best-of count printed on a series' summary page where the archive has one;
+    then finds the series' game pages, extracts team sides (score boxes,
+    objectives, draft) and player lines and merges them into the game staging
+    tables.  Returns one summary row per table; rejected rows are wanted pages
+    without a good fetch.
     """
-    wanted = P.tournament_page_urls(spark, folder, base_url).select("url")
-    resolved = A.resolve_pages(spark, wanted, folder)
-    ok_lists = resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
-    # Outlines feed several extractors: parse once and keep them as a table.
-    lists = P.publish(spark, folder, "crawl_match_list_outlines", H.outline_pages(
-        ok_lists, H.match_table_outline, H.GRID_TYPE, keep=("page_id", "url", "fetched_at")))
-    series = X.match_rows(lists, base_url)
-    summaries = A.resolve_pages(spark, series.select(F.col("match_url").alias("url")), folder).filter(F.col("state") == "ok")
-    printed = X.best_of_printed(H.outline_pages(summaries, H.summary_outline, H.SUMMARY_TYPE, keep=("url",)))
-    series = series.withColumnRenamed("bo", "_inferred").join(printed, "match_url", "left").withColumn(
-        "bo", F.coalesce("bo", "_inferred"))
-    keyed = lists.select("page_id", "fetched_at",
-                         F.regexp_extract("url", r"/tournament-matchlist/(.*)/$", 1).alias("tournament"))
-    series_records = series.join(keyed, "tournament").select(
-        (F.col("page_id") * 100000 + F.col("row_pos")).alias("row_id"),
-        F.col("fetched_at").alias("landed_at"),
-        F.to_json(F.struct(
-            "match_name", "tournament", "match_url", "team1", "team2", "winner", "loser", "score",
-            "match_type", "patch", "date", F.col("bo").alias("BO"), "game_urls",
-        )).alias("record"),
-    )
-    landed_series = P.publish(spark, folder, "crawl_match_rows", series_records)
-    crawled = R.type_match_records(landed_series)
-    matches = _merge_stored(spark, folder, P.MATCHES_TABLE, crawled, S.insert_matches)
+    def unresolved(wanted: DataFrame, name: str) -> DataFrame:
+        states = A.page_states(spark, wanted, folder)
+        return P.publish(spark, folder, name, states.where("state <> 'ok'").select("url", "state"))
+
+    wanted = P.tournament_page_urls(spark, folder, base_url).select("url").distinct()
+    lists = latest_outlines(spark, folder, "match_list").join(wanted, "url", "left_semi")
+    printed = X.best_of_printed(latest_outlines(spark, folder, "summary"))
+    series = X.match_rows(lists, base_url).withColumnRenamed("bo", "_inferred").join(printed, "match_url", "left")
+    fetched = lists.select("page_id", "fetched_at", F.regexp_extract("url", r"/tournament-matchlist/(.*)/$", 1).alias("tournament"))
+    # Both the stored series and the wanted games come from these rows.
+    series = P.publish(spark, folder, "crawled_series", series.withColumn("BO", F.coalesce("bo", "_inferred")).join(fetched, "tournament"))
+    fields = ["match_name", "tournament", "match_url", "team1", "team2", "winner", "loser", "score", "match_type", "patch", "date", "BO", "game_urls"]
+    _bring(spark, folder, feeds.MATCHES, A.ARCHIVE, _line_records(series, fields, fields), R.type_match_records)
 
     # A stored series never changes, so the games of one first stored unfinished are found on its newer row.
-    game_wanted = crawled.select(F.explode("game_urls").alias("url"))
-    games_resolved = A.resolve_pages(spark, game_wanted, folder)
-    ok_games = games_resolved.filter(F.col("state") == "ok").select("page_id", "url", "fetched_at", "body")
-    games = P.publish(spark, folder, "crawl_game_outlines", H.outline_pages(
-        ok_games, H.game_outline, H.GAME_TYPE, keep=("page_id", "url", "fetched_at")))
-    sides = X.team_game_sides(games).join(X.objectives(games), ["game_url", "side"]).join(
-        X.draft(games), ["game_url", "side"]
-    ).join(games.select(F.col("url").alias("game_url"), "page_id", "fetched_at"), "game_url")
-    team_rows = sides.select(
-        F.col("page_id").alias("row_id"), F.col("fetched_at").alias("landed_at"), *R.TEAM_GAME_COLUMNS
-    )
-    landed_sides = P.publish(spark, folder, "crawl_team_game_rows", team_rows)
-    team_games = _merge_stored(spark, folder, P.TEAM_GAMES_TABLE, landed_sides, S.merge_team_games)
-
-    numbers = crawled.select(F.posexplode("game_urls").alias("i", "game_url")).groupBy("game_url").agg(
-        (F.min("i") + 1).cast("int").alias("game_number")
-    )
-    lines = X.player_lines(games).join(numbers, "game_url", "left").join(
-        games.select(F.col("url").alias("game_url"), "page_id", "fetched_at"), "game_url"
-    )
-    player_rows = lines.select(
-        (F.col("page_id") * 100000 + F.col("row_pos") * 2 + F.when(F.col("team_side") == "red", 1).otherwise(0))
-        .alias("row_id"),
-        F.col("fetched_at").alias("landed_at"), *R.PLAYER_GAME_COLUMNS,
-    )
-    landed_lines = P.publish(spark, folder, "crawl_player_game_rows", player_rows)
-    player_games = _merge_stored(spark, folder, P.PLAYER_GAMES_TABLE, landed_lines, S.merge_player_games)
-
-    unresolved = games_resolved.filter(F.col("state") != "ok").select("url")
-    return _summary(spark, [
-        (P.MATCHES_TABLE, matches, resolved.filter(F.col("state") != "ok").select("url")),
-        (P.TEAM_GAMES_TABLE, team_games, unresolved),
-        (P.PLAYER_GAMES_TABLE, player_games, unresolved),
-    ])
+    numbers = series.select(F.posexplode("game_urls").alias("i", "game_url")).groupBy("game_url").agg((F.min("i") + 1).cast("int").alias("game_number"))
+    games = latest_outlines(spark, folder, "game").join(numbers.select(F.col("game_url").alias("url")), "url", "left_semi")
+    fetched = games.select(F.col("url").alias("game_url"), "page_id", F.col("fetched_at").alias("landed_at"))
+    sides = X.team_game_sides(games).join(X.objectives(games), ["game_url", "side"]).join(X.draft(games), ["game_url", "side"])
+    _bring(spark, folder, feeds.TEAM_GAMES, A.ARCHIVE, sides.join(fetched, "game_url").select(
+        F.col("page_id").alias("row_id"), "landed_at", *R.TEAM_GAME_COLUMNS))
+    lines = X.player_lines(games).join(numbers, "game_url", "left").join(fetched, "game_url")
+    place = F.col("page_id") * 100000 + F.col("row_pos") * 2 + F.when(F.col("team_side") == "red", 1).otherwise(0)
+    _bring(spark, folder, feeds.PLAYER_GAMES, A.ARCHIVE, lines.select(place.alias("row_id"), "landed_at", *R.PLAYER_GAME_COLUMNS))
+
+    no_list = unresolved(wanted, "unresolved_match_lists")
+    no_game = unresolved(numbers.select(F.col("game_url").alias("url")), "unresolved_games")
+    return _summary(spark, [(table.name, feeds.publish_merged(spark, folder, table), missing) for table, missing in
+                            ((feeds.MATCHES, no_list), (feeds.TEAM_GAMES, no_game), (feeds.PLAYER_GAMES, no_game))])
 
 
 # ---------------------------------------------------------------------------

@@ -4,21 +4,25 @@ A fetch is *good* when its status is 200 and its body is neither NULL nor
 empty.  For each URL the page to use is its latest good fetch (ties: larger
 ``page_id``).
 
-Bodies are the heavy column.  They are read once, by the scan that feeds the
-parse stage (the kind filter and ``status = 200`` are pushed down into
-Parquet), and the latest copy of each URL is chosen afterwards among the
-outlines, which are small.  HTML bodies therefore never cross a shuffle.
+Bodies are the heavy column.  Extractors work on stored outlines (see
+``plans.parsed``), and pages are chosen on the light columns, so a body that
+nobody asked for never leaves the scan that reads it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftstats.functions.scores import DEFAULT_BASE_URL
+from riftstats.sources.store import cut_lineage
 from riftstats.sources.tables import read_table
 
 ARCHIVE = "web_archive"
+#: Ids of chosen pages that one scan gets: 8 bytes each and their URL.
+CHOSEN_AT_ONCE = 500_000
 
 GAME = "game"
 SUMMARY = "summary"
@@ -47,14 +51,6 @@ def is_good(status: Column, body: Column) -> Column:
     return (status == 200) & body.isNotNull() & (body != "")
 
 
-def good_pages(spark: SparkSession, folder: str, url_filter: Column) -> DataFrame:
-    """Good fetches of the URLs that pass ``url_filter``: ``page_id, url, fetched_at, body``."""
-    pages = read_table(spark, folder, ARCHIVE, "page_id", "url", "status", "body", "fetched_at")
-    return pages.filter(url_filter & is_good(F.col("status"), F.col("body"))).select(
-        "page_id", "url", "fetched_at", "body"
-    )
-
-
 def latest_outline(outlined: DataFrame) -> DataFrame:
     """``page_id, url, fetched_at, outline`` of the latest fetch of each URL among outlined good fetches."""
     best = outlined.groupBy("url").agg(
@@ -96,26 +92,41 @@ def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resolve_pages(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFrame:
-    """Join wanted URLs to the archive: state ok (with the latest good copy), failed or missing.
+def page_states(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFrame:
+    """``url, state, page_id`` of every wanted URL: ok (with its latest good fetch), failed or missing.
 
-    ``wanted`` has a ``url`` column.  The archive is semi-joined to the
-    wanted URLs first, so only their bodies are read past the join.  The
-    result is ``url, state, page_id, body, fetched_at``.
+    Bodies are looked at where they are read and left there.
     """
-    wanted = wanted.select("url").distinct()
     pages = read_table(spark, folder, ARCHIVE, "page_id", "url", "status", "body", "fetched_at")
-    fetched = pages.join(wanted, "url", "left_semi")
-    good = fetched.filter(is_good(F.col("status"), F.col("body")))
-    best = good.groupBy("url").agg(
-        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
-    )
-    best_pages = good.select("page_id", "body", "fetched_at").join(best, "page_id")
-    seen = fetched.select("url").distinct().withColumn("_seen", F.lit(True))
-    out = wanted.join(seen, "url", "left").join(best_pages, "url", "left")
-    state = (
-        F.when(F.col("page_id").isNotNull(), F.lit("ok"))
-        .when(F.col("_seen"), F.lit("failed"))
-        .otherwise(F.lit("missing"))
-    )
-    return out.select("url", state.alias("state"), "page_id", "body", "fetched_at")
+    fetches = pages.select("url", F.when(is_good(F.col("status"), F.col("body")), F.struct("fetched_at", "page_id")).alias("good"))
+    fetched = fetches.groupBy("url").agg(F.max("good.page_id").isNotNull().alias("ok"), F.max("good").alias("good"))
+    state = F.when(F.col("ok"), "ok").when(F.col("ok").isNotNull(), "failed").otherwise("missing")
+    return wanted.select("url").distinct().join(fetched, "url", "left").select("url", state.alias("state"), F.col("good.page_id").alias("page_id"))
+
+
+def with_bodies(spark: SparkSession, chosen: DataFrame, folder: str, at_once: int = CHOSEN_AT_ONCE) -> DataFrame:
+    """``chosen`` rows with the ``body`` of their ``page_id``.
+
+    Only bodies of chosen pages leave the scan.  The ids are sent to it in
+    ranges of about ``at_once``; page ids grow with the archive, so each range
+    reads its own part of the files.
+    """
+    ids = cut_lineage(chosen.where("page_id is not null"))
+    parts = -(-ids.count() // at_once)
+    bounds = ids.approxQuantile("page_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    edges = [None, *sorted({int(b) for b in bounds}), None]
+    pages, found = read_table(spark, folder, ARCHIVE, "page_id", "body"), []
+    for low, high in zip(edges, edges[1:]):
+        inside = F.lit(True)
+        if low is not None:
+            inside &= F.col("page_id") > low
+        if high is not None:
+            inside &= F.col("page_id") <= high
+        found.append(pages.where(inside).join(F.broadcast(ids.where(inside)), "page_id"))
+    bodies = reduce(DataFrame.unionByName, found).select(*chosen.columns, "body")
+    return bodies.unionByName(chosen.where("page_id is null").withColumn("body", F.lit(None).cast("string")))
+
+
+def resolve_pages(spark: SparkSession, wanted: DataFrame, folder: str) -> DataFrame:
+    """``url, state, page_id, body`` of every wanted URL; only an ok one has a page, its latest good copy."""
+    return with_bodies(spark, page_states(spark, wanted, folder), folder)
