@@ -1,18 +1,19 @@
 """Restartable Structured Streaming refreshes.
 
 Landed tables are read as file streams: every new Parquet file under the
-landing folder is a new piece of input.  Each micro-batch is merged into a
-versioned staging table inside ``foreachBatch``:
+landing folder is a new piece of input.  Spark's stateful aggregation keeps one
+merged row per key in a state store on the executors' disks, and each
+micro-batch gives the keys that it changed:
 
-* the batch's merged state is written as version ``batch_id + 1`` and
-  published last, so a reader never sees a half-applied batch;
-* the stream's checkpoint records which files were consumed, so a restart
-  resumes after the last applied batch;
-* a retried batch rebuilds the same version from the version before it, and
-  merges are idempotent, so retries and replays change nothing.
+* they are written as version ``batch_id + 1`` of a table whose versions hold
+  only changes, and published last, so a reader never sees a half-applied batch;
+* the stream's checkpoint holds the state and which files were consumed, so a
+  restart resumes after the last applied batch;
+* a retried batch finds its version published and writes nothing.
 
 Merges are order-independent (see ``operators.merge``), so the result does
-not depend on how the input is cut into batches or where a stop falls.
+not depend on how the input is cut into batches or where a stop falls, and the
+merge of all changes is the current table.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from riftstats.operators.merge import FIRST_SEQ, combine_states, merge_by_key, s
 from riftstats.sources.store import VersionedTable, workspace
 from riftstats.sources.tables import read_table
 
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # De-duplication state is kept for keys first seen at most this long before
 # the latest landing; a copy landing later than that would count again.
 DEDUP_RETENTION_DAYS = 400
@@ -65,16 +68,23 @@ def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], check
     query.awaitTermination()
 
 
-# ---------------------------------------------------------------------------
-# Player season lines
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose streams keep their state on disk instead of in memory."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    return session
 
 
-def merge_player_batch(batch: DataFrame, batch_id: int, target: VersionedTable) -> None:
-    """Type one batch of landed player records and publish the merged state as ``batch_id + 1``."""
-    version = batch_id + 1
-    state = _state_before(target, version)
-    merged = S.merge_players(R.type_player_records(batch), state)
-    target.publish(merged, version)
+def publish_changes(merged: DataFrame, target: VersionedTable, checkpoint: str) -> None:
+    """Publish the keys that each available micro-batch changes in the streaming aggregation ``merged``, then stop."""
+    query = (merged.writeStream.outputMode("update")
+             .foreachBatch(lambda changed, batch_id: None if target.publish(changed, batch_id + 1) else None)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+# ---------------------------------------------------------------------------
+# Player season lines
 
 
 def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None,
@@ -84,13 +94,13 @@ def incremental_refresh(spark: SparkSession, folder: str, root: str | None = Non
     After the whole table is consumed the staging table equals a full
     refresh over all records; re-running with nothing new changes nothing.
     """
-    root = root or f"{workspace(spark, folder)}/streams/incremental_refresh"
+    root = root or f"{workspace(spark, folder)}/streams/player_lines"
     target = VersionedTable(spark, root, "players_staging")
-    stream = landed_stream(spark, folder, "player_rows", max_files_per_trigger).select(*["row_id", "landed_at", "record"])
-    run_stream(stream, lambda df, i: merge_player_batch(df, i, target), f"{root}/_checkpoint")
+    stream = landed_stream(stateful_session(spark), folder, "player_rows", max_files_per_trigger).select("row_id", "landed_at", "record")
+    publish_changes(S.merge_players(R.type_player_records(stream)), target, f"{root}/_checkpoint")
     if not target.exists():
         return spark.createDataFrame([], R.PLAYER_SCHEMA)
-    return target.read().select(*R.PLAYER_KEYS)
+    return combine_states([target.read_all()], R.PLAYER_KEY, R.PLAYER_UPDATED, R.PLAYER_FROZEN).select(*R.PLAYER_KEYS)
 
 
 # ---------------------------------------------------------------------------
