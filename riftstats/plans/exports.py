@@ -8,7 +8,10 @@ empty field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftstats.functions.text import UNSAFE_FILE_CHARS, sanitize_file_name
@@ -16,7 +19,7 @@ from riftstats.operators import extract as X
 from riftstats.operators import records as R
 from riftstats.plans import pages as PG
 from riftstats.plans import staging as P
-from riftstats.sources.store import VersionedFolder, list_file_names, workspace
+from riftstats.sources.store import VersionedFolder, place_folder, workspace
 from riftstats.sources.tables import read_table
 
 CSV_OPTIONS = {
@@ -63,39 +66,30 @@ def read_raw_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def raw_json_write(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """Replace the raw snapshot of one landing day with that day's player records, and read it back.
 
-    The snapshot folder of a day is versioned: each write publishes a new
-    version, which replaces the previous one for readers.  A second copy of
-    the snapshot is kept beside it.  Without ``day`` the latest landing day
-    is used.
+    The day's folder holds the new snapshot alone; an earlier one moves out of
+    the way, to ``replaced``.  A second copy is kept under ``copies``.  Without
+    ``day`` the latest landing day is used.
     """
     rows = read_table(spark, folder, "player_rows", "row_id", "landed_at", "record")
     if day is None:
         latest = rows.agg(F.max(F.to_date("landed_at")).alias("d")).first()["d"]
         day = str(latest) if latest is not None else "1970-01-01"
     records = rows.filter(F.to_date("landed_at") == F.lit(day).cast("date")).select("row_id", "record")
-    base = f"{workspace(spark, folder)}/raw"
-    snapshot = VersionedFolder(spark, f"{base}/player_rows", f"day={day}")
-    version = snapshot.next_version()
-    attempt = snapshot.new_attempt(version)
-    write_raw_snapshot(records, attempt)
-    snapshot.mark_published(version, attempt)
-    copy = VersionedFolder(spark, f"{base}/copies/player_rows", f"day={day}")
-    copy_version = copy.next_version()
-    copy_attempt = copy.new_attempt(copy_version)
-    write_raw_snapshot(read_raw_snapshot(spark, attempt), copy_attempt)
-    copy.mark_published(copy_version, copy_attempt)
-    return read_raw_snapshot(spark, snapshot.current_path())
+    base, run = f"{workspace(spark, folder)}/raw", uuid.uuid4().hex
+    snapshot = f"{base}/player_rows/day={day}"
+    write_raw_snapshot(records, f"{base}/written/{run}")
+    place_folder(spark, f"{base}/written/{run}", snapshot, f"{base}/replaced/{run}")
+    write_raw_snapshot(read_raw_snapshot(spark, snapshot), f"{base}/written/{run}-copy")
+    place_folder(spark, f"{base}/written/{run}-copy", f"{base}/copies/player_rows/day={day}", f"{base}/replaced/{run}-copy")
+    return read_raw_snapshot(spark, snapshot)
 
 
 # ---------------------------------------------------------------------------
 # Player CSV export
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 # Quoted empty fields read as this marker first, so they stay apart from NULLs.
@@ -128,18 +122,28 @@ def player_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 # Viewer CSVs, one per tournament
 
 
-def viewer_sheets(cells: DataFrame) -> DataFrame:
-    """Wide sheets from ``tournament, row_pos, label, value`` cells, with the file name.
+def csv_line(values: Column) -> Column:
+    """A list of texts as one CSV line: nulls are empty, and texts that need it are quoted."""
+    def field(v: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when((v == "") | v.rlike('[",\\r\\n]'), quoted).otherwise(v), F.lit(""))
+    return F.array_join(F.transform(values, field), ",")
+
 
-    Columns are the labels in page order; the set of labels is small (the
-    site's table header), so it is gathered to name the pivot columns.
+def viewer_lines(cells: DataFrame) -> DataFrame:
+    """``file_name, tournament, row_pos, value``: the CSV lines of every sheet, its header at row 0.
+
+    A file's columns are ``Player`` and the labels of its own pages in page
+    order, told apart by case.  ``cells`` has ``tournament, row_pos, label,
+    value, label_pos``.
     """
-    order = cells.groupBy("label").agg(F.min(F.struct("label_pos", "label")).alias("_o"))
-    labels = [r["label"] for r in order.orderBy("_o").collect()]
-    labels = ["Player"] + [x for x in labels if x != "Player"]
-    sheet = cells.groupBy("tournament", "row_pos").pivot("label", labels).agg(F.first("value"))
-    safe = F.concat(sanitize_file_name(F.col("tournament")), F.lit(".csv"))
-    return sheet.select(safe.alias(VIEWER_PARTITION), "tournament", "row_pos", *[F.col(f"`{x}`") for x in labels])
+    named = cells.withColumn(VIEWER_PARTITION, F.concat(sanitize_file_name(F.col("tournament")), F.lit(".csv")))
+    first = named.groupBy(VIEWER_PARTITION, "label").agg(F.min(F.struct("label_pos", "label")).alias("at"))
+    headers = first.groupBy(VIEWER_PARTITION).agg(F.transform(F.array_sort(F.collect_list("at")), lambda a: a["label"]).alias("labels"))
+    rows = named.groupBy(VIEWER_PARTITION, "tournament", "row_pos").agg(F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("cells"))
+    lines = rows.join(headers, VIEWER_PARTITION).select(
+        VIEWER_PARTITION, "tournament", "row_pos", csv_line(F.transform("labels", lambda label: F.try_element_at("cells", label))).alias("value"))
+    return lines.unionByName(headers.select(VIEWER_PARTITION, F.lit(None).cast("string").alias("tournament"), F.lit(0).alias("row_pos"), csv_line(F.col("labels")).alias("value")))
 
 
 def tournament_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,75 +151,55 @@ def tournament_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
     Tournaments whose table has no player row get no file; tournaments
     whose names sanitise alike share a file.  Each export is a new version
-    folder: Spark writes one part per file name (rows are grouped by file
-    name first), each part is renamed to ``<name>.csv`` inside the new
-    folder, and the version is published last.  Returns ``file_name,
-    tournament, rows`` per file.
+    folder: Spark writes one part per file name, each part is renamed to
+    ``<name>.csv`` inside the new folder, and the version is published last.
+    Returns ``file_name, tournament, rows`` per file.
     """
-    cells = X.header_cells(PG._tournament_grids(spark, folder))
-    sheets = P.publish(spark, folder, "viewer_sheets", viewer_sheets(cells))
+    lines = P.publish(spark, folder, "viewer_lines", viewer_lines(X.header_cells(PG._tournament_grids(spark, folder))))
     target = VersionedFolder(spark, _exports(spark, folder), "viewer")
     version = target.next_version()
     base = target.new_attempt(version)
-    write_csv(sheets.drop("tournament", "row_pos").repartition(VIEWER_PARTITION), f"{base}/_parts", VIEWER_PARTITION)
-    prefix = f"{VIEWER_PARTITION}="
-    attempt = base.rsplit("/", 1)[-1]
-    for part_dir in list_file_names(spark, f"{base}/_parts"):
-        if not part_dir.startswith(prefix):
-            continue
-        name = _unescape_partition(part_dir[len(prefix):])
-        for part in target.fs.list_files(attempt, "_parts", part_dir):
-            if part.rsplit("/", 1)[-1].startswith("part-"):
-                target.fs.rename(part, f"{base}/{name}")
+    dealt = lines.repartition(VIEWER_PARTITION).sortWithinPartitions(VIEWER_PARTITION, "row_pos", "tournament")
+    dealt.select(VIEWER_PARTITION, "value").write.partitionBy(VIEWER_PARTITION).text(f"{base}/_parts")
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(f"{base}/_parts")
+    for part in parts.select("path").toLocalIterator():
+        name = _unescape_partition(part.path.rsplit("/", 2)[-2].removeprefix(f"{VIEWER_PARTITION}="))
+        target.fs.move(part.path, f"{base}/{name}")
     target.mark_published(version, base)
-    return sheets.groupBy(VIEWER_PARTITION).agg(
-        F.min("tournament").alias("tournament"), F.count("*").alias("rows"))
+    return lines.where("row_pos > 0").groupBy(VIEWER_PARTITION).agg(F.min("tournament").alias("tournament"), F.count("*").alias("rows"))
 
 
 def _unescape_partition(name: str) -> str:
     """Undo the escaping Spark applies to partition folder names (``%XX``)."""
-    out, i = [], 0
-    while i < len(name):
-        if name[i] == "%" and i + 2 < len(name) and all(c in "0123456789ABCDEFabcdef" for c in name[i + 1:i + 3]):
-            out.append(chr(int(name[i + 1:i + 3], 16)))
-            i += 3
-        else:
-            out.append(name[i])
-            i += 1
-    return "".join(out)
-
-
-def _current_viewer_folder(spark: SparkSession, folder: str) -> str | None:
+    return re.sub("%([0-9A-Fa-f]{2})", lambda m: chr(int(m[1], 16)), name)
+
+
+def _viewer_files(spark: SparkSession, folder: str) -> str:
+    """The folder of a new export."""
+    tournament_csv_export(spark, folder)
     return VersionedFolder(spark, _exports(spark, folder), "viewer").current_path()
 
 
-def stored_viewer_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the stored viewer files of the latest export (every entry of its folder)."""
-    current = _current_viewer_folder(spark, folder)
-    return list_file_names(spark, current) if current else []
+def stored_tournaments(spark: SparkSession, files: str) -> DataFrame:
+    """``tournament`` for every CSV file in the folder ``files``; only the listing is read."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(files)
+    return listed.select(F.replace(F.element_at(F.split("path", "/"), -1), F.lit(".csv"), F.lit("")).alias("tournament"))
 
 
 def tournament_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Tournaments that have a viewer CSV, from the stored file names (``.csv`` removed everywhere)."""
-    tournament_csv_export(spark, folder)
-    names = [(n.replace(".csv", ""),) for n in stored_viewer_names(spark, folder) if n.endswith(".csv")]
-    return spark.createDataFrame(names, "tournament string")
+    return stored_tournaments(spark, _viewer_files(spark, folder))
 
 
 def tournament_players(spark: SparkSession, folder: str, tournament: str | None = None) -> DataFrame:
-    """Viewer sheets read from the stored CSVs with inferred types, missing values as empty text.
+    """One tournament's viewer sheet with the types its file suggests; missing texts are empty.
 
-    With ``tournament`` only that tournament's file is read; otherwise every
-    sheet is returned with the name of its file.
+    Missing numbers are null.  Without ``tournament`` the first one by name is
+    read; an unknown one is an error.
     """
-    tournament_csv_export(spark, folder)
-    current = _current_viewer_folder(spark, folder)
-    pattern = "*.csv"
-    if tournament is not None:
-        pattern = tournament.translate({ord(c): "_" for c in UNSAFE_FILE_CHARS}) + ".csv"
-    sheets = read_csv(spark, f"{current}/{pattern}")
-    name = F.regexp_extract(F.input_file_name(), r"([^/]*)\.csv$", 1)
-    return sheets.select(
-        F.url_decode(name).alias("tournament"),
-        *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in sheets.columns],
-    )
+    files = _viewer_files(spark, folder)
+    if tournament is None:
+        tournament = stored_tournaments(spark, files).agg(F.min("tournament")).first()[0] or ""
+    name = tournament.translate({ord(c): "_" for c in UNSAFE_FILE_CHARS}) + ".csv"
+    sheet = read_csv(spark, files + "/" + re.sub(r"([\[\]{}])", r"\\\1", name))
+    return sheet.na.fill("")

@@ -137,13 +137,20 @@ class _Fs:
             return []
         return [s.getPath().toString() for s in self.fs.listStatus(p) if s.isFile()]
 
-    def rename(self, source: str, target: str) -> bool:
-        return bool(self.fs.rename(self._path_cls(source), self._path_cls(target)))
-
-
-def list_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of all entries of ``folder`` (every page of the listing); none if absent."""
-    return _Fs(spark, folder).list_names()
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder; an error if that fails."""
+        if not self.fs.rename(self._path_cls(source), self._path_cls(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+
+def place_folder(spark: SparkSession, written: str, place: str, replaced: str) -> None:
+    """Put the folder ``written`` at ``place``; what was there before moves to the new path ``replaced``."""
+    fs = _Fs(spark, place)
+    for path in (place, replaced):
+        fs.fs.mkdirs(fs._path_cls(path).getParent())
+    if fs.exists():
+        fs.move(place, replaced)
+    fs.move(written, place)
 
 
 class _Versions:
