@@ -11,10 +11,13 @@ from pyspark.sql.types import StringType
 
 from riftstats.functions.text import blank_to_null
 from riftstats.operators import records as R
+from riftstats.operators.ranking import global_rank
 from riftstats.plans import feeds
 from riftstats.plans import pages as PG
 from riftstats.plans import staging as P
 from riftstats.plans import state as ST
+from riftstats.plans import warehouse as W
+from riftstats.plans.staging import GAME_SERIES_SQL, PLAYER_GAME_STATE_SQL, TEAM_GAME_STATE_SQL
 from riftstats.sources import archive as A
 from riftstats.sources.tables import read_table
 
@@ -78,6 +81,22 @@ def tournament_standings(spark: SparkSession, folder: str) -> DataFrame:
     return table.withColumn("place", F.rank().over(order).cast("long"))
 
 
+def roster_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's unbroken spells with a team, in order, with first and last date and games played.
+
+    In a spell, a line's rank among all lines of its player and its rank among
+    those with the same team grow together, so their difference names it.
+    """
+    games = W.game_series(ST.staged_matches(spark, folder)).select("game_url", "match_date", "match_url")
+    stats = W.player_game_stats_fact(ST.staged_player_games(spark, folder), ST.staged_team_games(spark, folder), keep=("game_number",))
+    lines = stats.where("team <> ''").join(games, "game_url").select("player_name", "team", "match_date", "match_url", "game_number", "game_url", "champion")
+    order = [F.col(c) for c in ("match_date", "match_url", "game_number", "game_url", "champion")]
+    ranked = global_rank(global_rank(lines, ["player_name"], order, "place"), ["player_name", "team"], order, "with_team")
+    spells = ranked.groupBy("player_name", "team", (F.col("place") - F.col("with_team")).alias("run")).agg(
+        F.min("place").alias("place"), F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"), F.count_distinct("game_url").alias("games"))
+    return global_rank(spells, ["player_name"], [F.col("place")], "spell").select("player_name", "spell", "team", "first_date", "last_date", "games")
+
+
 def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that the crawls want but the archive does not hold: the work list of the next crawl."""
     matches = PG.extract_matches(spark, folder)
@@ -125,3 +144,22 @@ def daily_refresh(spark: SparkSession, folder: str, start: str = DEFAULT_RUN_STA
             rejected = rejected.select("row_id").distinct()
         report.append(_changes(name, table.key, table.columns, before, after, rejected))
     return reduce(DataFrame.unionByName, report)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what one of these jobs returns.
+
+# Spells of each player with a team: runs of neighbouring lines with the same team.
+ROSTER_HISTORY_SQL = f"""
+WITH lines AS ({PLAYER_GAME_STATE_SQL}), series AS ({GAME_SERIES_SQL}), teams AS (
+  SELECT game_url, side AS team_side, min(team) AS team FROM ({TEAM_GAME_STATE_SQL}) GROUP BY ALL
+), l AS (
+  SELECT player_name, team, game_url, series.s.date AS day,
+    row_number() OVER (PARTITION BY player_name ORDER BY series.s.date, series.s.match_url, game_number, game_url, champion) AS i
+  FROM lines JOIN series USING (game_url) JOIN teams USING (game_url, team_side) WHERE team <> ''
+), marked AS (
+  SELECT *, CASE WHEN lag(team) OVER (PARTITION BY player_name ORDER BY i) = team THEN 0 ELSE 1 END AS starts FROM l
+), numbered AS (SELECT *, sum(starts) OVER (PARTITION BY player_name ORDER BY i) AS spell FROM marked)
+SELECT player_name, CAST(spell AS BIGINT) AS spell, min(team) AS team, arg_min(day, i) AS first_date, arg_max(day, i) AS last_date, count(DISTINCT game_url) AS games
+FROM numbered GROUP BY player_name, spell
+"""
