@@ -18,7 +18,7 @@ from riftstats.sources.store import cut_lineage
 
 BUNDLES = 4096
 #: Parts of a bundle that are numbered on their own.
-CELLS = 8
+CELLS = 32
 _SIZES = ["size", "words", "rows"]
 
 
@@ -37,9 +37,9 @@ def pack_shards(documents: DataFrame, shards: int = 8, key: str = "doc_id", text
     """``key``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every row.
 
     ``size`` is the text's UTF-8 bytes plus 1.  Slots number a shard's rows
-    from 0 without gaps.  Rows with equal texts share a shard, unless they
-    hold more than half a shard's share of the bytes, words or rows: then they
-    are dealt out by key.  A null text counts as empty; null and repeated keys
+    from 0 without gaps.  Rows with equal texts share a shard, unless they do
+    not fit in one, holding more than its share of all bytes, words or rows: then
+    they are dealt out by key.  A null text counts as empty; null and repeated keys
     are kept; other columns are not read.
     """
     body = F.coalesce(documents[text], F.lit(""))
@@ -48,10 +48,10 @@ def pack_shards(documents: DataFrame, shards: int = 8, key: str = "doc_id", text
         F.regexp_count(body, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"), F.lit(1).cast("long").alias("rows"),
         F.xxhash64(body, F.octet_length(body)).alias("group"), F.xxhash64(documents[key].cast("string")).alias("deal")))
     total = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _SIZES]).first()
-    # At most 2 * shards groups can pass this for each of the three measures.
+    # Fewer groups than shards can pass this for each of the three measures.
     large = F.lit(False)
     for c in _SIZES:
-        large = large | (F.sum(c) > total[c] / (2 * shards))
+        large = large | (F.sum(c) > total[c] / shards)
     groups = [r.group for r in rows.groupBy("group").agg(large.alias("large")).where("large").select("group").collect()]
     bundle = F.pmod(F.when(F.col("group").isin(groups), F.xxhash64("group", "deal")).otherwise(F.col("group")), F.lit(BUNDLES))
     rows = rows.withColumn("bundle", bundle.cast("int")).withColumn("cell", F.pmod("deal", F.lit(CELLS)).cast("int"))
