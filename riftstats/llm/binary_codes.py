@@ -56,8 +56,10 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_i
     """
     def task(batches: Iterator[pa.RecordBatch], ids: np.ndarray, wanted: np.ndarray) -> Best:
         best, dimensions = Best(len(ids), k, np.float64), wanted.shape[1]
-        turned = wanted @ rotation(dimensions)
-        size = np.linalg.norm(wanted, axis=1)
+        # Estimates are for queries and vectors of length 1 at most, so that extreme ones stay finite.
+        scale = np.abs(wanted).max(axis=1)
+        size = np.linalg.norm(wanted / scale[:, None], axis=1) * scale
+        turned = (wanted / size[:, None]) @ rotation(dimensions)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -65,6 +67,8 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_i
             length, alignment = np.asarray(batch.column("length")), np.asarray(batch.column("alignment"))
             code = np.frombuffer(b"".join(batch.column("code").to_pylist()), dtype=np.uint8).reshape(len(own), -1)
             signs = np.unpackbits(code, axis=1, count=dimensions).astype(np.float32) * 2 - 1
+            longest = length.max()
+            length = length / longest
             factor = (length / alignment / np.sqrt(dimensions)).astype(np.float32)
             error = length * np.sqrt(np.maximum(1 - alignment**2, 0)) / alignment / np.sqrt(max(dimensions - 1, 1)) * BOUND_WIDTH
             for start in range(0, len(ids), QUERY_ROWS):
@@ -78,7 +82,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_i
                         least = exact[-k] if len(exact) >= k else -np.inf
                     else:
                         least = best.score[i, -1]
-                    near = np.flatnonzero(row + error * size[i] >= least)
+                    near = np.flatnonzero(row + error >= least / size[i] / longest)
                     near = near[own[near] != ids[i]]
                     if len(near):
                         best.add(i, own[near], values[near] @ wanted[i])
