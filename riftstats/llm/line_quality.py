@@ -25,9 +25,10 @@ from pyspark.sql.types import StructField, StructType
 from riftstats.llm.arrow_text import byte_bounded, flat_bytes, rest_of, word_hashes, words
 from riftstats.llm.sampling import bounded_sample
 
-#: Bounds of the training sample: documents, and lines of each.
+#: Documents in the training sample at most.
 TRAINING_DOCUMENTS = 4000
-TRAINING_LINES = 32
+#: Training takes longer documents as several chains of so many lines.
+CHAIN_LINES = 64
 BATCH_BYTES = 4 << 20
 N_MEASURES = 8
 
@@ -165,10 +166,10 @@ def fit_line_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_bounded(batches, "text", BATCH_BYTES):
             measures, lengths, rows = line_measures(batch.column("text"))
-            cuts = [slice(a, min(b, a + TRAINING_LINES)) for a, b in zip(rows[:-1], rows[1:], strict=True)]
+            cuts = [slice(a, b) for a, b in zip(rows[:-1], rows[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").cast(pa.string()), batch.column("label"),
-                 pa.array([np.column_stack([measures[c], lengths[c]]).tobytes() for c in cuts], pa.binary())],
+                 pa.array([np.column_stack([measures[c], lengths[c]]).astype(np.float32).tobytes() for c in cuts], pa.binary())],
                 names=["key", "label", "lines"],
             )
 
@@ -178,23 +179,24 @@ def fit_line_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id
     sample = sorted(sample, key=lambda r: (r.key, r.lines))
     good = np.array([r.label == 1 for r in sample], dtype=bool)
     prior = float(good.mean()) if len(good) else 0.5
-    lines = [np.frombuffer(r.lines, dtype=float).reshape(-1, 3 * N_MEASURES + 1) for r in sample]
+    lines = [np.frombuffer(r.lines, dtype=np.float32).astype(float).reshape(-1, 3 * N_MEASURES + 1) for r in sample]
     starts = np.concatenate([[0], np.cumsum([len(x) for x in lines])]).astype(np.int64)
     flat = np.concatenate(lines) if lines else np.zeros((0, 3 * N_MEASURES + 1))
     if not len(flat) or good.all() or not good.any():
         return LineQualityModel(np.zeros(3 * N_MEASURES), np.zeros((2, 2)), 0.0, _log_odds(prior), prior)
     measures, lengths = flat[:, :-1], flat[:, -1]
     document = np.repeat(np.arange(len(good)), np.diff(starts))
+    chains = np.concatenate([*(np.arange(a, b, CHAIN_LINES) for a, b in zip(starts[:-1], starts[1:], strict=True)), starts[-1:]])
     of_bad = ~good[document]
     bad = of_bad.astype(float)
     for _ in range(2):
-        weights, change = _fit_field(measures, bad, starts)
+        weights, change = _fit_field(measures, bad, chains)
         alone = measures @ weights
         worst = np.full(len(good), -np.inf)
         np.maximum.at(worst, document, alone)
         bad = (of_bad & ((alone > -3) | (alone == worst[document]))).astype(float)
-    weights, change = _fit_field(measures, bad, starts)
-    share = _weighted_means(bad_line_odds(measures @ weights, change, starts)[0], lengths, starts, np.nan)
+    weights, change = _fit_field(measures, bad, chains)
+    share = _weighted_means(bad_line_odds(measures @ weights, change, chains)[0], lengths, starts, np.nan)
     known = ~np.isnan(share)
     slope, offset = _fit_line(share[known], good[known].astype(float))
     return LineQualityModel(weights, change, slope, offset, prior)
