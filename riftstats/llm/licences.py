@@ -9,6 +9,7 @@ only if the words also hold most of a notice of that family.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +24,17 @@ from riftstats.llm.sampling import bounded_sample
 
 #: Usual notices of each licence family.
 NOTICES = {
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", "This project is available under the Apache 2.0 license"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "Released under the BSD License", "SPDX-License-Identifier: BSD-3-Clause"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc0": ["Dedicated to the public domain under CC0 1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"],
+    "epl": ["Licensed under the Eclipse Public License, version 2.0", "under the terms of the Eclipse Public License v. 2.0", "SPDX-License-Identifier: EPL-2.0"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     "lgpl": ["Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0-or-later"],
     "mit": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"],
@@ -36,8 +42,10 @@ NOTICES = {
     "reserved": ["Copyright. All rights reserved", "No part of this work may be reproduced without written permission"],
 }
 UNKNOWN = "unknown"
-#: Bound of the training sample of corpus documents, and lines taken from each.
-TRAINING_DOCUMENTS, TRAINING_LINES = 1000, 4
+#: Documents in the training sample at most.
+TRAINING_DOCUMENTS = 400
+#: Words that turn a notice round when they stand inside it or up to so many words before it.
+NEGATIONS, WORDS_BEFORE = ("not", "never", "longer", "cannot"), 4
 BATCH_BYTES = 4 << 20
 LONGEST_GRAM = 3
 #: Least probability of a family, and least part of a notice's word pairs that a window must hold.
@@ -57,6 +65,13 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return maybe[known[place] == hashes[maybe]]
 
 
+def _words_of(texts: tuple[str, ...]) -> np.ndarray:
+    """The hashes of some single words."""
+    data, offsets = flat_bytes(pa.array(texts))
+    first, end, _ = words(data, offsets)
+    return word_hashes(data, first, end, lower=True)
+
+
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, row and length of every word n-gram."""
     data, offsets = flat_bytes(column)
@@ -101,16 +116,25 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train_licences(documents: DataFrame, key: str = "doc_id", text: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> LicenceModel:
-    """Train on varied notices and on lines of at most ``max_documents`` documents, chosen by a hash of their key."""
+    """Train on varied notices and on all lines of at most ``max_documents`` documents, chosen by a hash of their key.
+
+    Notices that name some other licence in the same words are examples of the
+    unknown class.
+    """
     chance = np.random.default_rng(11)
     rows = documents.select(documents[key].cast("string").alias("key"), documents[text].alias("body")).where("key is not null")
-    sample = bounded_sample(rows, "key", max_documents).select(F.slice(F.split(F.coalesce("body", F.lit("")), "\n"), 1, TRAINING_LINES).alias("lines")).collect()
+    sample = bounded_sample(rows, "key", max_documents).select(F.split(F.coalesce("body", F.lit("")), "\n").alias("lines")).collect()
     lines = [_plain(line) for row in sample for line in row.lines if not re.search(r"(?i)licen[sc]e|copyright|rights|spdx|\bcc\b", line)]
     families = list(NOTICES)
     notices = [(i, _plain(t)) for i, family in enumerate(families) for t in NOTICES[family]]
     vocabulary = sorted({w for _, t in notices for w in t.split()})
+    used = Counter(w for family in families for w in set(_plain(" ".join(NOTICES[family])).lower().split()))
     examples, labels = [], []
     for i, notice in notices:
+        other = [w if used[w.lower()] > 2 or w.isdigit() else "other" for w in notice.split()]
+        if "other" in other:  # the same words around another name
+            examples += [" ".join(other)] * 12
+            labels += [len(families)] * 12
         for _ in range(40):  # words around a notice, and now and then one missing
             around = [str(w) for w in chance.choice(vocabulary, 4)]
             kept = [w for w in notice.split() if chance.random() > 0.05]
@@ -127,8 +151,8 @@ def train_licences(documents: DataFrame, key: str = "doc_id", text: str = "text"
     present = np.zeros((len(examples), len(grams)), np.float32)
     present[paragraph[known], np.searchsorted(grams, hashes[known])] = 1
     fitted = np.arange(len(examples)) % 4 != 0
-    x, y = present[fitted], np.eye(len(families) + 1)[labels[fitted]]
-    weights, bias = np.zeros((len(grams), y.shape[1])), np.zeros(y.shape[1])
+    x, y = present[fitted], np.eye(len(families) + 1, dtype=np.float32)[labels[fitted]]
+    weights, bias = np.zeros((len(grams), y.shape[1]), np.float32), np.zeros(y.shape[1], np.float32)
     for _ in range(300):
         error = (_softmax(x @ weights + bias) - y) / len(x)
         weights -= 2 * (x.T @ error + 1e-4 * weights)
@@ -185,12 +209,14 @@ def _find_notices(column: pa.Array, model: LicenceModel) -> list[list[dict]]:
     hashes, window, _ = _grams_of_words(names[inside], bounds)
     probability = model.probabilities(hashes, window, len(windows))
     best = probability.argmax(axis=1)
-    taken = np.zeros(len(names), dtype=bool)
+    taken, denied = np.zeros(len(names), dtype=bool), np.isin(names, _words_of(NEGATIONS))
     # The closest notice names its words; others that share them are not reported.
     for i in sorted(range(len(windows)), key=lambda i: (-windows[i][0], -windows[i][1], -probability[i].max(), windows[i][2])):
         match, _, a, b, family, *_ = windows[i]
         if best[i] == family and probability[i, family] >= LEAST_PROBABILITY and not taken[a:b].any():
             taken[a:b] = True
+            if denied[max(a - WORDS_BEFORE, np.searchsorted(paragraph, paragraph[a])) : b].any():
+                continue
             found[row[a]].append({"family": model.families[family], "paragraph": int(number[a]), "probability": float(probability[i, family]), "match": match})
     return [sorted(f, key=lambda x: x["paragraph"]) for f in found]
 
@@ -201,7 +227,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel, key: str = "doc_id"
     A notice may run over several lines of a paragraph, with comment marks
     before them; a line without words ends the paragraph.  ``paragraph`` is the
     number, from 0, of the line on which the notice begins, and ``match`` the
-    part of its word pairs that the text holds.  A null or empty text has no
+    part of its word pairs that the text holds.  A negated notice is none.  A null or empty text has no
     licences.  Null and repeated keys are kept; other columns are not read.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

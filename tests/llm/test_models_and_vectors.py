@@ -103,6 +103,52 @@ def test_wrapped_notices_are_named(spark):
     assert found == {1: [("bsd", 2)], 2: [("gpl", 1)], 3: [("mit", 2)], 4: [("mit", 0), ("cc-by", 1)], 5: []}
 
 
+def test_licences_are_told_apart(spark):
+    # Made-up notices: close relatives, unknown licences in the usual words, and negations.
+    texts = {"Licensed under the GNU Affero General Public License, version 3": ["agpl"], "This work is licensed under the GNU General Public License, version 3": ["gpl"],
+             "Licensed under the Eclipse Public License 2.0": ["epl"], "This Source Code Form is subject to the terms of the Eclipse Public License, v. 2.0": ["epl"],
+             "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
+             "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+             "This software is not licensed under the GNU General Public License, version 3": [], "It is no longer licensed under the GNU General Public License, version 2": [],
+             "Licensed under the Artistic Public License, version 2": [], "Released under the Zlib License": [], "Licensed under the Foo License, Version 2.0": []}
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {list(texts)[r.doc_id]: [x.family for x in r.licences] for r in licences.scan_licences(df, licences.train_licences(df)).collect()}
+    assert found == texts
+
+
+def test_quality_learns_from_lines_far_down(spark):
+    # Made-up texts: bad ones begin with forty good lines.
+    chance = np.random.default_rng(4)
+    nouns = ["rain", "town", "river", "street", "garden", "window", "letter", "summer", "teacher", "market", "bridge", "kitchen"]
+
+    def line(junk):
+        a, b, c = chance.choice(nouns, 3)
+        return f"### $$$ {a.upper()}!!! >>> {chance.integers(99)}% @@ ###" if junk else f"The {a} was near the {b} and they walked to the {c} at night."
+
+    rows = [(i, "\n".join([line(False) for _ in range(40)] + [line(i % 2 == 1) for _ in range(40)])) for i in range(200)]
+    rows += [(1000, "\n".join(line(False) for _ in range(9))), (1001, "\n".join(line(True) for _ in range(9)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    score = {r.doc_id: r.score for r in line_quality.score_quality(docs, line_quality.fit_line_quality(docs, labels)).collect()}
+    assert min(score[1000], score[0]) > 0.7 and max(score[1], score[1001]) < 0.3
+
+
+def test_extreme_vectors_have_neighbours(spark):
+    chance = np.random.default_rng(2)
+    rows = [(i, (v * 10.0 ** chance.integers(-3, 39)).tolist()) for i, v in enumerate(chance.standard_normal((300, 16)))]
+    df, table = spark.createDataFrame(rows, "vec_id long, embedding array<double>"), dict(rows)
+    got = {(r.query_id, r.id) for r in binary_codes.nearest(binary_codes.encode_vectors(df), df.where("vec_id % 20 = 0"), k=5).collect()}
+    want = {(q, i) for q, _, i, _ in brute(table, range(0, 300, 20), 5)}
+    assert len(got & want) >= 0.9 * len(want)
+
+
+def test_a_group_that_fits_stays_in_one_shard(spark):
+    # A tenth of all rows are copies of one text; a shard holds an eighth.
+    packed = packing.pack_shards(spark.createDataFrame([(i, "copy" if i % 10 == 0 else f"{i:04}") for i in range(4000)], "doc_id long, text string")).toPandas()
+    assert packed.groupby("text_crc32")["shard"].nunique().max() == 1
+    assert packed.groupby("shard")["size"].sum().max() < 1.05 * packed.groupby("shard")["size"].sum().min()
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     model = line_quality.fit_line_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
