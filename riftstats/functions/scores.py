@@ -53,13 +53,17 @@ def best_of_from_score(score: Column) -> Column:
     return F.when(readable, F.array_max(ints) * 2 - 1)
 
 
+#: A score that adds up to more games than this is no score: their URLs would not fit in one row.
+MOST_GAMES = 1_000_000
+
+
 def series_game_count(score: Column) -> Column:
-    """Games in a series: the sum of all score parts, or 1 if a part is empty or not an integer."""
+    """Games in a series: the sum of all score parts, or 1 if that cannot be read as a number of games."""
     parts = _parts(score)
     values = F.transform(parts, read_int)
     readable = score.isNotNull() & F.forall(values, lambda v: v.isNotNull())
     total = F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v)
-    return F.when(readable, total).otherwise(F.lit(1))
+    return F.when(readable & (total <= MOST_GAMES), total).otherwise(F.lit(1))
 
 
 def series_game_urls(match_url: Column, score: Column, base_url: str = DEFAULT_BASE_URL) -> Column:

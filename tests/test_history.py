@@ -94,3 +94,10 @@ def test_text_and_urls_follow_their_rules(spark):
     values = ['"\\"u\\""', '"null"', '"None"', '"x"', '[["a"],["b",null]]', "null"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     assert [r[0] for r in df.select(flat_game_urls(F.parse_json("v"))).collect()] == [["u"], [], [], ["x"], ["a", "b"], []]
+
+
+def test_a_huge_score_is_no_number_of_games(spark, tables):
+    url = "https://stats.site.invalid/game/stats/5/page-summary/"
+    rows = [(i, at(1), json.dumps({"match_url": url, "score": score})) for i, score in enumerate(["2147483600 - 0", "2 - 1", "-3 - 1"])]
+    folder = tables("match_rows", rows, "row_id long, landed_at timestamp, record string")
+    assert {r.row_id: len(r.urls) for r in landing.series_game_urls(spark, folder).collect()}[0] == 1
