@@ -46,8 +46,9 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for staging versions, stream checkpoints and exports.
 
     In order: the ``riftstats.storage.dir`` setting, a ``riftstats`` folder
-    under the checkpoint directory, or one under the SQL warehouse directory
-    (where the session keeps its managed tables).
+    under the checkpoint directory, or, in a local session only, one under the
+    SQL warehouse directory.  A cluster without either setting is an error, as
+    its machines would not see each other's files.
     """
     configured = spark.conf.get(STORAGE_SETTING, None)
     if configured:
@@ -55,6 +56,8 @@ def storage_root(spark: SparkSession) -> str:
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/riftstats"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {STORAGE_SETTING} or spark.checkpoint.dir to a folder that all machines share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/riftstats"
 
 
