@@ -8,8 +8,9 @@ the full sets decide.
 
 Nothing here grows with the square of a group.  Documents with equal sets
 count once.  Each list first compares its documents with one leader only.
-Lists whose documents are then still in different groups are compared in
-cells of bounded size, and every such list is.
+Lists whose documents are then still in different groups lose every document
+with too few shingles in other groups to be linked there, so common passages
+alone cost no comparison.  The rest is compared in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ WHOLE = SKETCH * 3 // 4
 LEAST_ESTIMATE = 0.46
 #: Documents compared with one copy of a leader, and documents in one side of a cell.
 LEADER_ROWS, CELL_ROWS = 2000, 1024
-#: Up to this many keys are sent to every task; more are joined by shuffling.
-SENT_KEYS = 100_000
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -103,19 +102,13 @@ def likely(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     return both.where(F.coalesce(common / F.size(union) >= LEAST_ESTIMATE, F.lit(True))).select("a", "b")
 
 
-def _with_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` (one row for each ``key``) with the texts of its keys."""
-    few = wanted.limit(SENT_KEYS + 1).count() <= SENT_KEYS and wanted.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return documents.join(F.broadcast(wanted) if few else wanted, "key")
-
-
 def links_to_leaders(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``a`` (leader), ``b`` whose full sets are similar enough."""
     sizes = pairs.groupBy("a").agg(F.count("*").alias("n")).withColumn("parts", F.ceil(F.col("n") / LEADER_ROWS).cast("int"))
     follow = pairs.join(sizes, "a").select(F.col("b").alias("key"), F.struct("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part")).alias("to"))
     lead = sizes.select(F.col("a").alias("key"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select("key", F.struct(F.col("key").alias("a"), "part").alias("to"))
     wanted = cut_lineage(follow.unionByName(lead).groupBy("key").agg(F.collect_list("to").alias("to")))
-    rows = _with_texts(documents, wanted).select("key", "body", F.explode("to").alias("to")).select("to.a", "to.part", "key", "body")
+    rows = documents.join(wanted, "key").select("key", "body", F.explode("to").alias("to")).select("to.a", "to.part", "key", "body")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, own = None, []
@@ -135,6 +128,35 @@ def links_to_leaders(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long")
 
 
+def undecided(lists: DataFrame) -> DataFrame:
+    """The lists (``value``, ``key``, ``component``) whose documents are in different groups."""
+    apart = lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return lists.join(apart.select("value"), "value")
+
+
+def linkable(documents: DataFrame, open_lists: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The undecided lists, without documents that cannot be linked to another group.
+
+    A linked document shares at least 75 % of its own shingles with the other.
+    So one with fewer shingles that also occur in another group is settled.
+    ``sizes`` has ``key`` and ``n``, the size of a set.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_bounded(batches, "body", BATCH_BYTES):
+            sets = shingle_sets(batch.column("body"))
+            row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), batch.column("component").take(pa.array(row)),
+                                              pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))], names=["key", "component", "shingle"])
+
+    open_documents = cut_lineage(open_lists.select("key", "component").distinct())
+    held = documents.join(open_documents, "key").select("key", "component", "body").mapInArrow(shingles, "key long, component long, shingle long")
+    apart = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    shared = held.join(apart, "shingle", "left_semi").groupBy("key").agg(F.count("*").alias("shared"))
+    # Of several texts under one key, the shortest decides, with the shingles of all.
+    least = sizes.where("n > 0").groupBy("key").agg(F.min("n").alias("n"))
+    return undecided(open_lists.join(shared.join(least, "key").where("100 * shared >= 75 * n").select("key"), "key"))
+
+
 def links_between_groups(documents: DataFrame, open_lists: DataFrame) -> DataFrame:
     """Pairs of groups ``a``, ``b`` with a link, from ``value``, ``key`` and ``component`` of undecided lists."""
     sizes = open_lists.groupBy("value").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("sides"))
@@ -142,7 +164,7 @@ def links_between_groups(documents: DataFrame, open_lists: DataFrame) -> DataFra
     cells = open_lists.join(sizes, "value").select("key", "value", "component", side.alias("own"), F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
     cells = cells.select("key", F.struct("value", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "component").alias("to"))
     wanted = cut_lineage(cells.groupBy("key").agg(F.collect_list("to").alias("to")))
-    rows = _with_texts(documents, wanted).select("body", F.explode("to").alias("to")).select("to.*", "body")
+    rows = documents.join(wanted, "key").select("body", F.explode("to").alias("to")).select("to.*", "body")
 
     def links(cell: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         group, sets = np.array([c for c, _ in cell]), [s for _, s in cell]
@@ -205,8 +227,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     links = links.unionByName(placed.join(several, "key").select(F.col("first").alias("a"), F.col("key").alias("b")))
     groups = connected_components(links, "a", "b")
     grouped = meeting.join(groups, meeting["key"] == groups["node"], "left").select("value", "key", F.coalesce("component", "key").alias("component"))
-    undecided = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("value")
-    open_lists = cut_lineage(grouped.join(undecided, "value"))
+    open_lists = cut_lineage(undecided(grouped))
+    if not open_lists.isEmpty():
+        open_lists = cut_lineage(linkable(texts, open_lists, sketched.select("key", "n")))
     if not open_lists.isEmpty():
         further = links_between_groups(texts, open_lists)
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further), "a", "b")
