@@ -29,8 +29,9 @@ from riftstats.sources.store import cut_lineage
 BATCH_BYTES = 2 << 20
 SHINGLE_WORDS = 5
 #: Values in a sketch, and how many of them two linked documents share at least: 36 are
-#: expected at the lowest similarity that links, less 4.6 standard deviations.
-SKETCH, SHARED = 48, 22
+#: expected at the lowest similarity that links, less 8 standard deviations.  A pair at
+#: just that similarity shares fewer with a chance of 6 in 10**14.
+SKETCH, SHARED = 48, 12
 #: Up to this size every document that may be linked also fits in a sketch, so what both share is known exactly.
 WHOLE = SKETCH * 3 // 4
 #: The same margin for the similarity estimated from a sketch.
@@ -129,9 +130,10 @@ def links_to_leaders(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def undecided(lists: DataFrame) -> DataFrame:
-    """The lists (``value``, ``key``, ``component``) whose documents are in different groups."""
-    apart = lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return lists.join(apart.select("value"), "value")
+    """The lists (``value``, ``key``, ``component``) whose documents are in different groups; of equal lists, one."""
+    members = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y")]
+    apart = lists.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), *members).where("low < high")
+    return lists.join(apart.groupBy("size", "x", "y").agg(F.min("value").alias("value")).select("value"), "value")
 
 
 def linkable(documents: DataFrame, open_lists: DataFrame, sizes: DataFrame) -> DataFrame:

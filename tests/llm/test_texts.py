@@ -130,6 +130,23 @@ def test_short_texts_inside_longer_ones_are_linked(spark):
     assert found.where("component_id <> doc_id - doc_id % 2").isEmpty()
 
 
+def test_common_passages_alone_cost_no_comparison(spark, monkeypatch):
+    compared = []
+    between = near_duplicates.links_between_groups
+    monkeypatch.setattr(near_duplicates, "links_between_groups", lambda texts, lists: compared.append(lists.select("key").distinct().count()) or between(texts, lists))
+    chance, common = random.Random(8), [f"c{i}" for i in range(100)]  # made-up words
+    rows = [(i, " ".join(common + [str(chance.randrange(10**9)) for _ in range(60)])) for i in range(300)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert found.where("not kept").isEmpty() and sum(compared) == 0
+
+
+def test_a_key_with_several_texts_stays_open_if_one_of_them_may_be_linked(spark):
+    texts = spark.createDataFrame([(1, "a b c d e f"), (1, " ".join(f"x{i}" for i in range(90))), (2, "a b c d e f"), (3, "q r s t u")], "key long, body string")
+    lists = spark.createDataFrame([(7, 1, 1), (7, 2, 2), (7, 3, 3)], "value long, key long, component long")
+    sizes = spark.createDataFrame([(1, 2), (1, 86), (2, 2), (3, 1)], "key long, n long")
+    assert {r.key for r in near_duplicates.linkable(texts, lists, sizes).collect()} == {1, 2}
+
+
 def test_odd_rows_have_defined_results(odd):
     rows = {(r.doc_id, r.n_shingles): r for r in near_duplicates.near_duplicates(odd).collect()}
     assert rows[None, 1].kept and rows[13, 1].component_id == 12 and not rows[13, 1].kept
