@@ -15,6 +15,7 @@ alone cost no comparison.  The rest is compared in cells of bounded size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riftstats.llm.arrow_text import byte_bounded, flat_bytes, mix, span_hashes, word_hashes, words
 from riftstats.operators.graph import connected_components
-from riftstats.sources.store import cut_lineage
+from riftstats.sources.store import cut_lineage, storage_root
 
 BATCH_BYTES = 2 << 20
 SHINGLE_WORDS = 5
@@ -103,12 +104,19 @@ def likely(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     return both.where(F.coalesce(common / F.size(union) >= LEAST_ESTIMATE, F.lit(True))).select("a", "b")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder, whose real size then decides how Spark joins it."""
+    path = f"{storage_root(rows.sparkSession)}/near-duplicates-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def links_to_leaders(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``a`` (leader), ``b`` whose full sets are similar enough."""
     sizes = pairs.groupBy("a").agg(F.count("*").alias("n")).withColumn("parts", F.ceil(F.col("n") / LEADER_ROWS).cast("int"))
     follow = pairs.join(sizes, "a").select(F.col("b").alias("key"), F.struct("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part")).alias("to"))
     lead = sizes.select(F.col("a").alias("key"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select("key", F.struct(F.col("key").alias("a"), "part").alias("to"))
-    wanted = cut_lineage(follow.unionByName(lead).groupBy("key").agg(F.collect_list("to").alias("to")))
+    wanted = written(follow.unionByName(lead).groupBy("key").agg(F.collect_list("to").alias("to")))
     rows = documents.join(wanted, "key").select("key", "body", F.explode("to").alias("to")).select("to.a", "to.part", "key", "body")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +149,8 @@ def linkable(documents: DataFrame, open_lists: DataFrame, sizes: DataFrame) -> D
 
     A linked document shares at least 75 % of its own shingles with the other.
     So one with fewer shingles that also occur in another group is settled.
-    ``sizes`` has ``key`` and ``n``, the size of a set.
+    ``documents`` has ``key``, ``component`` and ``body`` of the documents in
+    the lists, ``sizes`` has ``key`` and ``n``, the size of a set.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_bounded(batches, "body", BATCH_BYTES):
@@ -150,8 +159,7 @@ def linkable(documents: DataFrame, open_lists: DataFrame, sizes: DataFrame) -> D
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), batch.column("component").take(pa.array(row)),
                                               pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))], names=["key", "component", "shingle"])
 
-    open_documents = cut_lineage(open_lists.select("key", "component").distinct())
-    held = documents.join(open_documents, "key").select("key", "component", "body").mapInArrow(shingles, "key long, component long, shingle long")
+    held = documents.select("key", "component", "body").mapInArrow(shingles, "key long, component long, shingle long")
     apart = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     shared = held.join(apart, "shingle", "left_semi").groupBy("key").agg(F.count("*").alias("shared"))
     # Of several texts under one key, the shortest decides, with the shingles of all.
@@ -165,7 +173,7 @@ def links_between_groups(documents: DataFrame, open_lists: DataFrame) -> DataFra
     side = F.pmod(F.xxhash64("key"), "sides").cast("int")
     cells = open_lists.join(sizes, "value").select("key", "value", "component", side.alias("own"), F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
     cells = cells.select("key", F.struct("value", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "component").alias("to"))
-    wanted = cut_lineage(cells.groupBy("key").agg(F.collect_list("to").alias("to")))
+    wanted = written(cells.groupBy("key").agg(F.collect_list("to").alias("to")))
     rows = documents.join(wanted, "key").select("body", F.explode("to").alias("to")).select("to.*", "body")
 
     def links(cell: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -231,6 +239,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     grouped = meeting.join(groups, meeting["key"] == groups["node"], "left").select("value", "key", F.coalesce("component", "key").alias("component"))
     open_lists = cut_lineage(undecided(grouped))
     if not open_lists.isEmpty():
+        texts = written(texts.join(written(open_lists.select("key", "component").distinct()), "key"))
         open_lists = cut_lineage(linkable(texts, open_lists, sketched.select("key", "n")))
     if not open_lists.isEmpty():
         further = links_between_groups(texts, open_lists)

@@ -141,7 +141,8 @@ def test_common_passages_alone_cost_no_comparison(spark, monkeypatch):
 
 
 def test_a_key_with_several_texts_stays_open_if_one_of_them_may_be_linked(spark):
-    texts = spark.createDataFrame([(1, "a b c d e f"), (1, " ".join(f"x{i}" for i in range(90))), (2, "a b c d e f"), (3, "q r s t u")], "key long, body string")
+    rows = [(1, 1, "a b c d e f"), (1, 1, " ".join(f"x{i}" for i in range(90))), (2, 2, "a b c d e f"), (3, 3, "q r s t u")]
+    texts = spark.createDataFrame(rows, "key long, component long, body string")
     lists = spark.createDataFrame([(7, 1, 1), (7, 2, 2), (7, 3, 3)], "value long, key long, component long")
     sizes = spark.createDataFrame([(1, 2), (1, 86), (2, 2), (3, 1)], "key long, n long")
     assert {r.key for r in near_duplicates.linkable(texts, lists, sizes).collect()} == {1, 2}
