@@ -222,3 +222,29 @@ def test_match_crawl_merges_into_stored_tables(spark, scratch_dir):
     fetch([(4, g1, 200, GAME_1.replace("> 18<", "> 20<"), "2024-01-02")])
     PG.tournament_games_crawl(spark, scratch_dir)
     assert stored("games_staging", "team", "kills") == [("Owls", 20), ("TWINS", None)]
+
+
+def test_long_list_pages_come_in_parts_and_are_dealt_out(spark, scratch_dir):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from riftstats.plans.parsed import latest_outlines
+
+    def page(tag: str, rows: int) -> str:  # made up for the test
+        lines = "".join(f"<tr><td><a href='/p/{i}'>{tag} {i}</a><td> {i} &amp; more </tr>" for i in range(rows))
+        return f"<aside><table><tr><td>x</table></aside><table class='table_list playerslist tablesaw trhover'><tr><th>Player<th>Games</tr>{lines}</table><tr><td>after"
+
+    url = "https://stats.site.invalid/players/list/season-S{}/split-ALL/tournament-ALL/"
+    fetches = [(i, url.format(i % 4), 200, page(f"fetch {i}", 900 if i < 4 else 600), datetime(2024, 1, 1 + i)) for i in range(8)]
+    schema = "page_id long, url string, status int, body string, fetched_at timestamp_ntz"
+    spark.createDataFrame(fetches, schema).coalesce(1).write.parquet(f"{scratch_dir}/web_archive.parquet")
+    found = latest_outlines(spark, scratch_dir, "player_grid")
+
+    assert found.agg(F.max(F.size("outline.rows"))).first()[0] <= 250
+    rows = found.select("page_id", "outline.header", F.explode("outline.rows").alias("r")).orderBy("page_id", "r.pos").collect()
+    # Of each page only the latest fetch counts, although the earlier one had more parts.
+    assert [(r.page_id, r.r.pos) for r in rows] == [(i, pos) for i in range(4, 8) for pos in range(601)]
+    assert {tuple(r.header) for r in rows} == {("Player", "Games")}
+    last = rows[-1].r.cells
+    assert (last[0].link_text, last[0].link_href, last[1].nodes) == ("fetch 7 599", "/p/599", "599 & more")
