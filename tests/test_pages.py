@@ -248,3 +248,26 @@ def test_long_list_pages_come_in_parts_and_are_dealt_out(spark, scratch_dir):
     assert {tuple(r.header) for r in rows} == {("Player", "Games")}
     last = rows[-1].r.cells
     assert (last[0].link_text, last[0].link_href, last[1].nodes) == ("fetch 7 599", "/p/599", "599 & more")
+
+
+def test_usual_markup_is_read_without_the_standard_parser(monkeypatch):
+    from html.parser import HTMLParser
+
+    from riftstats.operators.html import _Page
+
+    def read(text):
+        page = _Page({})
+        for _ in page.read(iter([text])):
+            pass
+        return [(n.tag, n.attrs, n.end, n.text_end) for n in page.nodes], page.texts
+
+    usual = '<div class="row a"><p>x &amp; y<p>z<img alt="&lt;"></div><A Href="q">t</A><p>'
+    odd = usual + "<!-- <b> --><script>if (a <b) {}</script><i title='<u>'>a < b</i></ p>" + usual
+    quick = [read(usual), read(odd)]
+    read_by_standard = []
+    feed = HTMLParser.feed
+    monkeypatch.setattr(HTMLParser, "feed", lambda self, data: (read_by_standard.append(data), feed(self, data)))
+    read(usual)
+    assert "".join(read_by_standard) == ""
+    monkeypatch.setattr(_Page, "feed", feed)
+    assert [read(usual), read(odd)] == quick
