@@ -4,7 +4,8 @@ Equal vectors count as one point that carries its lowest ids.  Each group's
 points are split at medians, along the coordinate that varies most, until no
 block holds more than ``BLOCK_POINTS``.
 
-1. Each point is compared with its own block.  The distance of its last
+1. Each point is compared with its own block, one block at a time, and only
+   its nearest few there are kept: no sort ever sees all pairs of a block.  The distance of its last
    neighbour there bounds how far away a nearer one can be.
 2. Each point is then compared with the other blocks whose bounding box lies
    within that distance, and with no others.
@@ -15,8 +16,11 @@ because both distances add the same coordinates in the same order.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riftstats.sources.store import cut_lineage
 
@@ -53,6 +57,28 @@ def split_blocks(points: DataFrame, group: list[str], dims: int) -> DataFrame:
             "block", F.when(F.col("cut").isNull(), F.col("block")).otherwise(F.concat("block", F.when(right, "1").otherwise("0")))).drop("cut"))
 
 
+def nearest_in_block(placed: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Each point of ``placed`` with its ``k`` nearest members of the same block, itself included, as ``distance, other``."""
+    kept = [*group, "block", "point", "v"]
+    schema = StructType([*[placed.schema[c] for c in kept], StructField("distance", DoubleType()),
+                         StructField("other", placed.schema["ids"].dataType.elementType)])
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(block["v"])
+        total = np.zeros((len(block), len(block)))
+        for x in vectors.T:
+            gap = x[:, None] - x[None, :]
+            total = total + gap * gap
+        members = sorted((member, i) for i, ids in enumerate(block["ids"]) for member in ids)
+        distance = np.sqrt(total)[:, [i for _, i in members]]
+        # Members are in order of their ids, and a stable sort keeps that order among equal distances.
+        order = np.argsort(distance, axis=1, kind="stable")[:, :k]
+        found = block[kept].loc[block.index.repeat(order.shape[1])].reset_index(drop=True)
+        return found.assign(distance=np.take_along_axis(distance, order, axis=1).ravel(), other=[members[i][0] for i in order.ravel()])
+
+    return placed.groupBy(*group, "block").applyInPandas(compare, schema)
+
+
 def _nearest(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
     order = Window.partitionBy(*group, "point").orderBy("distance", "other")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -80,8 +106,7 @@ def nearest_neighbors(points: DataFrame, group: list[str], id_col: str, vec_col:
         distance = _length([F.col("v")[i] - F.col("w")[i] for i in range(dims)])
         return probes.join(targets, [*group, "block"]).select(*probes.columns, "ids", distance.alias("distance"))
 
-    own = compared(placed.drop("ids")).withColumn("other", F.explode("ids")).drop("ids")
-    own = cut_lineage(_nearest(own, group, k + 1))
+    own = cut_lineage(nearest_in_block(placed, group, k + 1))
     reach = own.groupBy(*group, "block", "point").agg(F.first("v").alias("v"), F.when(F.count("*") > k, F.max("distance")).otherwise(F.lit(float("inf"))).alias("reach"))
 
     low, high = (F.array(*[pick(F.col("v")[i]) for i in range(dims)]) for pick in (F.min, F.max))

@@ -119,3 +119,14 @@ def test_random_walk_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for t in teams:
         assert abs(got[t] - r[idx[t]]) < 1e-9
+
+
+def test_a_block_gives_only_the_nearest_of_each_point(spark):
+    from riftstats.operators.neighbors import nearest_in_block
+
+    points = [("s", "", f"p{i:03d}", [float(i // 2), 0.0], [f"p{i:03d}"]) for i in range(200)]
+    placed = spark.createDataFrame(points, "sheet string, block string, point string, v array<double>, ids array<string>")
+    found = nearest_in_block(placed, ["sheet"], 3).collect()
+    assert len(found) == 600
+    # Equal distances go by id.
+    assert [(r.other, r.distance) for r in found if r.point == "p100"] == [("p100", 0.0), ("p101", 0.0), ("p098", 1.0)]
