@@ -140,6 +140,25 @@ def test_common_passages_alone_cost_no_comparison(spark, monkeypatch):
     assert found.where("not kept").isEmpty() and sum(compared) == 0
 
 
+def test_documents_that_meet_in_many_short_lists_are_compared_once(spark, monkeypatch):
+    sent = []
+    between = near_duplicates.links_between_groups
+    monkeypatch.setattr(near_duplicates, "links_between_groups", lambda texts, lists: sent.append(lists.count()) or between(texts, lists))
+    chance, rows = random.Random(9), []
+    for i in range(400):  # made-up words; ten documents at a time share 100 of 125, too few to be linked
+        common = [f"c{i // 10}x{j}" for j in range(100)]
+        rows.append((i, " ".join(common + [str(chance.randrange(10**9)) for _ in range(25)])))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert found.where("not kept").isEmpty() and len(rows) <= sum(sent) <= 2 * len(rows)
+
+
+def test_wanted_texts_equal_a_plain_join(spark):
+    texts = spark.createDataFrame([(None, "no key"), (3, "key again"), *((i, f"text {i}") for i in range(-3000, 9000))], "key long, body string")
+    for step in (1, 2, 4000):
+        wanted = spark.range(-3000, 9000, step).selectExpr("id as key", "id * 2 as to")
+        assert Counter(near_duplicates.with_texts(texts, wanted).collect()) == Counter(texts.join(wanted, "key").collect())
+
+
 def test_a_key_with_several_texts_stays_open_if_one_of_them_may_be_linked(spark):
     rows = [(1, 1, "a b c d e f"), (1, 1, " ".join(f"x{i}" for i in range(90))), (2, 2, "a b c d e f"), (3, 3, "q r s t u")]
     texts = spark.createDataFrame(rows, "key long, component long, body string")
